@@ -296,44 +296,6 @@ CHAIN_SCHEMA = ("server string, snap_ts timestamp, pid int, reach array<int>, ro
                 "in_cycle boolean")
 
 
-def _chains_of_snapshot(pdf):
-    """Reach, roots, depth and cycle membership for every blocked session of one snapshot."""
-    import pandas as pd
-
-    graph = {int(p): [int(x) for x in b] for p, b in zip(pdf["pid"], pdf["blocked_by"])}
-
-    def blockers(p):
-        return graph.get(p, [])
-
-    def longest_to_root(p, roots):
-        best, stack = None, [(p, 0, frozenset([p]))]
-        while stack:
-            node, length, seen = stack.pop()
-            if node in roots and length > 0 and (best is None or length > best):
-                best = length
-            for nxt in blockers(node):
-                if nxt not in seen:
-                    stack.append((nxt, length + 1, seen | {nxt}))
-        return best
-
-    rows = []
-    for p, direct in graph.items():
-        if not direct:
-            continue
-        reach, todo = set(), list(direct)
-        while todo:
-            q = todo.pop()
-            if q not in reach:
-                reach.add(q)
-                todo.extend(blockers(q))
-        roots = sorted(q for q in reach if not blockers(q))
-        rows.append((pdf["server"].iloc[0], pdf["snap_ts"].iloc[0], p, sorted(reach), roots,
-                     longest_to_root(p, set(roots)) if roots else None, p in reach))
-    out = pd.DataFrame(rows, columns=["server", "snap_ts", "pid", "reach", "roots", "depth", "in_cycle"])
-    out["depth"] = out["depth"].astype("Int32")
-    return out
-
-
 def lock_blocking_chains(blockers: DataFrame) -> DataFrame:
     """Transitive blocking per snapshot: all sessions reached, root blockers, depth and cycles.
 
@@ -341,6 +303,44 @@ def lock_blocking_chains(blockers: DataFrame) -> DataFrame:
     at one instant, so each (server, snap_ts) group is small; the graph walk
     runs per group in Arrow batches.
     """
+    def _chains_of_snapshot(pdf):
+        """Reach, roots, depth and cycle membership for every blocked session of one snapshot."""
+        import pandas as pd
+
+        graph = {int(p): [int(x) for x in b] for p, b in zip(pdf["pid"], pdf["blocked_by"])}
+
+        def blockers_of(p):
+            return graph.get(p, [])
+
+        def longest_to_root(p, roots):
+            best, stack = None, [(p, 0, frozenset([p]))]
+            while stack:
+                node, length, seen = stack.pop()
+                if node in roots and length > 0 and (best is None or length > best):
+                    best = length
+                for nxt in blockers_of(node):
+                    if nxt not in seen:
+                        stack.append((nxt, length + 1, seen | {nxt}))
+            return best
+
+        rows = []
+        for p, direct in graph.items():
+            if not direct:
+                continue
+            reach, todo = set(), list(direct)
+            while todo:
+                q = todo.pop()
+                if q not in reach:
+                    reach.add(q)
+                    todo.extend(blockers_of(q))
+            roots = sorted(q for q in reach if not blockers_of(q))
+            rows.append((pdf["server"].iloc[0], pdf["snap_ts"].iloc[0], p, sorted(reach), roots,
+                         longest_to_root(p, set(roots)) if roots else None, p in reach))
+        out = pd.DataFrame(rows, columns=["server", "snap_ts", "pid", "reach", "roots", "depth", "in_cycle"])
+        out["depth"] = out["depth"].astype("Int32")
+        return out
+
+    # Defined here so that it travels to the Python workers by value.
     return blockers.groupBy("server", "snap_ts").applyInPandas(_chains_of_snapshot, CHAIN_SCHEMA)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from oplake.operators import logs as lg
 from oplake.sources.catalog import write_parquet
 from oplake.sources.tables import read_table
+from oplake.sources.text import runs_from_lines
 from oplake.session import new_work_dir
 
 
@@ -71,3 +72,8 @@ def lock_blockers(spark: SparkSession, base: str) -> DataFrame:
 
 def lock_blocking_chains(spark: SparkSession, base: str) -> DataFrame:
     return lg.lock_blocking_chains(lg.lock_blockers(read_table(spark, base, "lock_snapshots")))
+
+
+def text_log_source(spark: SparkSession, base: str, pattern: str = "*.txt") -> DataFrame:
+    """Each load-test transcript file as one run: whole text, line count and file time."""
+    return runs_from_lines(read_table(spark, base, "bench_lines"), pattern)
