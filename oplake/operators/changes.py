@@ -75,7 +75,7 @@ def state_as_of(changes: DataFrame, key: str, image_fields: list[str], versions=
     """
     visible = after_last_truncate(_version_filter(committed(changes), versions))
     last = latest_images(visible, key).filter(F.col("op") != "D")
-    return last.select("source", *[F.col(f"after.{f}").alias(f) for f in image_fields])
+    return last.select("source", *[F.col(key) if f == key else F.col(f"after.{f}").alias(f) for f in image_fields])
 
 
 SALES_FIELDS = ["sales_id", "good_id", "sales_time", "sales_qty"]

@@ -57,3 +57,8 @@ def storage_report(spark: SparkSession, base: str, exclude: str | None = None) -
     return pf.storage_report(spark, {t: table_path(base, t) for t in TABLES}, exclude)
 
 
+
+
+# Reference SQL (DuckDB dialect).
+
+TABLE_CENSUS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in TABLES)

@@ -258,3 +258,64 @@ def time_span_job(spark: SparkSession, base: str) -> DataFrame:
 
 def order_by_job(spark: SparkSession, base: str) -> DataFrame:
     return order_flights(*_read(spark, base, "flights"))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names).
+
+SELECT_DISTINCT_SQL = "SELECT DISTINCT status FROM flights"
+
+TIME_SPAN_SQL = """SELECT min(scheduled_departure) AS first_departure, max(scheduled_departure) AS last_departure,
+       count(*) AS rows FROM flights"""
+
+ORDER_BY_SQL = """SELECT row_number() OVER (ORDER BY departure_airport ASC NULLS LAST,
+       scheduled_departure DESC NULLS FIRST, flight_id ASC NULLS LAST) AS position,
+       flight_id, departure_airport, scheduled_departure FROM flights"""
+
+FLIGHTS_WITHOUT_AIRPORT_SQL = """SELECT flight_id, flight_no, departure_airport, CAST(NULL AS VARCHAR) AS airport_name
+FROM flights f WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.airport_code = f.departure_airport)"""
+
+AIRPORTS_WITHOUT_FLIGHTS_SQL = """SELECT airport_code, airport_name, city FROM airports a
+WHERE NOT EXISTS (SELECT 1 FROM flights f WHERE f.departure_airport = a.airport_code)"""
+
+AIRPORT_FLIGHT_MISMATCH_SQL = """SELECT f.flight_id, f.departure_airport, a.airport_code, a.airport_name
+FROM flights f FULL JOIN airports a ON f.departure_airport = a.airport_code
+WHERE f.flight_id IS NULL OR a.airport_code IS NULL"""
+
+AIRPORT_PAIRS_SQL = """SELECT a.airport_code AS from_code, b.airport_code AS to_code,
+       (SELECT count(DISTINCT flight_id) FROM flights f
+        WHERE f.departure_airport = a.airport_code AND f.arrival_airport = b.airport_code) AS flights
+FROM airports a, airports b WHERE a.airport_code <> b.airport_code"""
+
+AIRPORT_DEPARTURE_COUNTS_SQL = """SELECT a.airport_code, a.city, count(f.departure_airport) AS departures
+FROM airports a LEFT JOIN flights f ON f.departure_airport = a.airport_code GROUP BY a.airport_code, a.city"""
+
+AIRPORT_DEPARTURES_FULL_SQL = """SELECT a.airport_code AS code, true AS known, a.city,
+       (SELECT count(*) FROM flights f WHERE f.departure_airport = a.airport_code) AS departures FROM airports a
+UNION ALL
+SELECT departure_airport, false, CAST(NULL AS VARCHAR), count(*) FROM flights f
+WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.airport_code = f.departure_airport)
+GROUP BY departure_airport"""
+
+FLIGHT_BOOKINGS_SQL = """WITH t AS (SELECT DISTINCT * FROM ticket_flights),
+legs AS (SELECT flight_id, count(DISTINCT ticket_no) AS legs, sum(amount) AS revenue FROM t GROUP BY flight_id)
+SELECT f.flight_id, f.flight_no, coalesce(l.legs, 0) AS legs, CAST(coalesce(l.revenue, 0) AS DECIMAL(20,2)) AS revenue
+FROM (SELECT DISTINCT flight_id, flight_no FROM flights) f LEFT JOIN legs l USING (flight_id)"""
+
+FLIGHT_DELAY_STATS_SQL = """WITH f AS (SELECT DISTINCT * FROM flights WHERE actual_departure IS NOT NULL),
+d AS (SELECT departure_airport, flight_id,
+             strftime(scheduled_departure AT TIME ZONE 'UTC' + INTERVAL 5 HOUR, '%Y-%m') AS month,
+             (epoch_us(actual_departure) - epoch_us(scheduled_departure)) / 60000000.0 AS delay FROM f)
+SELECT departure_airport, month, count(DISTINCT flight_id) AS flown, avg(delay) AS mean_delay_min,
+       avg(CASE WHEN delay > 15 THEN 1.0 ELSE 0.0 END) AS late_share FROM d GROUP BY departure_airport, month"""
+
+DAILY_DEPARTURES_LOCAL_SQL = """WITH f AS (SELECT * FROM flights QUALIFY row_number() OVER (PARTITION BY flight_id) = 1)
+SELECT f.departure_airport, CAST(timezone(a.timezone, f.scheduled_departure) AS DATE) AS local_date,
+       count(*) AS scheduled, count(*) FILTER (WHERE f.status = 'Cancelled') AS cancelled
+FROM f JOIN airports a ON f.departure_airport = a.airport_code WHERE a.timezone IS NOT NULL
+GROUP BY 1, 2"""
+
+ROUTES_ON_DAY_SQL = """SELECT DISTINCT f.flight_no, f.departure_airport, d.city AS departure_city, f.arrival_airport,
+       r.city AS arrival_city, f.aircraft_code
+FROM flights f JOIN airports d ON f.departure_airport = d.airport_code
+JOIN airports r ON f.arrival_airport = r.airport_code
+WHERE dayofweek(f.scheduled_departure AT TIME ZONE 'UTC' + INTERVAL 5 HOUR) = dayofweek(DATE '2024-09-17')"""

@@ -98,3 +98,18 @@ def flights_partial_subset(spark: SparkSession, base: str,
     path = new_work_dir(spark, "flights_upcoming")
     ly.write_subset(spark, flights, "scheduled_departure", bound, path)
     return ly.read_range_with_subset(spark, flights, path, "scheduled_departure", bound, lo, hi)
+
+
+# Reference SQL (DuckDB dialect).
+
+FLIGHTS_MONTH_COUNTS_SQL = """SELECT strftime(scheduled_departure AT TIME ZONE 'UTC' + INTERVAL 5 HOUR, '%Y_%m') AS month,
+       count(*) AS rows, min(scheduled_departure) AS first_departure, max(scheduled_departure) AS last_departure
+FROM flights WHERE scheduled_departure IS NOT NULL GROUP BY 1"""
+
+FLIGHTS_RANGE_READ_SQL = """SELECT * FROM flights
+WHERE scheduled_departure >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND scheduled_departure < TIMESTAMPTZ '2024-07-10 00:00:00+00'"""
+
+FLIGHTS_PARTIAL_SUBSET_SQL = """SELECT flight_id, flight_no, scheduled_departure, status FROM flights
+WHERE scheduled_departure >= TIMESTAMPTZ '2024-10-01 00:00:00+00' AND scheduled_departure < TIMESTAMPTZ '2024-11-01 00:00:00+00'"""
+
+FLIGHTS_CLUSTERED_LOOKUP_SQL = "SELECT * FROM ticket_flights WHERE flight_id = 1"

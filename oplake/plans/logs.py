@@ -77,3 +77,42 @@ def lock_blocking_chains(spark: SparkSession, base: str) -> DataFrame:
 def text_log_source(spark: SparkSession, base: str, pattern: str = "*.txt") -> DataFrame:
     """Each load-test transcript file as one run: whole text, line count and file time."""
     return runs_from_lines(read_table(spark, base, "bench_lines"), pattern)
+
+
+# Reference SQL (DuckDB dialect).
+
+THROUGHPUT_WINDOWS_SQL = """WITH t AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)
+SELECT server, to_timestamp(floor(epoch(ts) / 60) * 60) AS window_start, count(*) AS transactions,
+       count(*) / 60.0 AS tps, avg(latency_ms) AS mean_lat_ms, stddev_pop(latency_ms) AS lat_stddev_ms,
+       count(*) FILTER (WHERE status = 'rolled back') AS failed
+FROM t GROUP BY 1, 2"""
+
+LOCK_VIEW_SQL = """SELECT server, snap_ts, pid, locktype,
+       CASE locktype WHEN 'relation' THEN relation WHEN 'transactionid' THEN CAST(transactionid AS VARCHAR)
+            WHEN 'tuple' THEN relation || ':' || CAST(tuple AS VARCHAR) END AS lockid, mode, granted
+FROM lock_snapshots
+WHERE (locktype = 'relation' AND relation = 'accounts') OR locktype IN ('transactionid', 'tuple')"""
+
+LOCK_BLOCKERS_SQL = """WITH l AS (SELECT DISTINCT server, snap_ts, pid, locktype, relation, transactionid, tuple, granted
+           FROM lock_snapshots),
+edges AS (SELECT DISTINCT w.server, w.snap_ts, w.pid, h.pid AS blocker FROM l w JOIN l h
+          ON w.server = h.server AND w.snap_ts = h.snap_ts AND w.pid <> h.pid AND NOT w.granted AND h.granted
+          AND w.locktype IS NOT DISTINCT FROM h.locktype AND w.relation IS NOT DISTINCT FROM h.relation
+          AND w.transactionid IS NOT DISTINCT FROM h.transactionid AND w.tuple IS NOT DISTINCT FROM h.tuple),
+s AS (SELECT DISTINCT server, snap_ts, pid FROM lock_snapshots WHERE backend_type = 'client backend')
+SELECT s.server, s.snap_ts, s.pid,
+       coalesce(list_sort(list(e.blocker) FILTER (WHERE e.blocker IS NOT NULL)), []) AS blocked_by
+FROM s LEFT JOIN edges e USING (server, snap_ts, pid) GROUP BY 1, 2, 3"""
+
+BENCH_PROGRESS_PARSE_SQL = r"""WITH l AS (
+    SELECT file_name, line_no, regexp_replace(line, '\r+$', '') AS t FROM bench_lines
+    QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1),
+f AS (SELECT file_name, line_no, t, string_split(t, ', ') AS parts FROM l
+      WHERE starts_with(t, 'progress:') AND len(string_split(t, ', ')) >= 3),
+p AS (SELECT file_name AS run, line_no,
+             nullif(regexp_extract(parts[1], '([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS time_s,
+             nullif(regexp_extract(parts[2], '([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS tps,
+             nullif(regexp_extract(parts[3], '([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS lat_ms,
+             nullif(regexp_extract(parts[3], 'stddev.*?([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS stddev_ms,
+             nullif(regexp_extract(t, ', ([0-9]+) failed\s*$', 1), '')::BIGINT AS failed FROM f)
+SELECT * FROM p WHERE time_s IS NOT NULL AND tps IS NOT NULL AND lat_ms IS NOT NULL"""

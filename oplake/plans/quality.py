@@ -99,3 +99,13 @@ def goods_validate(goods: DataFrame) -> DataFrame:
 
 def goods_validate_job(spark: SparkSession, base: str) -> DataFrame:
     return goods_validate(read_table(spark, base, "goods"))
+
+
+# Reference SQL (DuckDB dialect).
+
+GOODS_VALIDATE_SQL = """WITH g AS (SELECT *, count(*) OVER (PARTITION BY goods_id) AS copies FROM goods),
+r AS (SELECT goods_id, 'not_null' AS rule FROM g WHERE goods_id IS NULL OR good_name IS NULL OR good_price IS NULL
+      UNION ALL SELECT goods_id, 'name_length' FROM g WHERE length(good_name) > 63
+      UNION ALL SELECT goods_id, 'price_positive' FROM g WHERE good_price <= 0
+      UNION ALL SELECT goods_id, 'primary_key' FROM g WHERE goods_id IS NOT NULL AND copies > 1)
+SELECT goods_id, rule, count(*) AS rows FROM r GROUP BY 1, 2"""

@@ -110,3 +110,75 @@ def snapshot_as_of(spark: SparkSession, base: str, versions="latest") -> DataFra
     """Committed sales table at a version per source, or at the latest."""
     (sales_changes,) = _tables(spark, base, "sales_changes")
     return ch.sales_as_of(sales_changes, versions)
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what the jobs return.
+
+CURRENT_SALES_SQL = """
+committed_changes AS (
+    SELECT * FROM sales_changes WHERE version IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, seq) = 1),
+truncate_cut AS (
+    SELECT source, max(seq) AS cut FROM committed_changes WHERE op = 'T' GROUP BY source),
+visible AS (
+    SELECT c.* FROM committed_changes c LEFT JOIN truncate_cut t USING (source)
+    WHERE t.cut IS NULL OR c.seq >= t.cut),
+last_change AS (
+    SELECT *, coalesce(after.sales_id, before.sales_id) AS key FROM visible
+    WHERE op IN ('I', 'U', 'D') AND coalesce(after.sales_id, before.sales_id) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, key ORDER BY seq DESC) = 1),
+current_sales AS (
+    SELECT source, key AS sales_id, after.good_id AS good_id, after.sales_time AS sales_time,
+           after.sales_qty AS sales_qty
+    FROM last_change WHERE op <> 'D')
+"""
+
+SNAPSHOT_LATEST_SQL = f"WITH {CURRENT_SALES_SQL} SELECT * FROM current_sales"
+
+SALES_REPORT_SQL = f"""WITH {CURRENT_SALES_SQL}
+SELECT g.good_name, CAST(sum(g.good_price * s.sales_qty) AS DECIMAL(33,2)) AS sum_sale
+FROM current_sales s JOIN goods g ON s.good_id = g.goods_id GROUP BY g.good_name"""
+
+MART_BACKFILL_SQL = f"""SELECT good_name, CAST(sum_sale AS DECIMAL(16,2)) AS sum_sale
+FROM ({SALES_REPORT_SQL}) WHERE sum_sale IS NOT NULL"""
+
+GOODS_WITH_SALES_SQL = f"""WITH {CURRENT_SALES_SQL}
+SELECT * FROM goods WHERE goods_id IN (SELECT good_id FROM current_sales)"""
+
+
+def mart_apply_sql(ops: str) -> str:
+    """Mart from empty after the committed changes of the given ops (a SQL list such as 'I', 'D')."""
+    return f"""
+WITH committed_changes AS (
+    SELECT * FROM sales_changes WHERE version IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, seq) = 1),
+deltas AS (
+    SELECT op,
+           CASE WHEN op = 'I' THEN after.good_id ELSE before.good_id END AS good_id,
+           CASE WHEN op = 'I' THEN after.sales_qty WHEN op = 'D' THEN -before.sales_qty
+                ELSE after.sales_qty - before.sales_qty END AS qty
+    FROM committed_changes WHERE op IN ({ops}))
+SELECT g.good_name, CAST(sum(g.good_price * d.qty) AS DECIMAL(16,2)) AS sum_sale
+FROM deltas d JOIN goods g ON d.good_id = g.goods_id
+WHERE d.qty IS NOT NULL AND g.good_price IS NOT NULL
+GROUP BY g.good_name HAVING bool_or(d.op = 'I')"""
+
+
+MART_ON_INSERT_SQL = mart_apply_sql("'I'")
+MART_ON_DELETE_SQL = mart_apply_sql("'I', 'D'")
+MART_ON_UPDATE_SQL = mart_apply_sql("'I', 'U'")
+MART_APPLY_SQL = mart_apply_sql("'I', 'U', 'D'")
+
+GOODS_UPSERT_SQL = """
+WITH committed_changes AS (
+    SELECT * FROM goods_changes WHERE version IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, seq) = 1),
+latest AS (
+    SELECT *, coalesce(after.goods_id, before.goods_id) AS key FROM committed_changes
+    WHERE op IN ('I', 'U', 'D') AND coalesce(after.goods_id, before.goods_id) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, seq DESC) = 1)
+SELECT coalesce(g.goods_id, l.key) AS goods_id,
+       CASE WHEN l.op IS NULL THEN g.good_name ELSE l.after.good_name END AS good_name,
+       CASE WHEN l.op IS NULL THEN g.good_price ELSE l.after.good_price END AS good_price
+FROM goods g FULL JOIN latest l ON g.goods_id = l.key
+WHERE l.op IS NULL OR l.op <> 'D'"""

@@ -65,4 +65,5 @@ def merge_states(states: DataFrame) -> DataFrame:
     j = keys.join(F.broadcast(cuts), "source", "left")
     present = (F.col("last_i").isNotNull() & (F.col("last_d").isNull() | (F.col("last_i") > F.col("last_d")))
                & (F.col("_cut").isNull() | (F.col("last_i") > F.col("_cut"))))
-    return j.filter(present).select("source", *[F.col(f"image.after.{f}").alias(f) for f in SALES_FIELDS])
+    return j.filter(present).select("source", *[F.col(f) if f == "sales_id" else F.col(f"image.after.{f}").alias(f)
+                                                for f in SALES_FIELDS])
