@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 OPS = ("I", "U", "D", "T")
 
 
-def committed(changes: DataFrame) -> DataFrame:
-    """Committed changes (version not NULL), each (source, seq) once."""
-    return changes.filter(F.col("version").isNotNull()).dropDuplicates(["source", "seq"])
+def committed(changes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Committed changes (version not NULL), each (source, seq) once.
+
+    Rows repeating a (source, seq) are copies, so aggregates that only take a
+    maximum (latest image, truncate cut) pass ``dedupe=False`` and skip the
+    shuffle that removing copies costs.
+    """
+    rows = changes.filter(F.col("version").isNotNull())
+    return rows.dropDuplicates(["source", "seq"]) if dedupe else rows
 
 
 def _version_filter(changes: DataFrame, versions) -> DataFrame:
@@ -73,7 +79,7 @@ def state_as_of(changes: DataFrame, key: str, image_fields: list[str], versions=
     Uncommitted and aborted changes are never visible; truncates empty their
     source; each row takes the after image of its last change, deletes remove it.
     """
-    visible = after_last_truncate(_version_filter(committed(changes), versions))
+    visible = after_last_truncate(_version_filter(committed(changes, dedupe=False), versions))
     last = latest_images(visible, key).filter(F.col("op") != "D")
     return last.select("source", *[F.col(key) if f == key else F.col(f"after.{f}").alias(f) for f in image_fields])
 

@@ -132,46 +132,54 @@ def parse_server_log(lines: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
     """Server log records with continuation lines folded into their record.
 
     A header line opens a record; each following non-header line is appended
-    to the message after a newline, without its leading tab. To fold without
-    putting a whole file in one task, lines are cut into blocks of
-    ``block_lines``; within a block a running maximum finds each line's
-    header, and lines before a block's first header take the last header of
-    the earlier blocks, found from a small per-block summary.
+    to the message after a newline, without its leading tab.
+
+    Lines are cut into blocks of ``block_lines`` per file and shuffled once by
+    (file, block); removing repeated lines, finding each line's header with a
+    running maximum and gathering a record's lines all reuse that
+    partitioning, so no task holds more than one block. Continuation lines at
+    the start of a block belong to the last record of an earlier block; they
+    are found from a per-block summary (a map-side aggregate, one row per
+    block) and joined back to their record.
     """
-    d = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
-        "_block", F.floor(F.col("line_no") / block_lines))
-    d = d.withColumn("_hdr_line", F.when(F.col("line").rlike(HEADER), F.col("line_no")))
+    base = (lines.withColumn("_block", F.floor(F.col("line_no") / block_lines))
+            .withColumn("_hdr", F.when(F.col("line").rlike(HEADER), F.col("line_no"))))
+
+    def lines_of():
+        return F.sort_array(F.collect_list(F.struct("line_no", "line")))
+
     w = (Window.partitionBy("file_name", "_block").orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_owner", F.max("_hdr_line").over(w))
-    headers = d.filter(F.col("_hdr_line").isNotNull())
-    conts = d.filter(F.col("_hdr_line").isNull())
-    # Per block, the last header line; a block's carry-in is the last header before it.
-    blocks = d.groupBy("file_name", "_block").agg(F.max("_hdr_line").alias("_last"))
+    d = (base.repartition("file_name", "_block").dropDuplicates(["file_name", "_block", "line_no"])
+         .withColumn("_owner", F.max("_hdr").over(w)))
+    records = (d.filter(F.col("_owner").isNotNull()).groupBy("file_name", "_block", "_owner")
+               .agg(F.first("server").alias("server"), lines_of().alias("_lines")))
+
+    summary = base.groupBy("file_name", "_block").agg(F.min("_hdr").alias("_first"), F.max("_hdr").alias("_last"))
     prev = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("file_name", "_block", F.max("_last").over(prev).alias("_carry"))
-    conts = (conts.join(carry, ["file_name", "_block"], "left")
-             .withColumn("_owner", F.coalesce("_owner", "_carry"))
-             .filter(F.col("_owner").isNotNull()))
-    folded = (conts.groupBy("file_name", F.col("_owner").alias("line_no"))
-              .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))),
-                                            lambda x: F.regexp_replace(x["line"], r"^\t", "")), "\n")
-                   .alias("_more")))
+    carry = summary.select("file_name", "_block", "_first", F.max("_last").over(prev).alias("_carry"))
+    leading = (base.filter(F.col("_hdr").isNull()).join(carry, ["file_name", "_block"])
+               .filter(F.col("_carry").isNotNull() & (F.col("_first").isNull() | (F.col("line_no") < F.col("_first"))))
+               .dropDuplicates(["file_name", "line_no"])
+               .groupBy("file_name", F.col("_carry").alias("_owner")).agg(lines_of().alias("_more")))
+    rec = records.join(leading, ["file_name", "_owner"], "left")
 
-    def parts(i):
-        return F.regexp_extract("line", HEADER, i)
+    head = F.col("_lines")[0]["line"]
 
-    rec = headers.join(folded, ["file_name", "line_no"], "left").select(
-        "server", "file_name", "line_no",
+    def parts(i):
+        return F.regexp_extract(head, HEADER, i)
+
+    rest = F.concat(F.slice("_lines", 2, F.size("_lines")),
+                    F.coalesce("_more", F.array().cast(records.schema["_lines"].dataType)))
+    folded = F.array_join(F.transform(rest, lambda x: F.regexp_replace(x["line"], r"^\t", "")), "\n")
+    message = F.when(F.size(rest) == 0, parts(7)).otherwise(F.concat(parts(7), F.lit("\n"), folded))
+    return rec.select(
+        "server", "file_name", F.col("_owner").alias("line_no"),
         tz.instant_from_local_text(parts(1), parts(2)).alias("log_ts"),
         parts(3).cast("int").alias("pid"), parts(4).alias("user_name"), parts(5).alias("db"),
-        parts(6).alias("level"),
-        F.when(F.col("_more").isNull(), parts(7)).otherwise(F.concat(parts(7), F.lit("\n"), F.col("_more")))
-        .alias("message"))
-    return rec
+        parts(6).alias("level"), message.alias("message"))
 
 
-WAIT_OPEN = r"^process (\d+) still waiting for (\S+) on transaction (\d+) after ([0-9.]+) ms"
 WAIT_ACQUIRED = r"^process (\d+) acquired (\S+) on transaction (\d+) after ([0-9.]+) ms"
 WAIT_DEADLOCK = r"^process (\d+) detected deadlock while waiting for (\S+) on transaction (\d+) after ([0-9.]+) ms"
 HOLDER = r"^Process holding the lock: (\d+)\."
@@ -188,30 +196,36 @@ def _next_of_pid(records: DataFrame) -> DataFrame:
     return records.withColumn("_next_detail", nxt("DETAIL")).withColumn("_next_statement", nxt("STATEMENT"))
 
 
+WAIT_EVENT = (r"^process (\d+) (still waiting for|acquired|detected deadlock while waiting for) (\S+) "
+              r"on transaction (\d+) after ([0-9.]+) ms")
+WAIT_KINDS = {"still waiting for": "open", "acquired": "acquired", "detected deadlock while waiting for": "deadlock"}
+
+
 def lock_wait_episodes(records: DataFrame) -> DataFrame:
-    """Lock waits paired with their grant or deadlock, per (server, pid, awaited transaction)."""
+    """Lock waits paired with their grant or deadlock, per (server, pid, awaited transaction).
+
+    One regular expression classifies the three kinds of wait records in a
+    single pass; holder and statement come from the same pid's next DETAIL and
+    STATEMENT records.
+    """
     msg = F.col("message")
-    r = _next_of_pid(records).filter((F.col("level") == "LOG") & msg.startswith("process "))
+
+    def x(i):
+        return F.regexp_extract(msg, WAIT_EVENT, i)
+
+    kind = F.element_at(F.create_map(*[F.lit(v) for kv in WAIT_KINDS.items() for v in kv]), x(2))
     holder = F.regexp_extract("_next_detail", HOLDER, 1)
-    holder = F.when(holder != "", holder.cast("int"))
-
-    def events(pattern, kind):
-        def x(i):
-            return F.regexp_extract(msg, pattern, i)
-
-        return r.filter(msg.rlike(pattern)).select(
-            "server", x(1).cast("int").alias("pid"), x(3).cast("long").alias("txn"), x(2).alias("lock_mode"),
-            F.col("log_ts"), x(4).cast("double").alias("after_ms"), F.lit(kind).alias("kind"),
-            holder.alias("holder_pid"), F.col("_next_statement").alias("statement"))
-
-    opens = events(WAIT_OPEN, "open").groupBy("server", "pid", "txn").agg(
-        F.min_by(F.struct("lock_mode", "log_ts", "holder_pid", "statement"), "log_ts").alias("o"))
-    closes = events(WAIT_ACQUIRED, "acquired").unionByName(events(WAIT_DEADLOCK, "deadlock")).groupBy(
-        "server", "pid", "txn").agg(
-        F.max_by(F.struct("lock_mode", "log_ts", "after_ms", "kind", "holder_pid", "statement"), "log_ts")
-        .alias("c"))
-    j = opens.join(closes, ["server", "pid", "txn"], "full")
-    return j.select(
+    events = (_next_of_pid(records).filter((F.col("level") == "LOG") & msg.rlike(WAIT_EVENT))
+              .select("server", x(1).cast("int").alias("pid"), x(4).cast("long").alias("txn"),
+                      x(3).alias("lock_mode"), "log_ts", x(5).cast("double").alias("after_ms"), kind.alias("kind"),
+                      F.when(holder != "", holder.cast("int")).alias("holder_pid"),
+                      F.col("_next_statement").alias("statement")))
+    opening = F.col("kind") == "open"
+    detail = F.struct("lock_mode", "log_ts", "after_ms", "kind", "holder_pid", "statement")
+    per_wait = events.groupBy("server", "pid", "txn").agg(
+        F.min_by(F.when(opening, detail), F.when(opening, F.col("log_ts"))).alias("o"),
+        F.max_by(F.when(~opening, detail), F.when(~opening, F.col("log_ts"))).alias("c"))
+    return per_wait.select(
         "server", "pid", "txn", F.coalesce("o.lock_mode", "c.lock_mode").alias("lock_mode"),
         F.col("o.log_ts").alias("start_ts"), F.col("c.log_ts").alias("end_ts"),
         F.coalesce("c.kind", F.lit("open")).alias("outcome"), F.col("c.after_ms").alias("waited_ms"),

@@ -119,7 +119,8 @@ def price_intervals(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
     still in force. Before its first change a good has its goods-table price,
     from ``valid_from`` NULL.
     """
-    ch = (committed(goods_changes).filter(F.col("op").isin("I", "U") & F.col("after.good_price").isNotNull())
+    ch = (committed(goods_changes, dedupe=False)
+          .filter(F.col("op").isin("I", "U") & F.col("after.good_price").isNotNull())
           .select(F.col("after.goods_id").alias("goods_id"), "ts", "seq",
                   F.col("after.good_price").alias("price")))
     per_ts = ch.groupBy("goods_id", "ts").agg(F.max_by("price", "seq").alias("price"))
@@ -176,7 +177,7 @@ def price_history(goods: DataFrame, goods_changes: DataFrame, sales_changes: Dat
 
 def goods_names(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
     """A good's name for the mart: its goods row's name, else the name in its catalog insert."""
-    inserted = (committed(goods_changes).filter((F.col("op") == "I") & F.col("after.goods_id").isNotNull())
+    inserted = (committed(goods_changes, dedupe=False).filter((F.col("op") == "I") & F.col("after.goods_id").isNotNull())
                 .groupBy(F.col("after.goods_id").alias("goods_id"))
                 .agg(F.max_by("after.good_name", F.struct("ts", "seq")).alias("_ins_name")))
     return (goods.select("goods_id", "good_name").join(inserted, "goods_id", "full")

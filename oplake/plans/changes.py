@@ -63,7 +63,7 @@ def goods_set_price(spark: SparkSession, base: str, ids=(1, 2, 3), price: str =
 
 def latest_price_updates(goods_changes: DataFrame) -> DataFrame:
     """Per good, the new price of its latest committed update (by ts, then seq) with a price."""
-    u = ch.committed(goods_changes).filter((F.col("op") == "U") & F.col("after.good_price").isNotNull())
+    u = ch.committed(goods_changes, dedupe=False).filter((F.col("op") == "U") & F.col("after.good_price").isNotNull())
     return (u.groupBy(F.col("after.goods_id").alias("goods_id"))
             .agg(F.max_by("after.good_price", F.struct("ts", "seq")).alias("good_price")))
 

@@ -73,7 +73,7 @@ def mart_as_streamed(goods: DataFrame, goods_changes: DataFrame, sales_changes:
 
 def current_goods(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
     """Goods after the catalog feed: latest change per good by (ts, seq); deletes remove it."""
-    latest = (ch.committed(goods_changes).filter(F.col("op").isin("I", "U", "D"))
+    latest = (ch.committed(goods_changes, dedupe=False).filter(F.col("op").isin("I", "U", "D"))
               .withColumn("goods_id", ch.row_key("goods_id")).filter(F.col("goods_id").isNotNull())
               .groupBy("goods_id").agg(F.max_by(F.struct("op", "after"), F.struct("ts", "seq")).alias("_l")))
     joined = goods.join(latest, "goods_id", "full")

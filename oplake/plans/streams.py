@@ -75,19 +75,18 @@ ALERT_SCHEMA = ("server string, pid int, txn bigint, end_ts timestamp, outcome s
 
 
 def wait_alerts(records: DataFrame, threshold_ms: float) -> DataFrame:
-    """Closing lock-wait records that waited longer than the threshold."""
+    """Closing lock-wait records (grant or deadlock) that waited longer than the threshold."""
     msg = F.col("message")
-    acquired = F.regexp_extract(msg, lg.WAIT_ACQUIRED, 4)
-    deadlock = F.regexp_extract(msg, lg.WAIT_DEADLOCK, 4)
-    pid = F.coalesce(F.nullif(F.regexp_extract(msg, lg.WAIT_ACQUIRED, 1), F.lit("")),
-                     F.nullif(F.regexp_extract(msg, lg.WAIT_DEADLOCK, 1), F.lit("")))
-    txn = F.coalesce(F.nullif(F.regexp_extract(msg, lg.WAIT_ACQUIRED, 3), F.lit("")),
-                     F.nullif(F.regexp_extract(msg, lg.WAIT_DEADLOCK, 3), F.lit("")))
-    closing = records.filter((F.col("level") == "LOG") & ((acquired != "") | (deadlock != ""))).select(
-        "server", pid.cast("int").alias("pid"), txn.cast("long").alias("txn"), F.col("log_ts").alias("end_ts"),
-        F.when(acquired != "", F.lit("acquired")).otherwise(F.lit("deadlock")).alias("outcome"),
-        F.coalesce(F.nullif(acquired, F.lit("")), deadlock).cast("double").alias("waited_ms"))
-    return closing.filter(F.col("waited_ms") > threshold_ms)
+
+    def x(i):
+        return F.regexp_extract(msg, lg.WAIT_EVENT, i)
+
+    closing = records.filter((F.col("level") == "LOG") & msg.rlike(lg.WAIT_EVENT) & (x(2) != "still waiting for"))
+    alerts = closing.select(
+        "server", x(1).cast("int").alias("pid"), x(4).cast("long").alias("txn"), F.col("log_ts").alias("end_ts"),
+        F.when(x(2) == "acquired", F.lit("acquired")).otherwise(F.lit("deadlock")).alias("outcome"),
+        x(5).cast("double").alias("waited_ms"))
+    return alerts.filter(F.col("waited_ms") > threshold_ms)
 
 
 def lock_wait_alerts_stream(spark: SparkSession, base: str, threshold_ms: float = 10000.0) -> DataFrame:
