@@ -133,38 +133,40 @@ def price_intervals(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
     return changed.unionByName(base.select("goods_id", "price", "valid_from", "valid_to"))
 
 
-def price_at(rows: DataFrame, intervals: DataFrame, keys=("source", "seq"),
-             bucket_hours: int = 24 * 7) -> DataFrame:
+def price_at(rows: DataFrame, intervals: DataFrame, bucket_hours: int = 24 * 7) -> DataFrame:
     """As-of lookup: each row (with good_id, ts) gets the price in force at its ts.
 
     A range join made equi-joinable: closed intervals are exploded into the
-    time buckets they overlap and joined on (good, bucket), so each row meets
-    only the few intervals of its own bucket. Open-ended intervals (the first
-    and the current price) join on the good alone, one of each per good.
+    time buckets they overlap and left-joined on (good, bucket) with the range
+    as a residual condition; intervals of a good do not overlap, so a row
+    meets at most one. The open-ended intervals (the price before the first
+    change and the price still in force) are one row per good, joined once.
     """
     secs = bucket_hours * 3600
 
     def bucket(c):
         return F.floor(F.unix_seconds(c) / secs)
 
-    keys = list(keys)
     closed = (intervals.filter(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
-              .withColumn("bucket", F.explode(F.sequence(bucket(F.col("valid_from")), bucket(F.col("valid_to"))))))
-    keyed = rows.withColumn("bucket", bucket(F.col("ts")))
-    in_closed = (keyed.join(closed.withColumnRenamed("goods_id", "good_id"), ["good_id", "bucket"])
-                 .filter((F.col("ts") >= F.col("valid_from")) & (F.col("ts") < F.col("valid_to")))
-                 .groupBy(*keys).agg(F.max_by("price", "valid_from").alias("_p1")))
-    opened = intervals.filter(F.col("valid_from").isNull() | F.col("valid_to").isNull())
-    head = opened.filter(F.col("valid_from").isNull()).select(
-        F.col("goods_id").alias("good_id"), F.col("price").alias("_p0"), F.col("valid_to").alias("_to0"))
-    tail = opened.filter(F.col("valid_to").isNull()).select(
-        F.col("goods_id").alias("good_id"), F.col("price").alias("_p2"), F.col("valid_from").alias("_from2"))
-    out = keyed.join(in_closed, keys, "left").join(head, "good_id", "left").join(tail, "good_id", "left")
+              .select(F.col("goods_id").alias("_g"), F.col("price").alias("_p1"), "valid_from", "valid_to",
+                      F.explode(F.sequence(bucket(F.col("valid_from")), bucket(F.col("valid_to")))).alias("_b")))
+    keyed = rows.withColumn("_bucket", bucket(F.col("ts")))
+    cond = ((keyed.good_id == closed._g) & (keyed._bucket == closed._b) & (keyed.ts >= closed.valid_from)
+            & (keyed.ts < closed.valid_to))
+    with_closed = keyed.join(closed, cond, "left").drop("_g", "_b", "valid_from", "valid_to", "_bucket")
+    ends = (intervals.filter(F.col("valid_from").isNull() | F.col("valid_to").isNull())
+            .groupBy(F.col("goods_id").alias("good_id"))
+            .agg(F.max(F.when(F.col("valid_from").isNull(), F.col("price"))).alias("_p0"),
+                 F.max(F.when(F.col("valid_from").isNull(), F.col("valid_to"))).alias("_to0"),
+                 F.max(F.when(F.col("valid_from").isNull(), F.lit(True))).alias("_has0"),
+                 F.max(F.when(F.col("valid_to").isNull(), F.col("price"))).alias("_p2"),
+                 F.max(F.when(F.col("valid_to").isNull(), F.col("valid_from"))).alias("_from2")))
+    out = with_closed.join(ends, "good_id", "left")
     price = F.coalesce(
         F.col("_p1"),
         F.when(F.col("_from2").isNotNull() & (F.col("ts") >= F.col("_from2")), F.col("_p2")),
-        F.when(F.col("_to0").isNull() | (F.col("ts") < F.col("_to0")), F.col("_p0")))
-    return out.withColumn("price", price).drop("bucket", "_p1", "_p0", "_to0", "_p2", "_from2")
+        F.when(F.col("_has0") & (F.col("_to0").isNull() | (F.col("ts") < F.col("_to0"))), F.col("_p0")))
+    return out.withColumn("price", price).drop("_p1", "_p0", "_to0", "_has0", "_p2", "_from2")
 
 
 def price_history(goods: DataFrame, goods_changes: DataFrame, sales_changes: DataFrame) -> DataFrame:

@@ -182,3 +182,23 @@ SELECT coalesce(g.goods_id, l.key) AS goods_id,
        CASE WHEN l.op IS NULL THEN g.good_price ELSE l.after.good_price END AS good_price
 FROM goods g FULL JOIN latest l ON g.goods_id = l.key
 WHERE l.op IS NULL OR l.op <> 'D'"""
+
+MART_PRICE_HISTORY_SQL = """
+WITH committed_changes AS (
+    SELECT * FROM sales_changes WHERE version IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, seq) = 1),
+d AS (
+    SELECT source, seq, op, coalesce(after.sales_id, before.sales_id) AS sales_id,
+           CASE WHEN op = 'I' THEN after.good_id ELSE before.good_id END AS good_id,
+           CASE WHEN op = 'I' THEN after.sales_qty WHEN op = 'D' THEN -before.sales_qty
+                ELSE after.sales_qty - before.sales_qty END AS qty, ts
+    FROM committed_changes WHERE op IN ('I', 'U', 'D')),
+price_changes AS (
+    SELECT after.goods_id AS goods_id, ts, arg_max(after.good_price, seq) AS price
+    FROM goods_changes
+    WHERE version IS NOT NULL AND op IN ('I', 'U') AND after.good_price IS NOT NULL
+    GROUP BY 1, 2)
+SELECT d.source, d.seq, d.op, d.sales_id, d.good_id, coalesce(p.price, g.good_price) AS price,
+       CAST(coalesce(p.price, g.good_price) * d.qty AS DECIMAL(24,2)) AS delta
+FROM d ASOF LEFT JOIN price_changes p ON d.good_id = p.goods_id AND d.ts >= p.ts
+LEFT JOIN goods g ON d.good_id = g.goods_id"""

@@ -13,6 +13,7 @@ CASES = [
     ("mart_apply", sales.mart_apply, sales.MART_APPLY_SQL),
     ("goods_with_sales", sales.goods_with_sales, sales.GOODS_WITH_SALES_SQL),
     ("goods_upsert", sales.goods_upsert, sales.GOODS_UPSERT_SQL),
+    ("mart_price_history", sales.mart_price_history, sales.MART_PRICE_HISTORY_SQL),
     ("select_distinct", flights.select_distinct_job, flights.SELECT_DISTINCT_SQL),
     ("time_span", flights.time_span_job, flights.TIME_SPAN_SQL),
     ("order_by", flights.order_by_job, flights.ORDER_BY_SQL),
