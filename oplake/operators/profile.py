@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, FloatType, MapType, StructType,
-                               TimestampNTZType, TimestampType)
+from pyspark.sql.types import (ArrayType, BooleanType, ByteType, DoubleType, FloatType, IntegerType, LongType,
+                               MapType, ShortType, StringType, StructType, TimestampNTZType, TimestampType)
 
 from oplake.functions import time as tz
 from oplake.functions.text import size_pretty
@@ -59,13 +59,32 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return stats.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def column_profile_approx(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Rows and NULLs exactly and an approximate distinct count (HyperLogLog++) per column, one pass."""
+def _sketch_input(c: Column, dtype) -> Column:
+    """A column as a type the distinct-count sketch accepts, keeping distinct values distinct."""
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")) if isinstance(dtype, TimestampType) else \
+            F.unix_micros(F.to_utc_timestamp(c.cast("timestamp"), "UTC"))
+    if isinstance(dtype, (IntegerType, LongType, ShortType, ByteType)):
+        return c.cast("long")
+    if isinstance(dtype, StringType):
+        return c
+    return as_text(c, dtype)
+
+
+def column_profile_approx(df: DataFrame, columns: list[str] | None = None, lg_k: int = 14) -> DataFrame:
+    """Rows and NULLs exactly and an approximate distinct count per column, in one pass.
+
+    The count comes from a HyperLogLog sketch (Spark's ``hll_sketch_agg``)
+    with 2^lg_k buckets: about 0.8% standard error at lg_k 14, and exact for
+    small sets, which the sketch keeps as a list of hashes until they grow.
+    Sketches merge on the map side, so the job has no shuffle of the data.
+    """
     cols = columns or _flat_columns(df)
+    types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}"),
-                 F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}")]
+                 F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(F.col(c), types[c]), lg_k)).alias(f"d{i}")]
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
                               F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").cast("long").alias("approx_distinct"))
                      for i, c in enumerate(cols)])
