@@ -314,13 +314,13 @@ def lock_blocking_chains(blockers: DataFrame) -> DataFrame:
     """Transitive blocking per snapshot: all sessions reached, root blockers, depth and cycles.
 
     A snapshot's wait-for graph has at most one node per session of one server
-    at one instant, so each (server, snap_ts) group is small; the graph walk
-    runs per group in Arrow batches.
+    at one instant. Rows are partitioned and sorted by snapshot and streamed
+    through ``mapInPandas``; each Arrow batch is walked snapshot by snapshot,
+    and a snapshot cut by a batch boundary is carried into the next batch, so
+    one Python call serves many small graphs.
     """
-    def _chains_of_snapshot(pdf):
+    def walk(pdf):
         """Reach, roots, depth and cycle membership for every blocked session of one snapshot."""
-        import pandas as pd
-
         graph = {int(p): [int(x) for x in b] for p, b in zip(pdf["pid"], pdf["blocked_by"])}
 
         def blockers_of(p):
@@ -337,6 +337,7 @@ def lock_blocking_chains(blockers: DataFrame) -> DataFrame:
                         stack.append((nxt, length + 1, seen | {nxt}))
             return best
 
+        server, snap = pdf["server"].iloc[0], pdf["snap_ts"].iloc[0]
         rows = []
         for p, direct in graph.items():
             if not direct:
@@ -348,14 +349,39 @@ def lock_blocking_chains(blockers: DataFrame) -> DataFrame:
                     reach.add(q)
                     todo.extend(blockers_of(q))
             roots = sorted(q for q in reach if not blockers_of(q))
-            rows.append((pdf["server"].iloc[0], pdf["snap_ts"].iloc[0], p, sorted(reach), roots,
+            rows.append((server, snap, p, sorted(reach), roots,
                          longest_to_root(p, set(roots)) if roots else None, p in reach))
-        out = pd.DataFrame(rows, columns=["server", "snap_ts", "pid", "reach", "roots", "depth", "in_cycle"])
-        out["depth"] = out["depth"].astype("Int32")
-        return out
+        return rows
 
-    # Defined here so that it travels to the Python workers by value.
-    return blockers.groupBy("server", "snap_ts").applyInPandas(_chains_of_snapshot, CHAIN_SCHEMA)
+    def chains(batches):
+        import pandas as pd
+
+        columns = ["server", "snap_ts", "pid", "reach", "roots", "depth", "in_cycle"]
+
+        def emit(pdf):
+            rows = []
+            for _, snap in pdf.groupby(["server", "snap_ts"], sort=False):
+                rows.extend(walk(snap))
+            out = pd.DataFrame(rows, columns=columns)
+            out["depth"] = out["depth"].astype("Int32")
+            return out
+
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = (pdf["server"] == pdf["server"].iloc[-1]) & (pdf["snap_ts"] == pdf["snap_ts"].iloc[-1])
+            carry, done = pdf[last], pdf[~last]
+            if len(done):
+                yield emit(done)
+        if carry is not None and len(carry):
+            yield emit(carry)
+
+    # Defined here so that the functions travel to the Python workers by value.
+    ordered = blockers.repartition("server", "snap_ts").sortWithinPartitions("server", "snap_ts", "pid")
+    return ordered.mapInPandas(chains, CHAIN_SCHEMA)
 
 
 def slowest_lock_waits(episodes: DataFrame, k: int = 10) -> DataFrame:

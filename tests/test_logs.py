@@ -135,3 +135,30 @@ def test_blockers_and_chains(spark):
     assert ch[53434]["depth"] == 2 and not ch[53434]["in_cycle"] and ch[53422]["depth"] == 1
     view = lg.lock_view(locks).collect()
     assert {r["lockid"] for r in view} == {"accounts", "757", "758", "759", "accounts:5"}
+
+
+def test_chains_equal_brute_force_closure_across_batch_boundaries(spark, data_dir):
+    from oplake.sources.tables import read_table
+
+    blockers = lg.lock_blockers(read_table(spark, data_dir, "lock_snapshots"))
+    graphs = {}
+    for r in blockers.collect():
+        graphs.setdefault((r["server"], r["snap_ts"]), {})[r["pid"]] = list(r["blocked_by"])
+    want = {}
+    for snap, g in graphs.items():
+        for p, direct in g.items():
+            if direct:
+                reach, frontier = set(), set(direct)
+                while frontier:
+                    reach |= frontier
+                    frontier = {y for x in frontier for y in g.get(x, [])} - reach
+                roots = sorted(x for x in reach if not g.get(x))
+                want[snap + (p,)] = (sorted(reach), roots, p in reach)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r["server"], r["snap_ts"], r["pid"]): (list(r["reach"]), list(r["roots"]), r["in_cycle"])
+               for r in lg.lock_blocking_chains(blockers).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == want and len(got) > 0
