@@ -391,3 +391,37 @@ def slowest_lock_waits(episodes: DataFrame, k: int = 10) -> DataFrame:
              F.col("pid").asc_nulls_last(), F.col("txn").asc_nulls_last()]
     return top_k(done, k, order, "rank", ["server"]).select(
         "server", F.col("rank").cast("int").alias("rank"), "pid", "txn", "waited_ms", "outcome", "end_ts")
+
+
+DURATION = r"^duration: ([0-9.]+) ms\s+statement: (?s)(.*)$"
+STATEMENT_TABLE = r"^\s*(?i:(?:update|insert\s+into|delete\s+from|select\b.*?\bfrom))\s+([A-Za-z_][\w.]*)"
+CHECKPOINT = (r"^checkpoint complete: wrote (\d+) buffers \(([0-9.]+)%\); (\d+) WAL file\(s\) added, (\d+) removed, "
+              r"(\d+) recycled; write=([0-9.]+) s, sync=([0-9.]+) s, total=([0-9.]+) s")
+
+
+def statement_durations(records: DataFrame) -> DataFrame:
+    """Logged statement durations per server, statement kind and table: calls, total, mean and slowest."""
+    msg = F.col("message")
+    d = records.filter((F.col("level") == "LOG") & msg.rlike(DURATION)).select(
+        "server", F.regexp_extract(msg, DURATION, 1).cast("double").alias("ms"),
+        F.regexp_extract(msg, DURATION, 2).alias("statement"))
+    d = d.select("server", "ms",
+                 F.upper(F.regexp_extract("statement", r"^\s*(\w+)", 1)).alias("statement_kind"),
+                 F.lower(F.nullif(F.regexp_extract("statement", STATEMENT_TABLE, 1), F.lit(""))).alias("table_name"))
+    return d.groupBy("server", "statement_kind", "table_name").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("ms").alias("total_ms"), F.avg("ms").alias("mean_ms"),
+        F.max("ms").alias("max_ms"))
+
+
+def checkpoint_log_stats(records: DataFrame) -> DataFrame:
+    """One row per completed checkpoint in the logs: buffers written, WAL files, write, sync and total seconds."""
+    msg = F.col("message")
+
+    def x(i, kind):
+        return F.regexp_extract(msg, CHECKPOINT, i).cast(kind)
+
+    return records.filter((F.col("level") == "LOG") & msg.rlike(CHECKPOINT)).select(
+        "server", "file_name", "line_no", "log_ts", x(1, "long").alias("buffers"),
+        x(2, "double").alias("buffers_pct"), x(3, "int").alias("wal_added"), x(4, "int").alias("wal_removed"),
+        x(5, "int").alias("wal_recycled"), x(6, "double").alias("write_s"), x(7, "double").alias("sync_s"),
+        x(8, "double").alias("total_s"))

@@ -116,3 +116,13 @@ p AS (SELECT file_name AS run, line_no,
              nullif(regexp_extract(parts[3], 'stddev.*?([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS stddev_ms,
              nullif(regexp_extract(t, ', ([0-9]+) failed\s*$', 1), '')::BIGINT AS failed FROM f)
 SELECT * FROM p WHERE time_s IS NOT NULL AND tps IS NOT NULL AND lat_ms IS NOT NULL"""
+
+
+def statement_durations(spark: SparkSession, base: str) -> DataFrame:
+    """Where statement time goes: logged durations per server, statement kind and table."""
+    return lg.statement_durations(server_log_records(spark, base))
+
+
+def checkpoint_log_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Checkpoints as the server logs report them, to set beside the counter snapshots."""
+    return lg.checkpoint_log_stats(server_log_records(spark, base))

@@ -162,3 +162,20 @@ def test_chains_equal_brute_force_closure_across_batch_boundaries(spark, data_di
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert got == want and len(got) > 0
+
+
+def test_statement_durations_and_checkpoint_records(spark):
+    # Made-up log lines in the server's format.
+    lines = [h(1, "LOG", "duration: 5.5 ms  statement: UPDATE flights SET status = 'Delayed' WHERE flight_id = 1;"),
+             h(1, "LOG", "duration: 2.5 ms  statement: update Flights set status = 'x';"),
+             h(2, "LOG", "duration: 1.0 ms  statement: INSERT INTO sales (good_id) VALUES (1);"),
+             h(2, "LOG", "duration: 4.0 ms  statement: SELECT 1"),
+             h(3, "LOG", "checkpoint complete: wrote 20501 buffers (11.4%); 0 WAL file(s) added, 0 removed, "
+                         "1 recycled; write=10.393 s, sync=0.074 s, total=2.850 s")]
+    recs = lg.parse_server_log(log_lines(spark, lines))
+    got = {(r["statement_kind"], r["table_name"]): (r["calls"], r["total_ms"], r["max_ms"])
+           for r in lg.statement_durations(recs).collect()}
+    assert got == {("UPDATE", "flights"): (2, 8.0, 5.5), ("INSERT", "sales"): (1, 1.0, 1.0),
+                   ("SELECT", None): (1, 4.0, 4.0)}
+    cp = lg.checkpoint_log_stats(recs).first()
+    assert (cp["buffers"], cp["wal_recycled"], cp["write_s"], cp["sync_s"], cp["total_s"]) == (20501, 1, 10.393, 0.074, 2.85)
