@@ -24,14 +24,17 @@ def committed_transfers(transfers: DataFrame, until: Column | None = None) -> Da
 
 
 def legs(transfers: DataFrame, merge_self: bool = True) -> DataFrame:
-    """(txn_id, acc_no, amount) legs; with ``merge_self`` a self-transfer gives one leg of zero."""
+    """(txn_id, leg, acc_no, amount) legs, leg 0 the source and 1 the target.
+
+    With ``merge_self`` a self-transfer gives one leg of zero.
+    """
     same = F.col("from_acc") == F.col("to_acc")
     two = F.array(F.struct(F.col("from_acc").alias("acc_no"), (-F.col("amount")).alias("amount")),
                   F.struct(F.col("to_acc").alias("acc_no"), F.col("amount").alias("amount")))
     one = F.array(F.struct(F.col("from_acc").alias("acc_no"), (F.col("amount") * 0).alias("amount")))
     chosen = F.when(same, one).otherwise(two) if merge_self else two
-    return transfers.select("txn_id", F.explode(chosen).alias("leg")).select(
-        "txn_id", "leg.acc_no", "leg.amount")
+    return transfers.select("txn_id", F.posexplode(chosen).alias("leg", "_leg")).select(
+        "txn_id", "leg", "_leg.acc_no", "_leg.amount")
 
 
 def net_changes(transfers: DataFrame, merge_self: bool = True) -> DataFrame:

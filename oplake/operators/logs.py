@@ -46,9 +46,10 @@ def run_summary(samples: DataFrame) -> DataFrame:
     """Per run: samples, mean rate, rate-weighted latency, rate spread and transactions.
 
     The interval of a sample is its time minus the previous sample's time in
-    the run; a run is one transcript file, so the window is bounded by it.
+    the run, in line order; a run is one transcript file, so the window is
+    bounded by it.
     """
-    w = Window.partitionBy("run").orderBy("time_s", "line_no")
+    w = Window.partitionBy("run").orderBy("line_no")
     interval = F.col("time_s") - F.coalesce(F.lag("time_s").over(w), F.lit(0.0))
     s = samples.withColumn("_txn", F.col("tps") * interval)
     return s.groupBy("run").agg(

@@ -319,3 +319,35 @@ ROUTES_ON_DAY_SQL = """SELECT DISTINCT f.flight_no, f.departure_airport, d.city
 FROM flights f JOIN airports d ON f.departure_airport = d.airport_code
 JOIN airports r ON f.arrival_airport = r.airport_code
 WHERE dayofweek(f.scheduled_departure AT TIME ZONE 'UTC' + INTERVAL 5 HOUR) = dayofweek(DATE '2024-09-17')"""
+
+FLIGHTS_EXTENDED_SQL = """SELECT f.flight_id, f.flight_no,
+       f.scheduled_departure, timezone(d.timezone, f.scheduled_departure) AS scheduled_departure_local,
+       f.scheduled_arrival, timezone(a.timezone, f.scheduled_arrival) AS scheduled_arrival_local,
+       f.scheduled_arrival - f.scheduled_departure AS scheduled_duration,
+       f.departure_airport, d.airport_name AS departure_airport_name, d.city AS departure_city,
+       f.arrival_airport, a.airport_name AS arrival_airport_name, a.city AS arrival_city,
+       f.status, f.aircraft_code,
+       f.actual_departure, timezone(d.timezone, f.actual_departure) AS actual_departure_local,
+       f.actual_arrival, timezone(a.timezone, f.actual_arrival) AS actual_arrival_local,
+       f.actual_arrival - f.actual_departure AS actual_duration
+FROM flights f JOIN airports d ON f.departure_airport = d.airport_code
+JOIN airports a ON f.arrival_airport = a.airport_code"""
+
+ROUTES_SQL = """WITH g AS (
+    SELECT flight_no, departure_airport, arrival_airport, aircraft_code,
+           scheduled_arrival - scheduled_departure AS duration,
+           list_sort(list_distinct(list(isodow(scheduled_departure AT TIME ZONE 'UTC' + INTERVAL 5 HOUR))))
+               AS days_of_week
+    FROM flights GROUP BY ALL)
+SELECT g.flight_no, g.departure_airport, d.airport_name AS departure_airport_name, d.city AS departure_city,
+       g.arrival_airport, a.airport_name AS arrival_airport_name, a.city AS arrival_city, g.aircraft_code,
+       g.duration, g.days_of_week
+FROM g JOIN airports d ON g.departure_airport = d.airport_code JOIN airports a ON g.arrival_airport = a.airport_code"""
+
+ROUTE_SCHEDULE_SQL = """SELECT DISTINCT f.flight_no, d.city || '-' || a.city AS route, f.aircraft_code,
+       dayofweek(f.scheduled_departure AT TIME ZONE 'UTC' + INTERVAL 5 HOUR) AS day,
+       ['ВС', 'ПН', 'ВТ', 'СР', 'ЧТ', 'ПТ', 'СБ'][dayofweek(f.scheduled_departure AT TIME ZONE 'UTC' + INTERVAL 5 HOUR) + 1]
+           AS day_label
+FROM flights f JOIN airports d ON f.departure_airport = d.airport_code
+JOIN airports a ON f.arrival_airport = a.airport_code
+WHERE d.city || '-' || a.city LIKE '%sk'"""

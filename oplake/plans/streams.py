@@ -117,9 +117,7 @@ def follow_ledger(stream: DataFrame, out: str, checkpoint: str) -> None:
 
     def process(batch, batch_id):
         t = committed_transfers(batch)
-        lg_rows = legs(t, merge_self=False).withColumn(
-            "leg", F.when(F.col("amount") < 0, F.lit(0)).otherwise(F.lit(1)))
-        lg_rows = lg_rows.select("txn_id", "acc_no", "amount", "leg")
+        lg_rows = legs(t, merge_self=False).select("txn_id", "acc_no", "amount", "leg")
         core.append_batch(lg_rows, f"{out}/legs", batch_id)
         core.append_batch(ledger_from_legs(core.read_all(spark, f"{out}/legs", LEG_SCHEMA)),
                           f"{out}/ledger", batch_id)

@@ -15,6 +15,9 @@ CASES = [
     ("goods_upsert", sales.goods_upsert, sales.GOODS_UPSERT_SQL),
     ("mart_price_history", sales.mart_price_history, sales.MART_PRICE_HISTORY_SQL),
     ("select_distinct", flights.select_distinct_job, flights.SELECT_DISTINCT_SQL),
+    ("flights_extended", flights.flights_extended_job, flights.FLIGHTS_EXTENDED_SQL),
+    ("routes", flights.routes_job, flights.ROUTES_SQL),
+    ("route_schedule", flights.route_schedule_job, flights.ROUTE_SCHEDULE_SQL),
     ("time_span", flights.time_span_job, flights.TIME_SPAN_SQL),
     ("order_by", flights.order_by_job, flights.ORDER_BY_SQL),
     ("flights_without_airport", flights.flights_without_airport_job, flights.FLIGHTS_WITHOUT_AIRPORT_SQL),
