@@ -22,7 +22,7 @@ def ingest_changes(spark: SparkSession, changes: DataFrame, log_path: str, key:
     # Create the empty log on the first run; "ignore" leaves an existing log untouched.
     spark.createDataFrame([], changes.schema).write.mode("ignore").parquet(log_path)
     existing = spark.read.schema(changes.schema).parquet(log_path).select("source", "seq")
-    new = good.join(existing, ["source", "seq"], "left_anti")
+    new = good.join(existing, ["source", "seq"], "left_anti").select(*changes.columns)
     new.write.mode("append").parquet(log_path)
     return new
 
