@@ -82,9 +82,16 @@ def routes_on_day(flights: DataFrame, airports: DataFrame, day: str) -> DataFram
 
 
 def flight_bookings(flights: DataFrame, ticket_flights: DataFrame) -> DataFrame:
-    """Legs and revenue per flight, flights without bookings included at 0."""
-    legs = (ticket_flights.distinct().groupBy("flight_id")
-            .agg(F.countDistinct("ticket_no").alias("legs"), F.sum("amount").alias("revenue")))
+    """Legs and revenue per flight, flights without bookings included at 0.
+
+    Three aggregates, each combined on the map side, so a popular flight's
+    legs are reduced before they meet in one task: distinct rows, then one row
+    per (flight, ticket), then one row per flight.
+    """
+    rows = ticket_flights.select("flight_id", "ticket_no", "fare_conditions", "amount").distinct()
+    per_ticket = rows.groupBy("flight_id", "ticket_no").agg(F.sum("amount").alias("amount"))
+    legs = (per_ticket.groupBy("flight_id")
+            .agg(F.count("ticket_no").alias("legs"), F.sum("amount").cast("decimal(20,2)").alias("revenue")))
     f = flights.select("flight_id", "flight_no").distinct()
     return f.join(legs, "flight_id", "left").select(
         "flight_id", "flight_no", F.coalesce("legs", F.lit(0)).cast("long").alias("legs"),
