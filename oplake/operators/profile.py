@@ -61,9 +61,10 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 def _sketch_input(c: Column, dtype) -> Column:
     """A column as a type the distinct-count sketch accepts, keeping distinct values distinct."""
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")) if isinstance(dtype, TimestampType) else \
-            F.unix_micros(F.to_utc_timestamp(c.cast("timestamp"), "UTC"))
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
     if isinstance(dtype, (IntegerType, LongType, ShortType, ByteType)):
         return c.cast("long")
     if isinstance(dtype, StringType):
