@@ -101,34 +101,65 @@ def lock_wait_alerts_stream(spark: SparkSession, base: str, threshold_ms: float
 
 # ---------------------------------------------------------------- ledger and windows
 
-LEG_SCHEMA = ("txn_id bigint, acc_no bigint, amount decimal(18,2), leg int")
+LEG_SCHEMA = "txn_id bigint, acc_no bigint, amount decimal(18,2), leg int, batch_id bigint"
+LEDGER_SCHEMA = "acc_no bigint, net_change decimal(28,2), postings bigint"
 
 
 def ledger_from_legs(legs_log: DataFrame) -> DataFrame:
-    """Running net change and postings per account; each (txn_id, leg) counted once."""
+    """Net change and postings per account; each (txn_id, leg) counted once."""
     once = legs_log.dropDuplicates(["txn_id", "leg"])
     return once.groupBy("acc_no").agg(F.sum("amount").cast("decimal(28,2)").alias("net_change"),
                                       F.count(F.lit(1)).alias("postings"))
 
 
-def follow_ledger(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Append the legs of each batch's committed transfers and write the running ledger version."""
+def add_ledgers(prev: DataFrame, delta: DataFrame) -> DataFrame:
+    j = prev.alias("p").join(delta.alias("d"), "acc_no", "full")
+    zero = F.lit(0).cast("decimal(28,2)")
+    return j.select("acc_no",
+                    (F.coalesce("p.net_change", zero) + F.coalesce("d.net_change", zero)).cast("decimal(28,2)")
+                    .alias("net_change"),
+                    (F.coalesce("p.postings", F.lit(0)) + F.coalesce("d.postings", F.lit(0))).alias("postings"))
+
+
+def follow_ledger(stream: DataFrame, out: str, checkpoint: str, tracker: core.BatchTracker | None = None) -> None:
+    """Keep running net changes per account from the transfer stream, one ledger version per batch.
+
+    A batch's committed transfers not seen in an earlier batch become legs
+    tagged with the batch id; version n is version n-1 plus this batch's legs.
+    The seen-check reads only earlier batches' legs within the batch's txn_id
+    range, which Parquet statistics let the scan skip to.
+    """
     spark = stream.sparkSession
 
     def process(batch, batch_id):
-        t = committed_transfers(batch)
-        lg_rows = legs(t, merge_self=False).select("txn_id", "acc_no", "amount", "leg")
-        core.append_batch(lg_rows, f"{out}/legs", batch_id)
-        core.append_batch(ledger_from_legs(core.read_all(spark, f"{out}/legs", LEG_SCHEMA)),
-                          f"{out}/ledger", batch_id)
+        t = committed_transfers(batch).persist()
+        lo, hi = t.agg(F.min("txn_id"), F.max("txn_id")).first()
+        if lo is not None:
+            seen = (core.read_all(spark, f"{out}/legs", LEG_SCHEMA)
+                    .filter((F.col("batch_id") < batch_id) & F.col("txn_id").between(lo, hi))
+                    .select("txn_id").distinct())
+            fresh = legs(t.join(seen, "txn_id", "left_anti"), merge_self=False)
+            core.append_batch(fresh.select("txn_id", "acc_no", "amount", "leg",
+                                           F.lit(batch_id).cast("long").alias("batch_id")), f"{out}/legs", batch_id)
+        t.unpersist()
+        mine = (core.read_batch(spark, f"{out}/legs", batch_id, LEG_SCHEMA) if lo is not None
+                else spark.createDataFrame([], LEG_SCHEMA))
+        prev = (core.read_batch(spark, f"{out}/ledger", batch_id - 1, LEDGER_SCHEMA).dropDuplicates(["acc_no"])
+                if batch_id > 0 else spark.createDataFrame([], LEDGER_SCHEMA))
+        core.append_batch(add_ledgers(prev, ledger_from_legs(mine)), f"{out}/ledger", batch_id)
+        if tracker:
+            tracker.done(batch_id)
 
     core.run_until_caught_up(stream, process, checkpoint)
 
 
 def transfers_ledger_stream(spark: SparkSession, base: str) -> DataFrame:
     root, cp = _dirs(spark, "transfers_ledger")
-    follow_ledger(stream_table(spark, base, "transfers"), root, cp)
-    return ledger_from_legs(core.read_all(spark, f"{root}/legs", LEG_SCHEMA))
+    tracker = core.BatchTracker()
+    follow_ledger(stream_table(spark, base, "transfers"), root, cp, tracker)
+    if tracker.last is None:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return core.read_batch(spark, f"{root}/ledger", tracker.last, LEDGER_SCHEMA).dropDuplicates(["acc_no"])
 
 
 WINDOW_SCHEMA = ("server string, window_start timestamp, transactions bigint, tps double, "
@@ -208,7 +239,7 @@ def cdc_fan_in(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- revenue mart
 
 APPLIED_SCHEMA = ("source string, seq bigint, op string, sales_id bigint, good_id bigint, "
-                                    "price decimal(12,2), delta decimal(24,2), ts timestamp")
+                  "price decimal(12,2), delta decimal(24,2), ts timestamp, batch_id bigint")
 MART_SCHEMA = f"good_name string, sum_sale {mt.MART_TYPE}"
 
 
@@ -216,24 +247,34 @@ def maintain_mart(stream: DataFrame, goods: DataFrame, goods_changes: DataFrame,
                   tracker: core.BatchTracker) -> None:
     """Keep the revenue mart current from the sales change stream, one mart version per batch.
 
-    A batch's committed changes not yet applied (by source and seq) are valued
-    at the price in force and appended to the applied log under the batch id;
-    mart version n is version n-1 plus the deltas the log holds for batch n.
-    A replayed batch finds its changes already applied under its own id and
-    rebuilds the same version, so nothing counts twice.
+    A batch's committed changes not applied by an earlier batch (by source and
+    seq) are valued at the price in force and appended to the applied log
+    under the batch id; mart version n is version n-1 plus the deltas the log
+    holds for batch n. The applied-check reads only earlier batches within
+    the batch's seq range per source (a handful of publishers), which Parquet
+    statistics let the scan skip to. A replayed batch rebuilds the same
+    version, so nothing counts twice.
     """
     spark = stream.sparkSession
     names = mt.goods_names(goods, goods_changes)
     intervals = mt.price_intervals(goods, goods_changes)
 
     def process(batch, batch_id):
-        fresh = ch.committed(batch).join(core.read_all(spark, f"{root}/applied", APPLIED_SCHEMA)
-                                         .select("source", "seq"), ["source", "seq"], "left_anti")
+        c = ch.committed(batch).persist()
+        ranges = c.groupBy("source").agg(F.min("seq"), F.max("seq")).collect()
+        in_range = F.lit(False)
+        for source, lo, hi in ranges:
+            in_range = in_range | ((F.col("source") == source) & F.col("seq").between(lo, hi))
+        applied = (core.read_all(spark, f"{root}/applied", APPLIED_SCHEMA)
+                   .filter((F.col("batch_id") < batch_id) & in_range).select("source", "seq"))
+        fresh = c.join(applied, ["source", "seq"], "left_anti")
         d = mt.row_deltas(fresh)
         valued = mt.price_at(d, intervals).select(
             "source", "seq", "op", "sales_id", "good_id", "price",
-            (F.col("price") * F.col("qty_delta")).cast("decimal(24,2)").alias("delta"), "ts")
+            (F.col("price") * F.col("qty_delta")).cast("decimal(24,2)").alias("delta"), "ts",
+            F.lit(batch_id).cast("long").alias("batch_id"))
         core.append_batch(valued, f"{root}/applied", batch_id)
+        c.unpersist()
         mine = core.read_batch(spark, f"{root}/applied", batch_id, APPLIED_SCHEMA).dropDuplicates(["source", "seq"])
         deltas, rejects = mt.batch_deltas(mine, names)
         core.append_batch(rejects, f"{root}/rejects", batch_id)

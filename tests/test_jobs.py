@@ -97,3 +97,17 @@ def test_mart_reconcile_drift(spark, data_dir):
     rec = sales.mart_reconcile(spark, data_dir)
     bad = rec.filter(F.col("drift") != F.coalesce("mart_sum", F.lit(0)) - F.coalesce("report_sum", F.lit(0)))
     assert bad.count() == 0 and rec.count() > 0
+
+
+def test_streams_over_the_data_set_equal_batch(spark, data_dir):
+    from oplake.operators import ledger
+    from oplake.plans import streams
+
+    goods, gc, sc = (read_table(spark, data_dir, t) for t in ("goods", "goods_changes", "sales_changes"))
+    mart, _ = sales.mart_as_streamed(goods, gc, sc)
+    assert multiset(streams.mart_stream(spark, data_dir)) == multiset(mart)
+    tr = read_table(spark, data_dir, "transfers")
+    want = ledger.net_changes(ledger.committed_transfers(tr), merge_self=False)
+    assert multiset(streams.transfers_ledger_stream(spark, data_dir)) == multiset(want, ["acc_no", "net_change",
+                                                                                          "postings"])
+    assert multiset(streams.cdc_fan_in(spark, data_dir)) == multiset(ch.sales_as_of(sc))

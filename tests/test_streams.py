@@ -99,9 +99,11 @@ def test_ledger_and_window_streams_equal_batch(spark, scratch):
     stage(spark, rows[:20], SCHEMAS["transfers"], feed, "f1")
     stage(spark, rows[10:], SCHEMAS["transfers"], feed, "f2")
     stream = stream_of(spark, feed, SCHEMAS["transfers"])
-    st.follow_ledger(stream, f"{scratch}/l", f"{scratch}/cp1")
-    got = {r["acc_no"]: (r["net_change"], r["postings"]) for r in
-           st.ledger_from_legs(core.read_all(spark, f"{scratch}/l/legs", st.LEG_SCHEMA)).collect()}
+    tracker = core.BatchTracker()
+    st.follow_ledger(stream, f"{scratch}/l", f"{scratch}/cp1", tracker)
+    assert tracker.last >= 1
+    final = core.read_batch(spark, f"{scratch}/l/ledger", tracker.last, st.LEDGER_SCHEMA)
+    got = {r["acc_no"]: (r["net_change"], r["postings"]) for r in final.collect()}
     df = spark.createDataFrame(rows, SCHEMAS["transfers"])
     want = {r["acc_no"]: (r["net_change"], r["postings"]) for r in
             lg.net_changes(lg.committed_transfers(df), merge_self=False).collect()}
