@@ -79,6 +79,16 @@ def text_log_source(spark: SparkSession, base: str, pattern: str = "*.txt") -> D
     return runs_from_lines(read_table(spark, base, "bench_lines"), pattern)
 
 
+def statement_durations(spark: SparkSession, base: str) -> DataFrame:
+    """Where statement time goes: logged durations per server, statement kind and table."""
+    return lg.statement_durations(server_log_records(spark, base))
+
+
+def checkpoint_log_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Checkpoints as the server logs report them, to set beside the counter snapshots."""
+    return lg.checkpoint_log_stats(server_log_records(spark, base))
+
+
 # Reference SQL (DuckDB dialect).
 
 THROUGHPUT_WINDOWS_SQL = """WITH t AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)
@@ -104,7 +114,7 @@ SELECT s.server, s.snap_ts, s.pid,
        coalesce(list_sort(list(e.blocker) FILTER (WHERE e.blocker IS NOT NULL)), []) AS blocked_by
 FROM s LEFT JOIN edges e USING (server, snap_ts, pid) GROUP BY 1, 2, 3"""
 
-BENCH_PROGRESS_PARSE_SQL = r"""WITH l AS (
+PROGRESS_SAMPLES_CTES = r"""l AS (
     SELECT file_name, line_no, regexp_replace(line, '\r+$', '') AS t FROM bench_lines
     QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1),
 f AS (SELECT file_name, line_no, t, string_split(t, ', ') AS parts FROM l
@@ -114,15 +124,56 @@ p AS (SELECT file_name AS run, line_no,
              nullif(regexp_extract(parts[2], '([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS tps,
              nullif(regexp_extract(parts[3], '([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS lat_ms,
              nullif(regexp_extract(parts[3], 'stddev.*?([0-9]+\.[0-9]+)', 1), '')::DOUBLE AS stddev_ms,
-             nullif(regexp_extract(t, ', ([0-9]+) failed\s*$', 1), '')::BIGINT AS failed FROM f)
-SELECT * FROM p WHERE time_s IS NOT NULL AND tps IS NOT NULL AND lat_ms IS NOT NULL"""
-
-
-def statement_durations(spark: SparkSession, base: str) -> DataFrame:
-    """Where statement time goes: logged durations per server, statement kind and table."""
-    return lg.statement_durations(server_log_records(spark, base))
-
-
-def checkpoint_log_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Checkpoints as the server logs report them, to set beside the counter snapshots."""
-    return lg.checkpoint_log_stats(server_log_records(spark, base))
+             nullif(regexp_extract(t, ', ([0-9]+) failed\s*$', 1), '')::BIGINT AS failed FROM f),
+samples AS (SELECT * FROM p WHERE time_s IS NOT NULL AND tps IS NOT NULL AND lat_ms IS NOT NULL)"""
+
+BENCH_PROGRESS_PARSE_SQL = f"WITH {PROGRESS_SAMPLES_CTES} SELECT * FROM samples"
+
+
+CHECKPOINT_RATES_SQL = r"""WITH s AS (SELECT DISTINCT * FROM counter_snapshots),
+p AS (SELECT *, CASE WHEN regexp_matches(lsn, '^[0-9A-Fa-f]{1,8}/[0-9A-Fa-f]{1,8}$') THEN
+          CAST(('0x' || split_part(lsn, '/', 1))::UBIGINT AS DECIMAL(38,0)) * 4294967296
+          + CAST(('0x' || split_part(lsn, '/', 2))::UBIGINT AS DECIMAL(38,0)) END AS pos FROM s),
+i AS (SELECT server, snap_ts,
+             lag(snap_ts) OVER w AS prev_ts,
+             checkpoints_timed + checkpoints_req - lag(checkpoints_timed) OVER w - lag(checkpoints_req) OVER w
+                 AS checkpoints,
+             (checkpoint_write_time - lag(checkpoint_write_time) OVER w) / 1000.0 AS write_s,
+             (checkpoint_sync_time - lag(checkpoint_sync_time) OVER w) / 1000.0 AS sync_s,
+             CAST(pos - lag(pos) OVER w AS DECIMAL(20,0)) AS wal_bytes
+      FROM p WINDOW w AS (PARTITION BY server, stats_reset ORDER BY snap_ts))
+SELECT *, (write_s + sync_s) / nullif(checkpoints, 0) AS s_per_checkpoint,
+       CAST(wal_bytes AS DOUBLE) / nullif(checkpoints, 0) AS bytes_per_checkpoint
+FROM i WHERE prev_ts IS NOT NULL"""
+
+BENCH_RUN_SUMMARY_SQL = f"WITH {PROGRESS_SAMPLES_CTES}," + r"""
+w AS (SELECT *, tps * (time_s - coalesce(lag(time_s) OVER (PARTITION BY run ORDER BY line_no), 0)) AS txn
+      FROM samples)
+SELECT run, regexp_extract(run, '^(.*)/[^/]*$', 1) AS experiment, count(*) AS samples, avg(tps) AS mean_tps,
+       sum(tps * lat_ms) / sum(tps) AS weighted_lat_ms, stddev_samp(tps) AS tps_stddev, sum(txn) AS transactions
+FROM w GROUP BY run"""
+
+BENCH_RUN_COMPARE_SQL = r"""WITH summary AS (""" + BENCH_RUN_SUMMARY_SQL + r"""),
+times AS (SELECT file_name AS run, max(file_mtime) AS file_mtime FROM bench_lines GROUP BY 1),
+s AS (SELECT * FROM summary JOIN times USING (run))
+SELECT run, experiment, mean_tps,
+       lag(run) OVER o AS prev_run, mean_tps - lag(mean_tps) OVER o AS tps_change,
+       mean_tps / first_value(mean_tps) OVER o AS speedup,
+       CAST(rank() OVER (PARTITION BY experiment ORDER BY mean_tps DESC) AS INTEGER) AS rank_tps,
+       rank() OVER (PARTITION BY experiment ORDER BY mean_tps DESC) = 1 AS best
+FROM s WINDOW o AS (PARTITION BY experiment ORDER BY file_mtime, run)"""
+
+SERVER_HEALTH_DAILY_SQL = r"""WITH l AS (SELECT * FROM server_log QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1),
+h AS (SELECT server,
+             regexp_extract(line, '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) ([+-]\d{2}) \[(\d+)\] ([^@]*)@(\S*) ([A-Z]+):  (.*)$',
+                            ['ts', 'off', 'pid', 'usr', 'db', 'level', 'msg']) AS r
+      FROM l WHERE regexp_matches(line, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3} [+-]\d{2} \[\d+\] [^@]*@\S* [A-Z]+:  ')),
+x AS (SELECT server, CAST(strptime(r.ts || r.off, '%Y-%m-%d %H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS DATE) AS day,
+             r.level AS level, r.msg AS msg FROM h)
+SELECT server, day, count(*) AS records, count(*) FILTER (WHERE level = 'ERROR') AS errors,
+       count(*) FILTER (WHERE level = 'LOG' AND starts_with(msg, 'checkpoint complete')) AS checkpoints,
+       count(*) FILTER (WHERE level = 'LOG' AND contains(msg, ' still waiting for ')) AS lock_waits,
+       count(*) FILTER (WHERE level = 'ERROR' AND starts_with(msg, 'deadlock detected')) AS deadlocks,
+       max(CAST(nullif(regexp_extract(msg, '^process (\d+) acquired (\S+) on transaction (\d+) after ([0-9.]+) ms', 4), '')
+                AS DOUBLE)) FILTER (WHERE level = 'LOG') AS max_wait_ms
+FROM x GROUP BY 1, 2"""

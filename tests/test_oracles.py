@@ -40,6 +40,10 @@ CASES = [
     ("lock_view", logs.lock_view, logs.LOCK_VIEW_SQL),
     ("lock_blockers", logs.lock_blockers, logs.LOCK_BLOCKERS_SQL),
     ("bench_progress_parse", logs.bench_progress_parse, logs.BENCH_PROGRESS_PARSE_SQL),
+    ("bench_run_summary", logs.bench_run_summary, logs.BENCH_RUN_SUMMARY_SQL),
+    ("bench_run_compare", logs.bench_run_compare, logs.BENCH_RUN_COMPARE_SQL),
+    ("checkpoint_rates", logs.checkpoint_rates, logs.CHECKPOINT_RATES_SQL),
+    ("server_health_daily", logs.server_health_daily, logs.SERVER_HEALTH_DAILY_SQL),
     ("table_census", catalog.table_census, catalog.TABLE_CENSUS_SQL),
     ("goods_validate", quality.goods_validate_job, quality.GOODS_VALIDATE_SQL),
 ]
