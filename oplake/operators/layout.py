@@ -38,7 +38,10 @@ def write_monthly(df: DataFrame, ts: str, path: str, first: str | None = None, l
     if first and last:
         inside = inside & month_bounds_filter(first, last)
     inside = F.coalesce(inside, F.lit(False))
-    m.filter(inside).repartition("month").write.partitionBy("month").parquet(path)
+    # Range partitioning on (month, instant) spreads a large month over several
+    # writers and leaves each file sorted by time, so time filters skip row groups.
+    (m.filter(inside).repartitionByRange("month", ts).sortWithinPartitions("month", ts)
+     .write.partitionBy("month").parquet(path))
     return m.filter(~inside)
 
 

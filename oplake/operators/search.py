@@ -69,10 +69,14 @@ def postings(df: DataFrame, keys: list[str], lexeme_col: str = "lexemes") -> Dat
 
 
 def write_postings(post: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Store postings range-partitioned and sorted by lexeme, so a term reads few row groups."""
+    """Store postings range-partitioned and sorted by lexeme, so a term reads few row groups.
+
+    The range bounds are drawn on the whole posting key, so the postings of a
+    very common lexeme can spread over several files instead of one task.
+    """
     n = partitions or post.sparkSession.sparkContext.defaultParallelism
     cols = post.columns
-    (post.repartitionByRange(n, "lexeme").sortWithinPartitions(*cols)
+    (post.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
      .write.option("parquet.block.size", 4 * 1024 * 1024).parquet(f"{path}/config={TEXT_CONFIG}"))
 
 

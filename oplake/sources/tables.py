@@ -63,13 +63,14 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files: int | Non
 
     A table stored as a folder of part files streams from that folder; a single
     file ``<name>.parquet`` streams through a file-name filter on ``base``.
+    Which of the two it is comes from Spark's own listing of the path.
     """
-    import os
-
     reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(base, name)
-    if os.path.isdir(path):
+    files = spark.read.schema(schema_of(name)).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if not single_file:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
