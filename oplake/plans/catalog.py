@@ -62,3 +62,7 @@ def storage_report(spark: SparkSession, base: str, exclude: str | None = None) -
 # Reference SQL (DuckDB dialect).
 
 TABLE_CENSUS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in TABLES)
+
+TOP_K_NAMES_SQL = """SELECT CAST(row_number() OVER (ORDER BY good_name COLLATE en_us, good_name) AS INTEGER) AS rank, good_name
+FROM (SELECT DISTINCT good_name FROM goods WHERE good_name IS NOT NULL)
+QUALIFY rank <= 10"""
