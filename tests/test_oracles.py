@@ -61,3 +61,19 @@ def test_query_matches_reference_sql(spark, data_dir, con, name, job, sql):
     want = rows_of_duck(con, sql)
     assert len(got.columns) == len(con.execute(sql).description)
     assert rows_of_spark(got) == want
+
+
+ZONE_SENSITIVE = ["flights_extended", "routes", "route_schedule", "daily_departures_local", "flights_month_counts",
+                  "flight_delay_stats", "throughput_windows", "server_health_daily", "flights_range_read"]
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ZONE_SENSITIVE],
+                         ids=[c[0] for c in CASES if c[0] in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir, con, name, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = rows_of_spark(job(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == rows_of_duck(con, sql)
