@@ -426,3 +426,24 @@ def checkpoint_log_stats(records: DataFrame) -> DataFrame:
         x(2, "double").alias("buffers_pct"), x(3, "int").alias("wal_added"), x(4, "int").alias("wal_removed"),
         x(5, "int").alias("wal_recycled"), x(6, "double").alias("write_s"), x(7, "double").alias("sync_s"),
         x(8, "double").alias("total_s"))
+
+
+VACUUM = r'^automatic vacuum of table "([^"]+)": index scans: (\d+)'
+VACUUM_PAGES = r"pages: (\d+) removed, (\d+) remain"
+VACUUM_TUPLES = r"tuples: (\d+) removed, (\d+) remain, (\d+) are dead but not yet removable"
+
+
+def autovacuum_reports(records: DataFrame) -> DataFrame:
+    """One row per automatic vacuum in the logs: table, index scans, pages and tuples removed and remaining."""
+    msg = F.col("message")
+
+    def num(pattern, i):
+        found = F.regexp_extract(msg, pattern, i)
+        return F.when(found != "", found.cast("long"))
+
+    return records.filter((F.col("level") == "LOG") & msg.rlike(VACUUM)).select(
+        "server", "file_name", "line_no", "log_ts", F.regexp_extract(msg, VACUUM, 1).alias("table_name"),
+        num(VACUUM, 2).cast("int").alias("index_scans"),
+        num(VACUUM_PAGES, 1).alias("pages_removed"), num(VACUUM_PAGES, 2).alias("pages_remain"),
+        num(VACUUM_TUPLES, 1).alias("tuples_removed"), num(VACUUM_TUPLES, 2).alias("tuples_remain"),
+        num(VACUUM_TUPLES, 3).alias("tuples_dead_kept"))

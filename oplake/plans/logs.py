@@ -89,6 +89,11 @@ def checkpoint_log_stats(spark: SparkSession, base: str) -> DataFrame:
     return lg.checkpoint_log_stats(server_log_records(spark, base))
 
 
+
+def autovacuum_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Automatic vacuum runs as the server logs report them, with pages and tuples removed and remaining."""
+    return lg.autovacuum_reports(server_log_records(spark, base))
+
 # Reference SQL (DuckDB dialect).
 
 THROUGHPUT_WINDOWS_SQL = """WITH t AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)

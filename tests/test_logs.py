@@ -179,3 +179,14 @@ def test_statement_durations_and_checkpoint_records(spark):
                    ("SELECT", None): (1, 4.0, 4.0)}
     cp = lg.checkpoint_log_stats(recs).first()
     assert (cp["buffers"], cp["wal_recycled"], cp["write_s"], cp["sync_s"], cp["total_s"]) == (20501, 1, 10.393, 0.074, 2.85)
+
+
+def test_autovacuum_reports_read_folded_lines(spark):
+    # Made-up vacuum record in the server's format, with its continuation lines.
+    lines = [h(7, "LOG", 'automatic vacuum of table "db.public.ticket_flights": index scans: 1'),
+             "\tpages: 11 removed, 4400 remain, 0 skipped due to pins",
+             "\ttuples: 6641 removed, 25755 remain, 3 are dead but not yet removable"]
+    r = lg.autovacuum_reports(lg.parse_server_log(log_lines(spark, lines))).first()
+    assert (r["table_name"], r["index_scans"], r["pages_removed"], r["pages_remain"]) == \
+        ("db.public.ticket_flights", 1, 11, 4400)
+    assert (r["tuples_removed"], r["tuples_remain"], r["tuples_dead_kept"]) == (6641, 25755, 3)
