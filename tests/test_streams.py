@@ -127,3 +127,31 @@ def test_progress_stream_equals_batch(spark, scratch):
     got = core.read_all(spark, f"{scratch}/o/samples", st.SAMPLE_SCHEMA).dropDuplicates(["run", "line_no"])
     want, _ = progress_samples(spark.createDataFrame(lines, SCHEMAS["bench_lines"]))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_server_log_stream_with_a_repeated_file_and_a_restart(spark, scratch):
+    from oplake.operators.logs import parse_server_log
+
+    def line(pid, lvl, msg):
+        return f"2024-03-02 11:46:44.133 +05 [{pid}] app@shop {lvl}:  {msg}"
+
+    # Made-up log files; each arrives whole, the first one twice.
+    day1 = [("s1", "s1/d1.log", 1, line(5, "LOG", "process 5 acquired ShareLock on transaction 9 after 12000.5 ms")),
+            ("s1", "s1/d1.log", 2, line(5, "DETAIL", "first")), ("s1", "s1/d1.log", 3, "\tsecond")]
+    day2 = [("s1", "s1/d2.log", 1, line(6, "LOG", "process 6 acquired ShareLock on transaction 8 after 10.0 ms"))]
+    feed, root, cp = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp"
+    stage(spark, day1, SCHEMAS["server_log"], feed, "d1")
+    alerts_root = f"{scratch}/alerts"
+
+    def alert(records, batch_id):
+        core.append_batch(st.wait_alerts(records, 10000.0), alerts_root, batch_id)
+
+    st.parse_server_log_stream(stream_of(spark, feed, SCHEMAS["server_log"]), root, cp, on_records=alert)
+    stage(spark, day1, SCHEMAS["server_log"], feed, "d1-again")
+    stage(spark, day2, SCHEMAS["server_log"], feed, "d2")
+    st.parse_server_log_stream(stream_of(spark, feed, SCHEMAS["server_log"]), root, cp, on_records=alert)
+    got = core.read_all(spark, f"{root}/records", st.RECORD_SCHEMA).dropDuplicates(["file_name", "line_no"])
+    want = parse_server_log(spark.createDataFrame(day1 + day2, SCHEMAS["server_log"]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    alerts = core.read_all(spark, alerts_root, st.ALERT_SCHEMA).dropDuplicates(["server", "pid", "txn", "end_ts"])
+    assert [(r["pid"], r["waited_ms"]) for r in alerts.collect()] == [(5, 12000.5)]
