@@ -187,12 +187,17 @@ HOLDER = r"^Process holding the lock: (\d+)\."
 
 
 def _next_of_pid(records: DataFrame) -> DataFrame:
-    """Add, per record, the message of the same pid's next DETAIL and next STATEMENT record."""
-    w = (Window.partitionBy("server", "file_name", "pid").orderBy("line_no")
-         .rowsBetween(1, Window.unboundedFollowing))
+    """Add, per record, the message of the same pid's next DETAIL and next STATEMENT record.
+
+    The records are ordered backwards and the nearest later record is the last
+    one of a growing frame, which Spark evaluates incrementally; a forward
+    unbounded frame would be re-evaluated for every row.
+    """
+    w = (Window.partitionBy("server", "file_name", "pid").orderBy(F.col("line_no").desc())
+         .rowsBetween(Window.unboundedPreceding, -1))
 
     def nxt(level):
-        return F.first(F.when(F.col("level") == level, F.col("message")), ignorenulls=True).over(w)
+        return F.last(F.when(F.col("level") == level, F.col("message")), ignorenulls=True).over(w)
 
     return records.withColumn("_next_detail", nxt("DETAIL")).withColumn("_next_statement", nxt("STATEMENT"))
 
