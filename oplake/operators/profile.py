@@ -42,21 +42,44 @@ def as_text(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
+def _distinct_key(c: Column, dtype) -> Column:
+    """A text key with the same equality as the column: equal values, equal keys, and only those."""
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c).cast("string")
+    if isinstance(dtype, TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c).cast("string")
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Rows, NULLs, exact distinct values, minimum and maximum (as text) per column, in one job."""
+    """Rows, NULLs, exact distinct values, minimum and maximum (as text) per column.
+
+    Counts, minima and maxima come from one plain aggregate. Distinct values
+    are counted on an unpivoted (column, value) table: one shuffle of distinct
+    pairs, partially combined on the map side, instead of one distinct
+    aggregate per column.
+    """
     cols = columns or _flat_columns(df)
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}"), F.countDistinct(F.col(c)).alias(f"d{i}"),
+        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}"),
                  F.min(F.col(c)).alias(f"lo{i}"), F.max(F.col(c)).alias(f"hi{i}")]
-    stats = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                              F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").cast("long").alias("distinct_values"),
+    rows = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                              F.col(f"n{i}").alias("nulls"),
                               as_text(F.col(f"lo{i}"), types[c]).alias("min_value"),
                               as_text(F.col(f"hi{i}"), types[c]).alias("max_value"))
                      for i, c in enumerate(cols)])
-    return stats.select(F.explode(rows).alias("r")).select("r.*")
+    stats = df.agg(*aggs).select(F.explode(rows).alias("r")).select("r.*")
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), _distinct_key(F.col(c), types[c]).alias("_v"))
+                                for i, c in enumerate(cols)]))
+    distinct = (df.select(pairs.alias("p")).select("p.*").filter(F.col("_v").isNotNull()).distinct()
+                .groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values")))
+    return stats.join(distinct, "_i", "left").select(
+        "column_name", "rows", "nulls", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "min_value", "max_value")
 
 
 def _sketch_input(c: Column, dtype) -> Column:
