@@ -195,8 +195,11 @@ STATE = rp.STATE_SCHEMA
 
 
 def follow_feed(stream: DataFrame, state_root: str, checkpoint: str, since=None,
-                updates_insert: bool = False) -> None:
-    """Apply each committed change above ``since`` (per source) once, merging into the replica state."""
+                updates_insert: bool = False, wait: bool = True):
+    """Apply each committed change above ``since`` (per source) once, merging into the replica state.
+
+    With ``wait`` false the running query is returned, so several feeds can run at once.
+    """
     def process(batch, batch_id):
         c = ch.committed(batch)
         if since is not None:
@@ -204,7 +207,10 @@ def follow_feed(stream: DataFrame, state_root: str, checkpoint: str, since=None,
                 .filter(F.col("_since").isNull() | (F.col("version") > F.col("_since"))).drop("_since")
         core.append_batch(rp.partial_state(c, updates_insert), state_root, batch_id)
 
-    core.run_until_caught_up(stream, process, checkpoint)
+    query = core.start_until_caught_up(stream, process, checkpoint)
+    if wait:
+        query.awaitTermination()
+    return query
 
 
 def cdc_subscribe(spark: SparkSession, base: str) -> DataFrame:
@@ -230,9 +236,13 @@ def cdc_fan_in(spark: SparkSession, base: str) -> DataFrame:
     """One replica following each source as its own stream with its own checkpoint."""
     root, _ = _dirs(spark, "replica_fan_in")
     sources = [r["source"] for r in read_table(spark, base, "sales_changes").select("source").distinct().collect()]
+    running = []
     for i, source in enumerate(sorted(sources)):
         feed = stream_table(spark, base, "sales_changes").filter(F.col("source") == source)
-        follow_feed(feed, f"{root}/state", f"{root}/_checkpoint/feed={i}", updates_insert=True)
+        running.append(follow_feed(feed, f"{root}/state", f"{root}/_checkpoint/feed={i}", updates_insert=True,
+                                   wait=False))
+    for query in running:
+        query.awaitTermination()
     return rp.merge_states(core.read_all(spark, f"{root}/state", STATE))
 
 

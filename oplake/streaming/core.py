@@ -49,12 +49,17 @@ class BatchTracker:
         self.last = batch_id if self.last is None else max(self.last, batch_id)
 
 
+def start_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                          output_mode: str = "append"):
+    """Start processing everything available now in micro-batches; the query stops when caught up."""
+    return (stream.writeStream.foreachBatch(process).outputMode(output_mode)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop; resumable from ``checkpoint``."""
-    query = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_until_caught_up(stream, process, checkpoint, output_mode).awaitTermination()
 
 
 def latest_by_batch(df: DataFrame, keys: list[str]) -> DataFrame:
