@@ -23,7 +23,7 @@ def runs_from_lines(lines: DataFrame, pattern: str = "*.txt") -> DataFrame:
 
 def read_runs(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """Read each matching file of a folder as one run (its whole text, lines and file time)."""
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(folder)
+    files = (spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
              .select(F.col("_metadata.file_name").alias("run"), F.col("_metadata.file_modification_time")
                      .alias("file_mtime"), F.col("value").alias("text")))
     return files.withColumn("lines", F.size(F.split(F.regexp_replace("text", r"\n$", ""), "\n")).cast("long"))
