@@ -67,3 +67,23 @@ def merge_states(states: DataFrame) -> DataFrame:
                & (F.col("_cut").isNull() | (F.col("last_i") > F.col("_cut"))))
     return j.filter(present).select("source", *[F.col(f) if f == "sales_id" else F.col(f"image.after.{f}").alias(f)
                                                 for f in SALES_FIELDS])
+
+
+def compact_states(states: DataFrame) -> DataFrame:
+    """One state row per key and one truncate row per source, from any union of state rows.
+
+    Merging is a maximum, so the compacted rows are themselves a valid state:
+    a replica may stop, compact its state folder into a new folder, and resume
+    from its checkpoint appending to the new folder, with the same result and
+    without deleting anything.
+    """
+    keys = (states.filter(F.col("sales_id").isNotNull()).groupBy("source", "sales_id")
+            .agg(F.max("last_i").alias("last_i"), F.max("last_d").alias("last_d"),
+                 F.max_by("image", "image.seq").alias("image"))
+            .withColumn("last_t", F.lit(None).cast("long")))
+    cuts = (states.filter(F.col("sales_id").isNull() & F.col("last_t").isNotNull())
+            .groupBy("source").agg(F.max("last_t").alias("last_t"))
+            .select("source", F.lit(None).cast("long").alias("sales_id"), F.lit(None).cast("long").alias("last_i"),
+                    F.lit(None).cast("long").alias("last_d"), "last_t",
+                    F.lit(None).cast(STATE_SCHEMA.split("image ")[1]).alias("image")))
+    return keys.select("source", "sales_id", "last_i", "last_d", "last_t", "image").unionByName(cuts)

@@ -155,3 +155,19 @@ def test_server_log_stream_with_a_repeated_file_and_a_restart(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     alerts = core.read_all(spark, alerts_root, st.ALERT_SCHEMA).dropDuplicates(["server", "pid", "txn", "end_ts"])
     assert [(r["pid"], r["waited_ms"]) for r in alerts.collect()] == [(5, 12000.5)]
+
+
+def test_replica_resumes_into_a_compacted_state_folder(spark, scratch):
+    a, b = sales_log()
+    feed = f"{scratch}/feed"
+    stage(spark, a[:6], SALES_LOG, feed, "f1")
+    cp = f"{scratch}/cp"
+    st.follow_feed(stream_of(spark, feed, SALES_LOG), f"{scratch}/state1", cp, updates_insert=True)
+    old = core.read_all(spark, f"{scratch}/state1", rp.STATE_SCHEMA)
+    core.append_batch(rp.compact_states(old), f"{scratch}/state2")
+    assert replica_rows(rp.merge_states(core.read_all(spark, f"{scratch}/state2", rp.STATE_SCHEMA))) == \
+        replica_rows(rp.merge_states(old))
+    stage(spark, a[6:] + b, SALES_LOG, feed, "f2")
+    st.follow_feed(stream_of(spark, feed, SALES_LOG), f"{scratch}/state2", cp, updates_insert=True)
+    got = rp.merge_states(core.read_all(spark, f"{scratch}/state2", rp.STATE_SCHEMA))
+    assert replica_rows(got) == replica_rows(sales_as_of(spark.createDataFrame(a + b, SALES_LOG)))
