@@ -64,12 +64,16 @@ def row_key(key: str) -> Column:
     return F.coalesce(F.col(f"after.{key}"), F.col(f"before.{key}"))
 
 
-def latest_images(changes: DataFrame, key: str) -> DataFrame:
-    """Per (source, key) the op and after image of its highest-seq change (row changes only)."""
+def latest_images(changes: DataFrame, key: str, fields: list[str] | None = None) -> DataFrame:
+    """Per (source, key) the op and after image of its highest-seq change (row changes only).
+
+    With ``fields`` only those image fields are carried (and read from storage).
+    """
     rows = changes.filter(F.col("op").isin("I", "U", "D")).withColumn("_key", row_key(key))
     rows = rows.filter(F.col("_key").isNotNull())
+    image = F.col("after") if fields is None else F.struct(*[F.col(f"after.{f}").alias(f) for f in fields])
     return (rows.groupBy("source", "_key")
-            .agg(F.max_by(F.struct("op", "after"), "seq").alias("_last"))
+            .agg(F.max_by(F.struct("op", image.alias("after")), "seq").alias("_last"))
             .select("source", F.col("_key").alias(key), "_last.op", "_last.after"))
 
 
@@ -80,7 +84,7 @@ def state_as_of(changes: DataFrame, key: str, image_fields: list[str], versions=
     source; each row takes the after image of its last change, deletes remove it.
     """
     visible = after_last_truncate(_version_filter(committed(changes, dedupe=False), versions))
-    last = latest_images(visible, key).filter(F.col("op") != "D")
+    last = latest_images(visible, key, [f for f in image_fields if f != key]).filter(F.col("op") != "D")
     return last.select("source", *[F.col(key) if f == key else F.col(f"after.{f}").alias(f) for f in image_fields])
 
 
@@ -88,13 +92,17 @@ SALES_FIELDS = ["sales_id", "good_id", "sales_time", "sales_qty"]
 GOODS_FIELDS = ["goods_id", "good_name", "good_price"]
 
 
-def sales_as_of(sales_changes: DataFrame, versions="latest") -> DataFrame:
-    """The sales table (source, sales_id, good_id, sales_time, sales_qty) at a version per source."""
-    return state_as_of(sales_changes, "sales_id", SALES_FIELDS, versions)
+def sales_as_of(sales_changes: DataFrame, versions="latest", fields: list[str] | None = None) -> DataFrame:
+    """The sales table (source, sales_id, good_id, sales_time, sales_qty) at a version per source.
+
+    ``fields`` narrows the image columns to those a caller needs (sales_id is always kept).
+    """
+    wanted = SALES_FIELDS if fields is None else ["sales_id"] + [f for f in fields if f != "sales_id"]
+    return state_as_of(sales_changes, "sales_id", wanted, versions)
 
 
-def current_sales(sales_changes: DataFrame) -> DataFrame:
-    return sales_as_of(sales_changes, "latest")
+def current_sales(sales_changes: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    return sales_as_of(sales_changes, "latest", fields)
 
 
 def publish(feeds: Mapping[str, DataFrame], tables=None, ops=OPS) -> DataFrame:

@@ -47,7 +47,7 @@ def sales_report(goods: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def sales_report_from_changes(goods: DataFrame, sales_changes: DataFrame) -> DataFrame:
-    return sales_report(goods, current_sales(sales_changes))
+    return sales_report(goods, current_sales(sales_changes, ["good_id", "sales_qty"]))
 
 
 def mart_backfill(report: DataFrame) -> DataFrame:

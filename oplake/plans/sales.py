@@ -102,7 +102,7 @@ def goods_upsert(spark: SparkSession, base: str) -> DataFrame:
 def goods_with_sales(spark: SparkSession, base: str) -> DataFrame:
     """Goods with at least one current sale (a semi join: each good once)."""
     goods, sales_changes = _tables(spark, base, "goods", "sales_changes")
-    sold = ch.current_sales(sales_changes).select(F.col("good_id").alias("goods_id")).distinct()
+    sold = ch.current_sales(sales_changes, ["good_id"]).select(F.col("good_id").alias("goods_id")).distinct()
     return goods.join(sold, "goods_id", "left_semi")
 
 
