@@ -305,3 +305,31 @@ def mart_stream(spark: SparkSession, base: str) -> DataFrame:
     if tracker.last is None:
         return mt.empty_mart(spark)
     return core.read_batch(spark, f"{root}/mart", tracker.last, MART_SCHEMA).dropDuplicates(["good_name"])
+
+
+# ---------------------------------------------------------------- compaction
+
+def compact_mart_folder(spark: SparkSession, root: str, new_root: str, last_batch: int) -> None:
+    """Copy what the mart stream needs to continue into a new folder: applied keys and the last version.
+
+    The applied log keeps only (source, seq, batch_id) of each applied change, sorted into few files;
+    the mart version of ``last_batch`` is copied as is. The stream then resumes from its checkpoint
+    writing to ``new_root``. Nothing is deleted.
+    """
+    applied = core.read_all(spark, f"{root}/applied", APPLIED_SCHEMA).dropDuplicates(["source", "seq"])
+    keys = applied.select("source", "seq", F.lit(None).cast("string").alias("op"),
+                          F.lit(None).cast("long").alias("sales_id"), F.lit(None).cast("long").alias("good_id"),
+                          F.lit(None).cast("decimal(12,2)").alias("price"), F.lit(None).cast("decimal(24,2)")
+                          .alias("delta"), F.lit(None).cast("timestamp").alias("ts"), "batch_id")
+    core.append_batch(keys.repartitionByRange("source", "seq").sortWithinPartitions("source", "seq"),
+                      f"{new_root}/applied")
+    last = core.read_batch(spark, f"{root}/mart", last_batch, MART_SCHEMA).dropDuplicates(["good_name"])
+    core.append_batch(last, f"{new_root}/mart", last_batch)
+
+
+def compact_ledger_folder(spark: SparkSession, root: str, new_root: str, last_batch: int) -> None:
+    """Copy what the ledger stream needs to continue into a new folder: seen txn ids and the last version."""
+    legs_log = core.read_all(spark, f"{root}/legs", LEG_SCHEMA).dropDuplicates(["txn_id", "leg"])
+    core.append_batch(legs_log.repartitionByRange("txn_id").sortWithinPartitions("txn_id"), f"{new_root}/legs")
+    last = core.read_batch(spark, f"{root}/ledger", last_batch, LEDGER_SCHEMA).dropDuplicates(["acc_no"])
+    core.append_batch(last, f"{new_root}/ledger", last_batch)

@@ -171,3 +171,33 @@ def test_replica_resumes_into_a_compacted_state_folder(spark, scratch):
     st.follow_feed(stream_of(spark, feed, SALES_LOG), f"{scratch}/state2", cp, updates_insert=True)
     got = rp.merge_states(core.read_all(spark, f"{scratch}/state2", rp.STATE_SCHEMA))
     assert replica_rows(got) == replica_rows(sales_as_of(spark.createDataFrame(a + b, SALES_LOG)))
+
+
+def test_mart_and_ledger_streams_resume_in_compacted_folders(spark, scratch):
+    a, _ = sales_log()
+    goods = spark.createDataFrame([(1, "matches", Decimal("0.50")), (2, "car", Decimal("100.00"))], GOODS)
+    catalog = spark.createDataFrame([], GOODS_LOG)
+    feed = f"{scratch}/feed"
+    stage(spark, a[:5], SALES_LOG, feed, "f1")
+    tracker = core.BatchTracker()
+    st.maintain_mart(stream_of(spark, feed, SALES_LOG), goods, catalog, f"{scratch}/m1", f"{scratch}/cp", tracker)
+    st.compact_mart_folder(spark, f"{scratch}/m1", f"{scratch}/m2", tracker.last)
+    stage(spark, a[5:], SALES_LOG, feed, "f2")
+    stage(spark, a[:5], SALES_LOG, feed, "f1-again")
+    st.maintain_mart(stream_of(spark, feed, SALES_LOG), goods, catalog, f"{scratch}/m2", f"{scratch}/cp", tracker)
+    got = core.read_batch(spark, f"{scratch}/m2/mart", tracker.last, st.MART_SCHEMA).dropDuplicates(["good_name"])
+    want, _ = mt.apply_fixed_prices(goods, spark.createDataFrame(a, SALES_LOG))
+    assert {r[0]: r[1] for r in got.collect()} == {r[0]: r[1] for r in want.collect()}
+
+    rows = transfers_rows()
+    tfeed = f"{scratch}/tfeed"
+    stage(spark, rows[:20], SCHEMAS["transfers"], tfeed, "t1")
+    lt = core.BatchTracker()
+    st.follow_ledger(stream_of(spark, tfeed, SCHEMAS["transfers"]), f"{scratch}/l1", f"{scratch}/lcp", lt)
+    st.compact_ledger_folder(spark, f"{scratch}/l1", f"{scratch}/l2", lt.last)
+    stage(spark, rows[10:], SCHEMAS["transfers"], tfeed, "t2")
+    st.follow_ledger(stream_of(spark, tfeed, SCHEMAS["transfers"]), f"{scratch}/l2", f"{scratch}/lcp", lt)
+    final = core.read_batch(spark, f"{scratch}/l2/ledger", lt.last, st.LEDGER_SCHEMA).dropDuplicates(["acc_no"])
+    df = spark.createDataFrame(rows, SCHEMAS["transfers"])
+    want = lg.net_changes(lg.committed_transfers(df), merge_self=False)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, want.collect()))
