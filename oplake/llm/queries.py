@@ -5,10 +5,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oplake.llm.chat_format import digests, format_turns
 from oplake.llm.exact_dedup import exact_copies
 from oplake.llm.mixing import mixture
 from oplake.llm.packing import pack
+from oplake.llm.secret_scan import secrets
 from oplake.llm.similarity_join import similar_components
+from oplake.llm.topk_search import nearest
 from oplake.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -41,3 +44,20 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Which copy of each text stays, white space aside."""
     return exact_copies(documents(spark, base))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = spark.read.parquet(table_path(base, "embeddings")).selectExpr("vec_id AS id", "embedding AS vector")
+    found = nearest(vectors, vectors.where("id % 50 = 0"), k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digest of every conversation, read back from its formatted tokens."""
+    return digests(format_turns(conversations, ranks_path()), ranks_path())
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in all documents, plain and encoded."""
+    return secrets(documents(spark, base))
