@@ -4,6 +4,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oplake.llm.chat_format import digests, format_turns
 from oplake.llm.exact_dedup import exact_copies
@@ -12,6 +13,7 @@ from oplake.llm.packing import pack
 from oplake.llm.secret_scan import secrets
 from oplake.llm.similarity_join import similar_components
 from oplake.llm.topk_search import nearest
+from oplake.llm.toxicity import held_out, toxicity
 from oplake.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -61,3 +63,10 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in all documents, plain and encoded."""
     return secrets(documents(spark, base))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of all documents, learnt from four fifths of the labels."""
+    labels = spark.read.parquet(table_path(base, "labels"))
+    scored = toxicity(documents(spark, base), labels.where(~held_out(F.col("doc_id"))))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
