@@ -116,3 +116,31 @@ def shingle_set(hashes: np.ndarray, length: int) -> np.ndarray:
     if 0 < len(hashes) < length:
         length = len(hashes)
     return np.unique(sequence_hashes(hashes, length))
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Index of the smallest hash in every window of ``width`` consecutive ones; ties go to the first.
+
+    Two equal windows choose the same place in them. Takes up to 2**20 hashes.
+    """
+    count = len(hashes) - width + 1
+    if count <= 0:
+        return np.empty(0, np.int64)
+    low = np.uint64((1 << 20) - 1)
+    keyed = np.full(-(-len(hashes) // width) * width, ~np.uint64(0))
+    keyed[:len(hashes)] = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    blocks = keyed.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return (np.minimum(behind[:count], ahead[width - 1:width - 1 + count]) & low).astype(np.int64)
+
+
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` takes the hash of any span of up to a block of bytes."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * _UP[:len(data)], out=total[1:])
+    return total
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix((sums[end] - sums[start]) * _DOWN[start])

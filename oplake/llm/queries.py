@@ -10,6 +10,7 @@ from oplake.llm.chat_format import digests, format_turns
 from oplake.llm.exact_dedup import exact_copies
 from oplake.llm.mixing import mixture
 from oplake.llm.packing import pack
+from oplake.llm.repeat_removal import without_repeats
 from oplake.llm.secret_scan import secrets
 from oplake.llm.similarity_join import similar_components
 from oplake.llm.topk_search import nearest
@@ -70,3 +71,9 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     labels = spark.read.parquet(table_path(base, "labels"))
     scored = toxicity(documents(spark, base), labels.where(~held_out(F.col("doc_id"))))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of all documents without strings of 200 bytes that occur twice."""
+    return without_repeats(documents(spark, base), least=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
