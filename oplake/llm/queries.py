@@ -10,6 +10,7 @@ from oplake.llm.chat_format import digests, format_turns
 from oplake.llm.exact_dedup import exact_copies
 from oplake.llm.mixing import mixture
 from oplake.llm.packing import pack
+from oplake.llm.passages import shared_passages
 from oplake.llm.repeat_removal import without_repeats
 from oplake.llm.secret_scan import secrets
 from oplake.llm.similarity_join import similar_components
@@ -77,3 +78,8 @@ def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of all documents without strings of 200 bytes that occur twice."""
     return without_repeats(documents(spark, base), least=200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, small changes aside."""
+    return shared_passages(documents(spark, base))
