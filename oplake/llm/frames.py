@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from oplake.session import new_work_dir
 
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
+FILTER_PARTS = 16
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -43,18 +44,30 @@ def rows_to_rows(function: Callable[[pa.RecordBatch], pa.RecordBatch | None]
 def key_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     """A test for 64-bit keys that is true for every key of ``keys`` and for few others.
 
-    Its size is fixed (8 MB), whatever the number of keys. Joins use it to drop
+    Its size is fixed (4 MB), whatever the number of keys. Joins use it to drop
     most rows without a partner before they are shuffled; the join stays exact.
     """
-    spark = keys.sparkSession
+    words = FILTER_BITS // 64
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches, pa.schema([("cell", pa.int32()), ("bits", pa.int64())]))
+        cell, bits = held["cell"].to_numpy(), held["bits"].to_numpy()
+        part = cell // (words // FILTER_PARTS)
+        for own in np.unique(part):
+            table = np.zeros(words // FILTER_PARTS, np.int64)
+            table[cell[part == own] % len(table)] = bits[part == own]
+            yield pa.record_batch({"part": pa.array([own], pa.int32()), "bits": pa.array([table.tobytes()])})
+
     place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    cells = (keys.select(place.alias("p"))
+    parts = (keys.select(place.alias("p"))
              .groupBy(F.shiftright("p", 6).cast("int").alias("cell"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 AS int)))").alias("bits"))
-             .toPandas())
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    shared = spark.sparkContext.broadcast(table)
+             .repartition(FILTER_PARTS, F.floor(F.col("cell") / (words // FILTER_PARTS)))
+             .mapInArrow(fill, "part int, bits binary").collect())
+    table = np.zeros((FILTER_PARTS, words // FILTER_PARTS), np.int64)
+    for row in parts:
+        table[row["part"]] = np.frombuffer(row["bits"], np.int64)
+    shared = keys.sparkSession.sparkContext.broadcast(table.ravel())
 
     @F.pandas_udf("boolean")
     def hit(places: pd.Series) -> pd.Series:
