@@ -99,16 +99,30 @@ def apply_fixed_prices(goods: DataFrame, changes: DataFrame, ops=("I", "U", "D")
     return mart, rejects
 
 
+def merge_state(state: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Add per-name deltas (good_name, delta, has_insert) to the kept state of a mart.
+
+    The state (good_name, sum_sale, has_insert) also holds names without an
+    insert so far, since deletes and updates may arrive before it.
+    """
+    joined = state.withColumnRenamed("has_insert", "_had").join(deltas, "good_name", "full")
+    total = F.coalesce(F.col("sum_sale"), F.lit(0).cast(MART_TYPE)) + F.coalesce(F.col("delta"), F.lit(0))
+    return joined.select("good_name", strict_cast(total, MART_TYPE, "mart").alias("sum_sale"),
+                         (F.coalesce("_had", F.lit(False)) | F.coalesce("has_insert", F.lit(False))).alias("has_insert"))
+
+
+def visible(state: DataFrame) -> DataFrame:
+    """The mart rows of a state: names that an insert touched."""
+    return state.filter("has_insert").select("good_name", "sum_sale")
+
+
 def merge_mart(mart: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Add per-name deltas (good_name, delta, has_insert) to a mart version.
+    """Add the deltas of one whole set of changes to a mart version.
 
     Existing rows change by their delta and stay even at zero; new rows appear
     only for names an insert touched.
     """
-    joined = mart.join(deltas, "good_name", "full")
-    keep = F.col("sum_sale").isNotNull() | F.coalesce(F.col("has_insert"), F.lit(False))
-    total = F.coalesce(F.col("sum_sale"), F.lit(0).cast(MART_TYPE)) + F.coalesce(F.col("delta"), F.lit(0))
-    return joined.filter(keep).select("good_name", strict_cast(total, MART_TYPE, "mart").alias("sum_sale"))
+    return visible(merge_state(mart.withColumn("has_insert", F.lit(True)), deltas))
 
 
 def price_intervals(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:

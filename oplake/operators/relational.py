@@ -4,20 +4,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oplake.session import new_work_dir
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number the rows 1..n in a total order without a single-partition window.
 
-    The data is range-partitioned and sorted by ``order`` (a distributed sort);
-    each partition numbers its rows locally and adds the row count of all
-    partitions before it, taken from a small per-partition count.
+    The data is range-partitioned and sorted by ``order`` (a distributed sort)
+    and written once to the work folder, tagged with partition and place.
+    Positions come from that copy: a second sort could cut the ranges elsewhere.
+    Each partition numbers its rows after the rows of all partitions before it.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn("_local", F.monotonically_increasing_id())
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    path = new_work_dir(df.sparkSession, "positions")
+    (df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+     .withColumn("_local", F.monotonically_increasing_id()).write.parquet(path))
+    placed = df.sparkSession.read.parquet(path)
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     offsets = counts.select("_part", "_first",
                             (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (sorted_df.join(F.broadcast(offsets), "_part")
+    return (placed.join(offsets, "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long"))
             .drop("_part", "_local", "_first", "_offset"))
 

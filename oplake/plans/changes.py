@@ -14,15 +14,25 @@ from oplake.session import new_work_dir
 def ingest_changes(spark: SparkSession, changes: DataFrame, log_path: str, key: str) -> DataFrame:
     """Append accepted changes to the change-log folder; quarantine malformed ones.
 
-    Changes already in the log (by source and seq) are skipped, so a rerun on
-    the same files appends nothing. Returns the accepted rows of this run.
+    Changes already in the log are skipped, so a rerun on the same files appends
+    nothing, to the quarantine neither. A change that differs from the logged one of
+    its source and seq is quarantined; the logged one stays, since replicas may have
+    applied it. Returns the accepted rows of this run.
     """
     good, bad = ch.split_changes(changes, key)
-    write_parquet(bad, f"{log_path}_quarantine", mode="append")
-    # Create the empty log on the first run; "ignore" leaves an existing log untouched.
+    # Create the empty tables on the first run; "ignore" leaves existing ones untouched.
     spark.createDataFrame([], changes.schema).write.mode("ignore").parquet(log_path)
-    existing = spark.read.schema(changes.schema).parquet(log_path).select("source", "seq")
-    new = good.join(existing, ["source", "seq"], "left_anti").select(*changes.columns)
+    spark.createDataFrame([], bad.schema).write.mode("ignore").parquet(f"{log_path}_quarantine")
+    row = F.struct(*changes.columns)
+    logged = spark.read.schema(changes.schema).parquet(log_path).select("source", "seq", row.alias("_logged"))
+    met = good.join(logged, ["source", "seq"], "left")
+    late = (met.filter(F.col("_logged").isNotNull() & ~row.eqNullSafe(F.col("_logged")))
+            .withColumn("reasons", F.array(F.lit("conflicts_with_log"))).select(*bad.columns))
+    held = [F.xxhash64(*bad.columns).alias("_h1"), F.hash(*bad.columns).alias("_h2")]
+    before = spark.read.schema(bad.schema).parquet(f"{log_path}_quarantine").select(*held)
+    rejected = bad.unionByName(late).select("*", *held).join(before, ["_h1", "_h2"], "left_anti").select(*bad.columns)
+    write_parquet(rejected, f"{log_path}_quarantine", mode="append")
+    new = met.filter(F.col("_logged").isNull()).select(*changes.columns)
     new.write.mode("append").parquet(log_path)
     return new
 

@@ -250,7 +250,7 @@ def cdc_fan_in(spark: SparkSession, base: str) -> DataFrame:
 
 APPLIED_SCHEMA = ("source string, seq bigint, op string, sales_id bigint, good_id bigint, "
                   "price decimal(12,2), delta decimal(24,2), ts timestamp, batch_id bigint")
-MART_SCHEMA = f"good_name string, sum_sale {mt.MART_TYPE}"
+MART_SCHEMA = f"good_name string, sum_sale {mt.MART_TYPE}, has_insert boolean"
 
 
 def maintain_mart(stream: DataFrame, goods: DataFrame, goods_changes: DataFrame, root: str, checkpoint: str,
@@ -290,8 +290,8 @@ def maintain_mart(stream: DataFrame, goods: DataFrame, goods_changes: DataFrame,
         core.append_batch(rejects, f"{root}/rejects", batch_id)
         # Batch ids are consecutive and every batch writes its version, so n - 1 exists when n > 0.
         prev = (core.read_batch(spark, f"{root}/mart", batch_id - 1, MART_SCHEMA).dropDuplicates(["good_name"])
-                if batch_id > 0 else mt.empty_mart(spark))
-        core.append_batch(mt.merge_mart(prev, deltas), f"{root}/mart", batch_id)
+                if batch_id > 0 else spark.createDataFrame([], MART_SCHEMA))
+        core.append_batch(mt.merge_state(prev, deltas), f"{root}/mart", batch_id)
         tracker.done(batch_id)
 
     core.run_until_caught_up(stream, process, checkpoint)
@@ -304,7 +304,7 @@ def mart_stream(spark: SparkSession, base: str) -> DataFrame:
                   read_table(spark, base, "goods_changes"), root, cp, tracker)
     if tracker.last is None:
         return mt.empty_mart(spark)
-    return core.read_batch(spark, f"{root}/mart", tracker.last, MART_SCHEMA).dropDuplicates(["good_name"])
+    return mt.visible(core.read_batch(spark, f"{root}/mart", tracker.last, MART_SCHEMA).dropDuplicates(["good_name"]))
 
 
 # ---------------------------------------------------------------- compaction

@@ -1,7 +1,6 @@
 """Session defaults and the shared work folder used for written tables."""
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,22 +27,14 @@ def build_session(app: str = "oplake", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables this library writes: the cluster's checkpoint folder.
+    """The shared folder for tables this library writes.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without one gets a fresh temporary folder; a cluster
-    session without a shared folder is refused, because executors on other machines
-    could not see a machine-local path.
+    It is the folder named by ``spark.checkpoint.dir`` (or set on the context), else one in
+    the session's warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="oplake-")
-        sc.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return root.rstrip("/") if root else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work"
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -22,9 +22,9 @@ def test_log_position_difference(spark):
 
 
 def test_first_float(spark):
-    df = spark.createDataFrame([("lat 14.191 ms stddev 9.5",), ("60 s",), (None,)], "s string")
+    df = spark.createDataFrame([("lat 37.502 ms stddev 9.5",), ("60 s",), (None,)], "s string")
     got = df.select(text.first_float("s"), text.first_float("s", "stddev")).collect()
-    assert [tuple(r) for r in got] == [(14.191, 9.5), (None, None), (None, None)]
+    assert [tuple(r) for r in got] == [(37.502, 9.5), (None, None), (None, None)]
 
 
 def test_local_time_is_independent_of_session_zone(spark):

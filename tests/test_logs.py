@@ -10,20 +10,20 @@ M = dt.datetime(2024, 3, 1, tzinfo=UTC)
 
 def test_progress_parse_and_run_summary(spark):
     run = "host/exp/df0.txt"
-    text = ["loadtool 4.3", "progress: 60.0 s, 563.4 tps, lat 14.191 ms stddev 9.123\r",
-            "progress: 120.0 s, 571.4 tps, lat 14.000 ms stddev 8.000, 3 failed",
+    text = ["loadtool 4.3", "progress: 60.0 s, 212.7 tps, lat 37.502 ms stddev 4.417\r",
+            "progress: 120.0 s, 305.9 tps, lat 14.000 ms stddev 8.000, 3 failed",
             "progress: 180.0 s, tps, lat 1.000 ms stddev 1.000",
             "progress: 240.0 s", "number of transactions actually processed: 340445/340445",
             "tps = 567.388584 (without initial connection time)"]
     df = spark.createDataFrame([(run, i + 1, M, t) for i, t in enumerate(text)], LINES)
     samples, rejected = lg.progress_samples(df)
     got = sorted(tuple(r) for r in samples.collect())
-    assert got == [(run, 2, 60.0, 563.4, 14.191, 9.123, None), (run, 3, 120.0, 571.4, 14.0, 8.0, 3)]
+    assert got == [(run, 2, 60.0, 212.7, 37.502, 4.417, None), (run, 3, 120.0, 305.9, 14.0, 8.0, 3)]
     assert [r["line_no"] for r in rejected.collect()] == [4]
     s = lg.run_summary(samples).first()
     assert s["experiment"] == "host/exp" and s["samples"] == 2
-    assert abs(s["weighted_lat_ms"] - (563.4 * 14.191 + 571.4 * 14.0) / (563.4 + 571.4)) < 1e-9
-    assert abs(s["transactions"] - (563.4 * 60 + 571.4 * 60)) < 1e-6
+    assert abs(s["weighted_lat_ms"] - (212.7 * 37.502 + 305.9 * 14.0) / (212.7 + 305.9)) < 1e-9
+    assert abs(s["transactions"] - (212.7 * 60 + 305.9 * 60)) < 1e-6
 
 
 def test_run_compare_ranks_within_experiment(spark):
@@ -66,18 +66,18 @@ def h(pid, lvl, msg, t="10:00:00.000"):
 # Made-up server log excerpt: a wait that ends with a grant, and a three-process deadlock.
 EXCERPT = [
     "\torphan continuation before the first header",
-    h(52290, "LOG", "process 52290 still waiting for ShareLock on transaction 747 after 200.127 ms"),
-    h(52290, "DETAIL", "Process holding the lock: 52286. Wait queue: 52290."),
-    h(52290, "STATEMENT", "UPDATE accounts SET amount = amount + 100 WHERE acc_no = 1;"),
-    h(52290, "LOG", "process 52290 acquired ShareLock on transaction 747 after 164874.101 ms", "10:02:44.674"),
-    h(53434, "ERROR", "deadlock detected", "10:05:00.000"),
-    h(53434, "DETAIL", "Process 53434 waits for ShareLock on transaction 758; blocked by process 53413.",
+    h(7101, "LOG", "process 7101 still waiting for ShareLock on transaction 90012 after 1000.25 ms"),
+    h(7101, "DETAIL", "Process holding the lock: 7044. Wait queue: 7101."),
+    h(7101, "STATEMENT", "DELETE FROM parcels WHERE depot = 4;"),
+    h(7101, "LOG", "process 7101 acquired ShareLock on transaction 90012 after 3381.25 ms", "10:00:03.381"),
+    h(8207, "ERROR", "deadlock detected", "10:05:00.000"),
+    h(8207, "DETAIL", "Process 8207 waits for ShareLock on transaction 90155; blocked by process 8215.",
       "10:05:00.000"),
-    "\tProcess 53413 waits for ShareLock on transaction 757; blocked by process 53422.",
-    "\tProcess 53422 waits for ShareLock on transaction 759; blocked by process 53434.",
-    "\tProcess 53434: UPDATE accounts SET amount = 1;",
-    h(53422, "LOG", "process 53422 acquired ShareLock on transaction 759 after 1000.5 ms", "10:05:01.000"),
-    h(53422, "LOG", "checkpoint complete: wrote 10 buffers", "10:06:00.000"),
+    "\tProcess 8215 waits for ShareLock on transaction 90161; blocked by process 8231.",
+    "\tProcess 8231 waits for ShareLock on transaction 90170; blocked by process 8207.",
+    "\tProcess 8207: UPDATE parcels SET depot = 9;",
+    h(8231, "LOG", "process 8231 acquired ShareLock on transaction 90170 after 1000.5 ms", "10:05:01.000"),
+    h(8231, "LOG", "checkpoint complete: wrote 10 buffers", "10:06:00.000"),
 ]
 
 
@@ -85,29 +85,29 @@ def test_server_log_folds_continuations(spark):
     recs = {r["line_no"]: r for r in lg.parse_server_log(log_lines(spark, EXCERPT), block_lines=4).collect()}
     assert sorted(recs) == [2, 3, 4, 5, 6, 7, 11, 12]
     assert recs[7]["message"].split("\n")[1:] == [
-        "Process 53413 waits for ShareLock on transaction 757; blocked by process 53422.",
-        "Process 53422 waits for ShareLock on transaction 759; blocked by process 53434.",
-        "Process 53434: UPDATE accounts SET amount = 1;"]
+        "Process 8215 waits for ShareLock on transaction 90161; blocked by process 8231.",
+        "Process 8231 waits for ShareLock on transaction 90170; blocked by process 8207.",
+        "Process 8207: UPDATE parcels SET depot = 9;"]
     r = recs[2]
-    assert (r["pid"], r["user_name"], r["db"], r["level"]) == (52290, "postgres", "locks", "LOG")
+    assert (r["pid"], r["user_name"], r["db"], r["level"]) == (7101, "postgres", "locks", "LOG")
     assert r["log_ts"].astimezone(UTC) == dt.datetime(2023, 3, 26, 5, 0, tzinfo=UTC)
 
 
 def test_lock_waits_deadlocks_and_health(spark):
     recs = lg.parse_server_log(log_lines(spark, EXCERPT))
     eps = {(r["pid"], r["txn"]): r for r in lg.lock_wait_episodes(recs).collect()}
-    w = eps[(52290, 747)]
-    assert (w["outcome"], w["waited_ms"], w["holder_pid"]) == ("acquired", 164874.101, 52286)
-    assert w["statement"].startswith("UPDATE accounts") and w["start_ts"] < w["end_ts"]
-    orphan = eps[(53422, 759)]
+    w = eps[(7101, 90012)]
+    assert (w["outcome"], w["waited_ms"], w["holder_pid"]) == ("acquired", 3381.25, 7044)
+    assert w["statement"].startswith("DELETE FROM parcels") and w["start_ts"] < w["end_ts"]
+    orphan = eps[(8231, 90170)]
     assert orphan["start_ts"] is None and orphan["outcome"] == "acquired"
     cyc = lg.deadlock_cycles(recs).collect()
-    assert [(c["victim"], list(c["cycle"]), c["edges"]) for c in cyc] == [(53434, [53434, 53413, 53422], 3)]
+    assert [(c["victim"], list(c["cycle"]), c["edges"]) for c in cyc] == [(8207, [8207, 8215, 8231], 3)]
     top = lg.slowest_lock_waits(lg.lock_wait_episodes(recs), 1).collect()
-    assert [(t["rank"], t["pid"]) for t in top] == [(1, 52290)]
+    assert [(t["rank"], t["pid"]) for t in top] == [(1, 7101)]
     day = lg.server_health_daily(recs).first()
     assert (day["records"], day["errors"], day["checkpoints"], day["lock_waits"], day["deadlocks"]) == (8, 1, 1, 1, 1)
-    assert day["max_wait_ms"] == 164874.101
+    assert day["max_wait_ms"] == 3381.25
 
 
 LOCKS = ("server string, snap_ts timestamp, pid int, locktype string, relation string, transactionid bigint, "
@@ -118,23 +118,23 @@ def test_blockers_and_chains(spark):
     def lock(pid, kind, rel, txn, tup, mode, granted):
         return ("s", M, pid, kind, rel, txn, tup, mode, granted, "client backend", None, None)
 
-    rows = [lock(53413, "transactionid", None, 757, None, "ExclusiveLock", True),
-            lock(53413, "relation", "accounts", None, None, "RowExclusiveLock", True),
-            lock(53422, "transactionid", None, 758, None, "ExclusiveLock", True),
-            lock(53422, "transactionid", None, 757, None, "ShareLock", False),
-            lock(53422, "relation", "accounts", None, None, "RowExclusiveLock", True),
-            lock(53434, "transactionid", None, 759, None, "ExclusiveLock", True),
-            lock(53434, "tuple", "accounts", None, 5, "ExclusiveLock", False),
-            lock(53422, "tuple", "accounts", None, 5, "ExclusiveLock", True),
-            lock(53434, "relation", "accounts", None, None, "RowExclusiveLock", True)]
+    rows = [lock(8215, "transactionid", None, 90161, None, "ExclusiveLock", True),
+            lock(8215, "relation", "accounts", None, None, "RowExclusiveLock", True),
+            lock(8231, "transactionid", None, 90155, None, "ExclusiveLock", True),
+            lock(8231, "transactionid", None, 90161, None, "ShareLock", False),
+            lock(8231, "relation", "accounts", None, None, "RowExclusiveLock", True),
+            lock(8207, "transactionid", None, 90170, None, "ExclusiveLock", True),
+            lock(8207, "tuple", "accounts", None, 5, "ExclusiveLock", False),
+            lock(8231, "tuple", "accounts", None, 5, "ExclusiveLock", True),
+            lock(8207, "relation", "accounts", None, None, "RowExclusiveLock", True)]
     locks = spark.createDataFrame(rows + rows[:2], LOCKS)
     b = {r["pid"]: list(r["blocked_by"]) for r in lg.lock_blockers(locks).collect()}
-    assert b == {53413: [], 53422: [53413], 53434: [53422]}
+    assert b == {8215: [], 8231: [8215], 8207: [8231]}
     ch = {r["pid"]: r for r in lg.lock_blocking_chains(lg.lock_blockers(locks)).collect()}
-    assert list(ch[53434]["reach"]) == [53413, 53422] and list(ch[53434]["roots"]) == [53413]
-    assert ch[53434]["depth"] == 2 and not ch[53434]["in_cycle"] and ch[53422]["depth"] == 1
+    assert list(ch[8207]["reach"]) == [8215, 8231] and list(ch[8207]["roots"]) == [8215]
+    assert ch[8207]["depth"] == 2 and not ch[8207]["in_cycle"] and ch[8231]["depth"] == 1
     view = lg.lock_view(locks).collect()
-    assert {r["lockid"] for r in view} == {"accounts", "757", "758", "759", "accounts:5"}
+    assert {r["lockid"] for r in view} == {"accounts", "90155", "90161", "90170", "accounts:5"}
 
 
 def test_chains_equal_brute_force_closure_across_batch_boundaries(spark, data_dir):

@@ -12,7 +12,7 @@ def test_transcript_folder_is_read_one_run_per_file(spark, scratch):
     os.makedirs(folder)
     # Made-up transcripts: a carriage return is kept, and a non-.txt file is skipped.
     with open(os.path.join(folder, "df0.txt"), "w", newline="") as f:
-        f.write("loadtool 4.3\nprogress: 60.0 s, 563.4 tps, lat 14.191 ms stddev 9.1\r\nend\n")
+        f.write("loadtool 4.3\nprogress: 45.0 s, 212.7 tps, lat 37.502 ms stddev 4.4\r\nend\n")
     with open(os.path.join(folder, "df1.txt"), "w") as f:
         f.write("only line")
     with open(os.path.join(folder, "notes.md"), "w") as f:

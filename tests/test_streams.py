@@ -76,7 +76,7 @@ def test_mart_stream_counts_each_change_once(spark, scratch):
     st.maintain_mart(stream_of(spark, feed, SALES_LOG), goods, catalog, f"{scratch}/m", f"{scratch}/cp", tracker)
     assert tracker.last is not None and tracker.last >= 3
     got = {r["good_name"]: r["sum_sale"] for r in
-           core.read_batch(spark, f"{scratch}/m/mart", tracker.last, st.MART_SCHEMA).dropDuplicates(["good_name"])
+           mt.visible(core.read_batch(spark, f"{scratch}/m/mart", tracker.last, st.MART_SCHEMA).dropDuplicates(["good_name"]))
            .collect()}
     batch, _ = mt.apply_fixed_prices(goods, spark.createDataFrame(a, SALES_LOG))
     assert got == {r["good_name"]: r["sum_sale"] for r in batch.collect()}
@@ -185,7 +185,7 @@ def test_mart_and_ledger_streams_resume_in_compacted_folders(spark, scratch):
     stage(spark, a[5:], SALES_LOG, feed, "f2")
     stage(spark, a[:5], SALES_LOG, feed, "f1-again")
     st.maintain_mart(stream_of(spark, feed, SALES_LOG), goods, catalog, f"{scratch}/m2", f"{scratch}/cp", tracker)
-    got = core.read_batch(spark, f"{scratch}/m2/mart", tracker.last, st.MART_SCHEMA).dropDuplicates(["good_name"])
+    got = mt.visible(core.read_batch(spark, f"{scratch}/m2/mart", tracker.last, st.MART_SCHEMA).dropDuplicates(["good_name"]))
     want, _ = mt.apply_fixed_prices(goods, spark.createDataFrame(a, SALES_LOG))
     assert {r[0]: r[1] for r in got.collect()} == {r[0]: r[1] for r in want.collect()}
 
