@@ -31,16 +31,21 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def rows_to_rows(function: Callable[[pa.RecordBatch], pa.RecordBatch | None]
+def rows_to_rows(function: Callable[[pa.RecordBatch], pa.RecordBatch]
                  ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` that turns each batch into one batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (out := function(batch)) is not None:
-                yield out
+        yield from map(function, slices(batches))
     return run
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds results for few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def key_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     """A test for 64-bit keys that is true for every key of ``keys`` and for few others.
 

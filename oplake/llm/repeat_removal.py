@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oplake.llm.frames import key_filter, rows_to_rows, stored, utf8
+from oplake.llm.frames import key_filter, rows_to_rows, slices, stored, utf8
 from oplake.llm.hashing import BLOCK, byte_sums, mix, span_hashes, window_minima
 
 ANCHOR = 32
@@ -105,7 +105,7 @@ def _row() -> Column:
 def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
     """Spans (``row``, ``start``, ``length``) that repeats cover; a row is known by its hash."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = batch.column(0).to_numpy()
             for text, start, length, anchor, context in contexts(batch.column(1).to_pylist(), least):
                 yield pa.RecordBatch.from_arrays(

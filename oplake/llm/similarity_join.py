@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oplake.llm.frames import connected_components, key_filter, rows_to_rows, stored, utf8
+from oplake.llm.frames import connected_components, key_filter, rows_to_rows, slices, stored, utf8
 from oplake.llm.hashing import mix, sequence_hashes, shingle_set, texts_words
 
 CELLS = 1 << 20
@@ -39,7 +39,7 @@ def frequent_cells(docs: DataFrame, words: int) -> np.ndarray:
     """
     def count(batches):
         total = np.zeros(CELLS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             found = [sequence_hashes(h, words) >> np.uint64(44) for h, _ in texts_words(batch.column(0).to_pylist())]
             if found:
                 total += np.bincount(np.concatenate(found).astype(np.int64), minlength=CELLS)

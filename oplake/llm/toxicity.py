@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oplake.llm.frames import key_filter, rows_to_rows, stored
+from oplake.llm.frames import key_filter, rows_to_rows, slices, stored
 
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SUBSTITUTED, SKIPPED, REPEATED = -1.0, -1.5, -0.5
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 EDGES = string.punctuation + string.digits + "«»“”„’…–—¿¡§"
 _REPEATED = re.compile(r"(.)\1\1")
 _LETTERS = 27
@@ -49,10 +49,9 @@ def trigram_model(docs: DataFrame) -> np.ndarray:
     """Log-probability of a letter after two others, from all texts; 0 stands for a word's edge."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_LETTERS**3, np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                x = letters(" ".join(["", *(t or "" for t in batch.column(0).slice(at, 256).to_pylist()), ""]))
-                total += np.bincount((x[:-2] * _LETTERS + x[1:-1]) * _LETTERS + x[2:], minlength=len(total))
+        for batch in slices(batches, 256):
+            x = letters(" ".join(["", *(t or "" for t in batch.column(0).to_pylist()), ""]))
+            total += np.bincount((x[:-2] * _LETTERS + x[1:-1]) * _LETTERS + x[2:], minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["cell", "n"])
 
     counts = np.full(_LETTERS**3, 0.1)
@@ -139,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray, most_rows: int =
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelt = Remembered(lambda token: plain(token, shared.value))
-        for batch in batches:
+        for batch in slices(batches):
             found = [sorted({spelt[x] for x in tokens(t or "")} - {""}) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["toxic", "words"])
 
@@ -207,7 +206,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, weights, cut = shared.value
         strength = Remembered(lambda token: max(weights.get(f, 0.0) for f in features(plain(token, model))))
-        for batch in batches:
+        for batch in slices(batches):
             found = [max(map(strength.__getitem__, tokens(t or "")), default=0.0) for t in batch.column(1).to_pylist()]
             scores = [1 / (1 + math.exp(2 * (cut - best))) for best in found]
             yield pa.RecordBatch.from_arrays(
