@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oplake.session import new_work_dir
@@ -46,12 +47,40 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
             yield batch.slice(at, rows)
 
 
-def key_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A test for 64-bit keys that is true for every key of ``keys`` and for few others.
+class KeyFilter:
+    """A test for 64-bit keys that is true for every key it was made from and for few others.
 
     Its size is fixed (4 MB), whatever the number of keys. Joins use it to drop
     most rows without a partner before they are shuffled; the join stays exact.
     """
+
+    def __init__(self, bits: Broadcast) -> None:
+        self.bits = bits
+
+    def __call__(self, key: Column) -> Column:
+        found = F.pandas_udf(lambda places: pd.Series(self.hits(places.to_numpy())), "boolean")
+        return found(self.place(key))
+
+    @staticmethod
+    def place(key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+    def hits(self, places: np.ndarray) -> np.ndarray:
+        return (self.bits.value[places >> 6] >> (places & 63)) & 1 == 1
+
+    def map_texts(self, docs: DataFrame, key: str, text: str | Column, function: Callable, schema: str) -> DataFrame:
+        """Apply a function of batches (key, text) to the rows that pass, in one Python step."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                passed = batch.filter(pa.array(self.hits(batch.column(0).to_numpy())))
+                if passed.num_rows:
+                    yield function(passed.select([1, 2]))
+
+        return docs.select(self.place(key).alias("_place"), F.col(key).alias("_key"), text).mapInArrow(run, schema)
+
+
+def key_filter(keys: DataFrame, column: str) -> KeyFilter:
+    """The filter that passes every value of a column."""
     words = FILTER_BITS // 64
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +92,7 @@ def key_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
             table[cell[part == own] % len(table)] = bits[part == own]
             yield pa.record_batch({"part": pa.array([own], pa.int32()), "bits": pa.array([table.tobytes()])})
 
-    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    parts = (keys.select(place.alias("p"))
+    parts = (keys.select(KeyFilter.place(column).alias("p"))
              .groupBy(F.shiftright("p", 6).cast("int").alias("cell"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 AS int)))").alias("bits"))
              .repartition(FILTER_PARTS, F.floor(F.col("cell") / (words // FILTER_PARTS)))
@@ -72,14 +100,7 @@ def key_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     table = np.zeros((FILTER_PARTS, words // FILTER_PARTS), np.int64)
     for row in parts:
         table[row["part"]] = np.frombuffer(row["bits"], np.int64)
-    shared = keys.sparkSession.sparkContext.broadcast(table.ravel())
-
-    @F.pandas_udf("boolean")
-    def hit(places: pd.Series) -> pd.Series:
-        p = places.to_numpy()
-        return pd.Series((shared.value[p >> 6] >> (p & 63)) & 1 == 1)
-
-    return lambda key: hit(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
+    return KeyFilter(keys.sparkSession.sparkContext.broadcast(table.ravel()))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -223,9 +223,7 @@ def _texts(docs: DataFrame, nodes: DataFrame, words: int, describe: Callable[[np
         return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(found, pa.binary())],
                                           ["node", "tokens"])
 
-    wanted = key_filter(nodes, "node")
-    return docs.where(wanted(F.col("doc_id"))).select("doc_id", utf8()).mapInArrow(
-        rows_to_rows(tokens), "node long, tokens binary")
+    return key_filter(nodes, "node").map_texts(docs, "doc_id", utf8(), tokens, "node long, tokens binary")
 
 
 def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
