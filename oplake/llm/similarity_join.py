@@ -29,6 +29,7 @@ CELLS = 1 << 20
 SHARED = 3
 FREQUENT = 16
 TILE_TOKENS = 1 << 18
+COMMON = 8
 
 
 def frequent_cells(docs: DataFrame, words: int) -> np.ndarray:
@@ -229,13 +230,41 @@ def _texts(docs: DataFrame, nodes: DataFrame, words: int, describe: Callable[[np
 def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among the documents of each candidate block, found by comparing whole sets.
 
-    A large block is cut into tiles of bounded size, and each pair of tiles is one row
-    of work. Only a spanning forest of a pair's links is returned.
+    A large block is cut into tiles of bounded size. First every tile is compared within itself,
+    along with a few sets that all tiles of the block get. That joins most similar sets, also over
+    tiles, and each set is sent once. Only sets that are not yet in one component are then compared
+    between tiles. Returns a spanning forest of the links of each comparison.
     """
     tiles = candidates.groupBy("block").agg(F.ceil(F.sum(F.col("n") + 256) / TILE_TOKENS).cast("int").alias("tiles"))
     placed = candidates.join(tiles, "block").select(
-        "node", "block", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile")).distinct()
-
+        "node", "n", "block", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"))
+    common = (placed.where("tiles > 1").groupBy("block", "tiles", F.pmod(F.hash("node"), F.lit(COMMON)))
+              .agg(F.min("node").alias("node")))
+    own = placed.select("node", "block", "tile").unionAll(common.select(
+        "node", "block", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))).distinct()
+    links = stored(_compared(docs, own, ["block", "tile"], words, percent), "links")
+
+    joined = placed.where("tiles > 1").join(connected_components(links), "node", "left").select(
+        "node", "n", "block", F.coalesce("component", "node").alias("component"))
+    joined = stored(joined, "joined")
+    parts = joined.groupBy("block", "component").agg(F.sum(F.col("n") + 256).alias("tokens"))
+    parts = parts.groupBy("block").agg(F.max_by("component", "tokens").alias("main"), F.max("tokens").alias("most"),
+                                       F.sum("tokens").alias("tokens"), F.count("*").alias("parts")).where("parts > 1")
+    main, others = F.ceil(F.col("most") / TILE_TOKENS), F.ceil((F.col("tokens") - F.col("most")) / TILE_TOKENS)
+    parts = parts.select("block", "main", main.cast("int").alias("mains"), others.cast("int").alias("others"))
+    spot = F.xxhash64("node")
+    rest = joined.join(parts, "block").select(
+        "node", "block", "mains", "others", (F.col("component") == F.col("main")).alias("in_main"),
+        F.when(F.col("component") == F.col("main"), F.col("others") + F.pmod(spot, F.col("mains")))
+        .otherwise(F.pmod(spot, F.col("others"))).cast("int").alias("tile"))
+    last = F.when(F.col("in_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    rest = rest.select("node", "block", "tile", F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        "node", "block", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    return links.unionAll(_compared(docs, stored(rest, "rest"), ["block", "low", "high"], words, percent))
+
+
+def _compared(docs: DataFrame, placed: DataFrame, place: list[str], words: int, percent: int) -> DataFrame:
+    """A spanning forest of the links among the documents of each place."""
     def compare(batches):
         for batch in batches:
             for row in batch.column(0).to_pylist():
@@ -245,9 +274,6 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
                     a, b = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    texts = _texts(docs, candidates, words, np.ndarray.tobytes)
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    return (texts.join(placed, "node").select("block", "tile", "node", "tokens", other)
-            .groupBy("block", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    return (_texts(docs, placed, words, np.ndarray.tobytes).join(placed, "node").groupBy(place)
             .agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
             .select("members").mapInArrow(compare, "a long, b long"))

@@ -13,7 +13,7 @@ from urllib.parse import quote
 import numpy as np
 import pytest
 
-from oplake.llm import hashing, secret_scan, toxicity
+from oplake.llm import hashing, secret_scan, similarity_join, toxicity
 from oplake.llm.chat_format import digests, escape, format_turns, unescape
 from oplake.llm.exact_dedup import build_index, exact_copies, split_buckets
 from oplake.llm.mixing import capped_targets, mixture, route
@@ -63,20 +63,38 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
-def test_similar_components_equal_brute_force(docs, rows, empty, words, percent):
+def linked(rows, words, percent):
+    """Set size and component of every document, from all pairs."""
     sets = {i: shingles(t, words) for i, t, *_ in rows}
+    near = {a: [b for b in sets if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0] for a in sets}
     least = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
-                    least[a] = min(least[a], least[b])
+        least = {a: min([least[a], *(least[b] for b in near[a])]) for a in sets}
+    return {i: (len(sets[i]), least[i]) for i in sets}
+
+
+@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
+def test_similar_components_equal_brute_force(docs, rows, empty, words, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_components(docs, words, percent).collect()}
-    assert got == {i: (len(sets[i]), least[i]) for i in sets}
+    assert got == linked(rows, words, percent)
     assert similar_components(empty).count() == 0
 
 
+def test_large_blocks_are_compared_over_all_tiles(spark, monkeypatch):
+    """Long chains of versions: neighbours are similar, distant ones are not."""
+    monkeypatch.setattr(similarity_join, "TILE_TOKENS", 2500)
+    rng = random.Random(8)
+    start, rows = [f"w{i}" for i in range(150)], []
+    for chain in range(3):
+        text = start
+        for i in range(25):
+            text = changed(rng, text, 0.004 * (chain + 1))
+            rows.append((len(rows), " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_components(docs, 4, 85).collect()}
+    assert got == linked(rows, 4, 85)
+
+
 def test_similar_sets_share_a_combination():
     rng = np.random.default_rng(1)
     for n in (1, 2, 6, 7, 30, 64, 65, 300, 2000):
