@@ -244,7 +244,9 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
         "node", "block", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))).distinct()
     links = stored(_compared(docs, own, ["block", "tile"], words, percent), "links")
 
-    joined = placed.where("tiles > 1").join(connected_components(links), "node", "left").select(
+    large = stored(placed.where("tiles > 1").select("node", "n", "block"), "large")
+    within = links.join(large.select(F.col("node").alias("a")), "a", "left_semi")
+    joined = large.join(connected_components(within), "node", "left").select(
         "node", "n", "block", F.coalesce("component", "node").alias("component"))
     joined = stored(joined, "joined")
     parts = joined.groupBy("block", "component").agg(F.sum(F.col("n") + 256).alias("tokens"))
