@@ -81,6 +81,11 @@ class KeyFilter:
 
 def key_filter(keys: DataFrame, column: str) -> KeyFilter:
     """The filter that passes every value of a column."""
+    return place_filter(keys.select(KeyFilter.place(column).alias("p")))
+
+
+def place_filter(places: DataFrame) -> KeyFilter:
+    """The filter whose bits are set at the places in column ``p``."""
     words = FILTER_BITS // 64
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,15 +97,14 @@ def key_filter(keys: DataFrame, column: str) -> KeyFilter:
             table[cell[part == own] % len(table)] = bits[part == own]
             yield pa.record_batch({"part": pa.array([own], pa.int32()), "bits": pa.array([table.tobytes()])})
 
-    parts = (keys.select(KeyFilter.place(column).alias("p"))
-             .groupBy(F.shiftright("p", 6).cast("int").alias("cell"))
+    parts = (places.groupBy(F.shiftright("p", 6).cast("int").alias("cell"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 AS int)))").alias("bits"))
              .repartition(FILTER_PARTS, F.floor(F.col("cell") / (words // FILTER_PARTS)))
              .mapInArrow(fill, "part int, bits binary").collect())
     table = np.zeros((FILTER_PARTS, words // FILTER_PARTS), np.int64)
     for row in parts:
         table[row["part"]] = np.frombuffer(row["bits"], np.int64)
-    return KeyFilter(keys.sparkSession.sparkContext.broadcast(table.ravel()))
+    return KeyFilter(places.sparkSession.sparkContext.broadcast(table.ravel()))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

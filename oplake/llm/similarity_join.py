@@ -22,56 +22,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oplake.llm.frames import connected_components, key_filter, rows_to_rows, slices, stored, utf8
+from oplake.llm.frames import (FILTER_BITS, KeyFilter, connected_components, key_filter, place_filter, rows_to_rows,
+                               stored, utf8)
 from oplake.llm.hashing import mix, sequence_hashes, shingle_set, texts_words
 
-CELLS = 1 << 20
 SHARED = 3
 FREQUENT = 16
 TILE_TOKENS = 1 << 18
 COMMON = 8
 
 
-def frequent_cells(docs: DataFrame, words: int) -> np.ndarray:
-    """Which of 2**20 hash cells hold frequent shingles, from counts over all documents.
+def _prefix_length(count: int, percent: int) -> int:
+    return count - -(-percent * count // 100) + SHARED
 
-    A cell counts as frequent when it stands out from what the others hold by chance.
-    Any fixed choice gives the same join; a good one makes it fast.
+
+def frequent_tokens(docs: DataFrame, words: int, percent: int) -> KeyFilter:
+    """A test for shingles that many documents hold among their first ones in hash order.
+
+    They are counted over all documents, so at any size of the corpus a prefix that puts them
+    last consists of rare ones. It then reaches further, where shingles were counted in part only,
+    hence half the limit. Any fixed choice gives the same join; a good one makes it fast.
     """
-    def count(batches):
-        total = np.zeros(CELLS, np.int64)
-        for batch in slices(batches):
-            found = [sequence_hashes(h, words) >> np.uint64(44) for h, _ in texts_words(batch.column(0).to_pylist())]
-            if found:
-                total += np.bincount(np.concatenate(found).astype(np.int64), minlength=CELLS)
-        parts = total.reshape(16, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()),
-                                          pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
-
-    def add(batches):
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()),
-                                          pa.array([t.tobytes() for t in totals.values()], pa.binary())],
-                                         ["part", "counts"])
-
-    parts = (docs.select(utf8()).mapInArrow(count, "part int, counts binary")
-             .repartition(16, "part").mapInArrow(add, "part int, counts binary").collect())
-    counts = np.zeros((16, CELLS // 16), np.int64)
-    for row in parts:
-        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    counts = counts.ravel()
-    usual = np.median(counts)
-    return counts > usual + 8 * np.sqrt(usual) + 16
-
-
-def prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    def first(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingle_set(h, words) for h, _ in texts_words(batch.column(0).to_pylist())]
+        keys = np.concatenate([s[:_prefix_length(len(s), percent)] for s in sets])
+        return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64))], ["key"])
+
+    counts = docs.select(utf8()).mapInArrow(rows_to_rows(first), "key long").groupBy("key").count()
+    return place_filter(counts.where(F.col("count") > FREQUENT // 2).select(F.pmod("key", F.lit(FILTER_BITS)).alias("p")))
+
+
+def prefix(tokens: np.ndarray, frequent: KeyFilter, percent: int) -> np.ndarray:
     """The extended prefix of a shingle set: rare tokens first, each class in hash order."""
-    common = frequent[tokens >> np.uint64(44)]
-    length = len(tokens) - -(-percent * len(tokens) // 100) + SHARED
-    return np.concatenate([tokens[~common], tokens[common]])[:length]
+    common = frequent.hits((tokens % np.uint64(FILTER_BITS)).astype(np.int64))
+    return np.concatenate([tokens[~common], tokens[common]])[:_prefix_length(len(tokens), percent)]
 
 
 def combinations(tokens: np.ndarray, percent: int) -> np.ndarray:
@@ -155,15 +139,14 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     Sets are compared by 64-bit hashes of their shingles.
     """
     docs = docs.select("doc_id", "text")
-    frequent = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_cells(docs, words)))
+    frequent = frequent_tokens(docs, words, percent)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        common = np.unpackbits(frequent.value).astype(bool)
         rows = []
         for hashes, _ in texts_words(batch.column(1).to_pylist()):
             tokens = shingle_set(hashes, words)
             sums = [int(mix(tokens + np.uint64(i)).sum(dtype=np.uint64).astype(np.int64)) for i in (1, 2)]
-            rows.append((len(tokens), *sums, prefix(tokens, common, percent).astype(np.int64)))
+            rows.append((len(tokens), *sums, prefix(tokens, frequent, percent).astype(np.int64)))
         n, one, two, keys = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.int64()), pa.array(n, pa.int64()), pa.array(one, pa.int64()),
