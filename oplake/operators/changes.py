@@ -185,3 +185,46 @@ def split_changes(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     good = tagged.filter(F.size("reasons") == 0).drop("reasons")
     bad = tagged.filter(F.size("reasons") > 0)
     return good, bad
+
+
+def goods_history(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
+    """Every name and price a good has had, with the period in which it held.
+
+    The starting row of a good has no ``valid_from``, the state that still holds no ``valid_to``.
+    Of changes with one commit time the last counts; equal states in a row are one period.
+    """
+    removed = F.col("op") == "D"
+    state = F.when(~removed, F.struct("after.good_name", "after.good_price"))
+    changed = (committed(goods_changes, dedupe=False).filter(F.col("op").isin("I", "U", "D"))
+               .select(F.when(removed, F.col("before.goods_id")).otherwise(F.col("after.goods_id")).alias("goods_id"),
+                       "ts", "seq", "source", state.alias("state"))
+               .filter(F.col("goods_id").isNotNull()).groupBy("goods_id", "ts")
+               .agg(F.max_by("state", F.struct("seq", "source")).alias("state")))
+    start = goods.select("goods_id", F.lit(None).cast("timestamp").alias("ts"),
+                         F.struct("good_name", "good_price").alias("state"))
+    w = Window.partitionBy("goods_id").orderBy(F.col("ts").asc_nulls_first())
+    steps = start.unionByName(changed).withColumn("_before", F.lag("state").over(w))
+    steps = steps.filter(~F.col("state").eqNullSafe(F.col("_before"))).withColumn("valid_to", F.lead("ts").over(w))
+    return steps.filter(F.col("state").isNotNull()).select(
+        "goods_id", "state.good_name", "state.good_price", F.col("ts").alias("valid_from"), "valid_to")
+
+
+def feed_problems(changes: DataFrame, key: str) -> DataFrame:
+    """Changes that do not fit the row state which earlier changes of their source left.
+
+    An insert of a row that is there has the problem ``exists``, a change of one that is not has
+    ``absent``, and one whose before image is not the row's state has ``differs``. Takes accepted,
+    well-formed changes.
+    """
+    rows = committed(changes)
+    cuts = rows.filter(F.col("op") == "T").groupBy("source").agg(F.collect_list("seq").alias("_cuts"))
+    past_cuts = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col("seq"))), F.lit(0))
+    rows = (rows.filter(F.col("op") != "T").join(cuts, "source", "left").withColumn(key, row_key(key))
+            .withColumn("_epoch", F.when(F.col("_cuts").isNull(), 0).otherwise(past_cuts)))
+    w = Window.partitionBy("source", key).orderBy("seq")
+    there = F.lag("_epoch").over(w).eqNullSafe(F.col("_epoch")) & (F.lag("op").over(w) != "D")
+    rows = rows.withColumn("_there", F.coalesce(there, F.lit(False))).withColumn("_state", F.lag("after").over(w))
+    problem = (F.when(F.col("op") == "I", F.when(F.col("_there"), "exists"))
+               .when(~F.col("_there"), "absent")
+               .when(~F.col("before").eqNullSafe(F.col("_state")), "differs"))
+    return rows.select("source", "seq", "op", key, problem.alias("problem")).filter(F.col("problem").isNotNull())

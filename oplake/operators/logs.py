@@ -75,6 +75,36 @@ def compare_runs(summary: DataFrame, run_times: DataFrame) -> DataFrame:
         F.rank().over(by_rate).cast("int").alias("rank_tps")).withColumn("best", F.col("rank_tps") == 1)
 
 
+RESULT_FIGURES = {
+    "clients": ("int", ["number of clients:"]),
+    "scale": ("int", ["accounts scale:", "scaling factor:"]),
+    "duration_s": ("int", ["duration:"]),
+    "transactions": ("long", ["transactions processed:", "number of transactions actually processed:"]),
+    "lat_ms": ("double", ["latency average ="]),
+    "tps": ("double", ["tps ="]),
+}
+
+
+def run_results(lines: DataFrame, summary: DataFrame) -> DataFrame:
+    """Settings and final figures of each run from the summary block of its transcript.
+
+    A figure is the first number after its label; the last line that gives it counts, and one
+    that no line gives is NULL. ``sampled_tps`` is the mean rate of the run's progress samples.
+    """
+    text = F.regexp_replace("line", r"^\s+|\s+$", "")
+
+    def figure(kind, labels):
+        found = F.regexp_extract(text, rf"^(?:{'|'.join(labels)})\D*?(-?[0-9]+(?:\.[0-9]+)?)", 1)
+        if kind != "double":
+            found = F.substring_index(found, ".", 1)
+        value = found.try_cast(kind)
+        return F.max_by(value, F.when(value.isNotNull(), F.col("line_no")))
+
+    figures = lines.groupBy(F.col("file_name").alias("run")).agg(
+        *[figure(kind, labels).alias(name) for name, (kind, labels) in RESULT_FIGURES.items()])
+    return figures.join(summary.select("run", F.col("mean_tps").alias("sampled_tps")), "run", "left")
+
+
 def throughput_windows(transfers: DataFrame, every: str = "60 seconds") -> DataFrame:
     """Transactions, rate and latency per server in tumbling windows (each txn_id once)."""
     t = transfers.dropDuplicates(["txn_id"])
@@ -123,6 +153,28 @@ def checkpoint_rates(snapshots: DataFrame) -> DataFrame:
                       (F.col("wal_bytes").cast("double") / per).alias("bytes_per_checkpoint"))
 
 
+BUFFER_COUNTERS = {"checkpoint": "buffers_checkpoint", "cleaner": "buffers_clean", "backend": "buffers_backend"}
+
+
+def buffer_writers(snapshots: DataFrame) -> DataFrame:
+    """Buffers written per server and UTC day, with the shares of checkpoints, the cleaner and sessions.
+
+    Counters are compared between consecutive snapshots of one stats reset; an interval belongs to
+    the day of its later snapshot.
+    """
+    w = Window.partitionBy("server", "stats_reset").orderBy("snap_ts")
+    grown = snapshots.dropDuplicates().select(
+        "server", tz.utc_wall("snap_ts").cast("date").alias("day"),
+        F.lag("snap_ts").over(w).alias("_prev"),
+        *[(F.col(c) - F.lag(c).over(w)).alias(name) for name, c in BUFFER_COUNTERS.items()])
+    days = (grown.filter(F.col("_prev").isNotNull()).groupBy("server", "day")
+            .agg(*[F.sum(name).alias(name) for name in BUFFER_COUNTERS])
+            .withColumn("buffers_written", sum((F.col(name) for name in BUFFER_COUNTERS), F.lit(0)).cast("long")))
+    written = F.when(F.col("buffers_written") != 0, F.col("buffers_written"))
+    return days.select("server", "day", "buffers_written",
+                       *[(F.col(name) / written).alias(f"{name}_share") for name in BUFFER_COUNTERS])
+
+
 # ---------------------------------------------------------------- server logs
 
 HEADER = (r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) ([+-]\d{2}) \[(\d+)\] ([^@]*)@(\S*) "
@@ -186,20 +238,35 @@ WAIT_DEADLOCK = r"^process (\d+) detected deadlock while waiting for (\S+) on tr
 HOLDER = r"^Process holding the lock: (\d+)\."
 
 
+NOTES = ("DETAIL", "HINT", "CONTEXT", "STATEMENT")
+RELATION = r'in relation "([^"]+)"'
+
+
 def _next_of_pid(records: DataFrame) -> DataFrame:
     """Add, per record, the message of the same pid's next DETAIL and next STATEMENT record.
 
+    ``_table`` is the relation that the record's own CONTEXT names: one written before the pid's
+    next record that is no note on another. Only texts that are read later are kept and sorted.
     The records are ordered backwards and the nearest later record is the last
     one of a growing frame, which Spark evaluates incrementally; a forward
     unbounded frame would be re-evaluated for every row.
     """
     w = (Window.partitionBy("server", "file_name", "pid").orderBy(F.col("line_no").desc())
          .rowsBetween(Window.unboundedPreceding, -1))
+    level, msg = F.col("level"), F.col("message")
 
-    def nxt(level):
-        return F.last(F.when(F.col("level") == level, F.col("message")), ignorenulls=True).over(w)
+    def nxt(condition, value):
+        return F.last(F.when(condition, value), ignorenulls=True).over(w)
 
-    return records.withColumn("_next_detail", nxt("DETAIL")).withColumn("_next_statement", nxt("STATEMENT"))
+    read = level.isin("DETAIL", "STATEMENT") | msg.rlike(WAIT_EVENT) | msg.startswith("deadlock detected")
+    relation = F.when(level == "CONTEXT", F.regexp_extract(msg, RELATION, 1))
+    slim = records.withColumn("_relation", relation).withColumn("message", F.when(read, msg))
+    named = nxt(F.col("_relation") != "", F.struct("line_no", "_relation"))
+    return (slim.withColumn("_next_detail", nxt(level == "DETAIL", msg))
+            .withColumn("_next_statement", nxt(level == "STATEMENT", msg))
+            .withColumn("_named", named).withColumn("_next_own", nxt(~level.isin(*NOTES), F.col("line_no")))
+            .withColumn("_table", F.when(F.col("_next_own").isNull() | (F.col("_named.line_no") < F.col("_next_own")),
+                                         F.col("_named._relation"))))
 
 
 WAIT_EVENT = (r"^process (\d+) (still waiting for|acquired|detected deadlock while waiting for) (\S+) "
@@ -208,7 +275,19 @@ WAIT_KINDS = {"still waiting for": "open", "acquired": "acquired", "detected dea
 
 
 def lock_wait_episodes(records: DataFrame) -> DataFrame:
-    """Lock waits paired with their grant or deadlock, per (server, pid, awaited transaction).
+    """Lock waits paired with their grant or deadlock, per (server, pid, awaited transaction)."""
+    return lock_waits_with_table(records).drop("table_name")
+
+
+def lock_waits_by_table(records: DataFrame) -> DataFrame:
+    """Lock waits, deadlocks and time lost per server and contended table (NULL: none named)."""
+    return lock_waits_with_table(records).groupBy("server", "table_name").agg(
+        F.count(F.lit(1)).alias("waits"), F.count(F.when(F.col("outcome") == "deadlock", 1)).alias("deadlocks"),
+        F.sum("waited_ms").alias("total_wait_ms"), F.max("waited_ms").alias("max_wait_ms"))
+
+
+def lock_waits_with_table(records: DataFrame) -> DataFrame:
+    """Lock wait episodes and the table that their closing record, else the opening one, names.
 
     One regular expression classifies the three kinds of wait records in a
     single pass; holder and statement come from the same pid's next DETAIL and
@@ -225,9 +304,9 @@ def lock_wait_episodes(records: DataFrame) -> DataFrame:
               .select("server", x(1).cast("int").alias("pid"), x(4).cast("long").alias("txn"),
                       x(3).alias("lock_mode"), "log_ts", x(5).cast("double").alias("after_ms"), kind.alias("kind"),
                       F.when(holder != "", holder.cast("int")).alias("holder_pid"),
-                      F.col("_next_statement").alias("statement")))
+                      F.col("_next_statement").alias("statement"), F.col("_table").alias("table_name")))
     opening = F.col("kind") == "open"
-    detail = F.struct("lock_mode", "log_ts", "after_ms", "kind", "holder_pid", "statement")
+    detail = F.struct("lock_mode", "log_ts", "after_ms", "kind", "holder_pid", "statement", "table_name")
     per_wait = events.groupBy("server", "pid", "txn").agg(
         F.min_by(F.when(opening, detail), F.when(opening, F.col("log_ts"))).alias("o"),
         F.max_by(F.when(~opening, detail), F.when(~opening, F.col("log_ts"))).alias("c"))
@@ -236,7 +315,8 @@ def lock_wait_episodes(records: DataFrame) -> DataFrame:
         F.col("o.log_ts").alias("start_ts"), F.col("c.log_ts").alias("end_ts"),
         F.coalesce("c.kind", F.lit("open")).alias("outcome"), F.col("c.after_ms").alias("waited_ms"),
         F.when(F.col("o").isNotNull(), F.col("o.holder_pid")).otherwise(F.col("c.holder_pid")).alias("holder_pid"),
-        F.when(F.col("o").isNotNull(), F.col("o.statement")).otherwise(F.col("c.statement")).alias("statement"))
+        F.when(F.col("o").isNotNull(), F.col("o.statement")).otherwise(F.col("c.statement")).alias("statement"),
+        F.coalesce("c.table_name", "o.table_name").alias("table_name"))
 
 
 EDGE = r"Process (\d+) waits for \S+ on transaction \d+; blocked by process (\d+)\."
@@ -452,3 +532,31 @@ def autovacuum_reports(records: DataFrame) -> DataFrame:
         num(VACUUM_PAGES, 1).alias("pages_removed"), num(VACUUM_PAGES, 2).alias("pages_remain"),
         num(VACUUM_TUPLES, 1).alias("tuples_removed"), num(VACUUM_TUPLES, 2).alias("tuples_remain"),
         num(VACUUM_TUPLES, 3).alias("tuples_dead_kept"))
+
+
+VACUUMED = r'^automatic vacuum of table "([^"]+)"'
+WRITTEN = r"^duration: [0-9.]+ ms  statement:\s*(?i:insert\s+into|update|delete\s+from)\s+([^\s(;]+)"
+
+
+def vacuum_effect(records: DataFrame) -> DataFrame:
+    """Dead tuples that automatic vacuums removed per server and table, against the table's logged writes.
+
+    Tables go by their lower-case name without database and schema. A ratio is NULL when its divisor is 0.
+    """
+    msg = F.col("message")
+    vacuumed, written = F.regexp_extract(msg, VACUUMED, 1), F.regexp_extract(msg, WRITTEN, 1)
+    removed = F.regexp_extract(msg, r"\n\s*tuples: ([0-9]+) removed", 1).try_cast("long")
+    name = F.lower(F.substring_index(F.replace(F.concat(vacuumed, written), F.lit('"'), F.lit("")), ".", -1))
+    events = records.filter((F.col("level") == "LOG") & (msg.rlike(VACUUMED) | msg.rlike(WRITTEN))).select(
+        "server", name.alias("table_name"), (vacuumed != "").cast("long").alias("vacuum"),
+        F.when(vacuumed != "", F.coalesce(removed, F.lit(0))).otherwise(0).alias("removed"))
+    sums = events.groupBy("server", "table_name").agg(
+        F.sum("vacuum").alias("vacuums"), F.sum("removed").alias("tuples_removed"),
+        F.sum(1 - F.col("vacuum")).alias("writes"))
+
+    def ratio(a, b):
+        return F.col(a) / F.when(F.col(b) != 0, F.col(b))
+
+    return sums.select("*", ratio("tuples_removed", "vacuums").alias("removed_per_vacuum"),
+                       ratio("writes", "vacuums").alias("writes_per_vacuum"),
+                       ratio("tuples_removed", "writes").alias("removed_per_write"))

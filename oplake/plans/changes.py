@@ -91,3 +91,15 @@ def sales_delete_where(spark: SparkSession, base: str, q: int = 10) -> DataFrame
                                  F.struct(*ch.SALES_FIELDS).alias("before")),
                   new_work_dir(spark, "sales_deletes"))
     return kept
+
+
+def goods_history(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog's history for reports at past prices, written as a table."""
+    history = ch.goods_history(read_table(spark, base, "goods"), read_table(spark, base, "goods_changes"))
+    return save_version(spark, history, "goods_history")
+
+
+def sales_feed_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Sales changes that show that earlier ones were lost, before replicas apply the feed."""
+    accepted, _ = ch.split_changes(read_table(spark, base, "sales_changes"), "sales_id")
+    return ch.feed_problems(accepted, "sales_id")

@@ -94,6 +94,26 @@ def autovacuum_reports(spark: SparkSession, base: str) -> DataFrame:
     """Automatic vacuum runs as the server logs report them, with pages and tuples removed and remaining."""
     return lg.autovacuum_reports(server_log_records(spark, base))
 
+
+def vacuum_effect(spark: SparkSession, base: str) -> DataFrame:
+    """What automatic vacuums remove per table against how much is written to it, to judge their settings."""
+    return lg.vacuum_effect(server_log_records(spark, base))
+
+
+def lock_waits_by_table(spark: SparkSession, base: str) -> DataFrame:
+    """Which tables sessions queue for, and the time lost there."""
+    return lg.lock_waits_by_table(server_log_records(spark, base))
+
+
+def buffer_writers(spark: SparkSession, base: str) -> DataFrame:
+    """Who writes dirty buffers on each server, day by day."""
+    return lg.buffer_writers(read_table(spark, base, "counter_snapshots"))
+
+
+def bench_run_results(spark: SparkSession, base: str) -> DataFrame:
+    """Each load-test run's settings and own final figures, beside the rate of its progress samples."""
+    return lg.run_results(read_table(spark, base, "bench_lines"), bench_run_summary(spark, base))
+
 # Reference SQL (DuckDB dialect).
 
 THROUGHPUT_WINDOWS_SQL = """WITH t AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)
@@ -182,3 +202,12 @@ SELECT server, day, count(*) AS records, count(*) FILTER (WHERE level = 'ERROR')
        max(CAST(nullif(regexp_extract(msg, '^process (\d+) acquired (\S+) on transaction (\d+) after ([0-9.]+) ms', 4), '')
                 AS DOUBLE)) FILTER (WHERE level = 'LOG') AS max_wait_ms
 FROM x GROUP BY 1, 2"""
+
+BUFFER_WRITERS_SQL = """WITH i AS (
+    SELECT server, CAST(snap_ts AT TIME ZONE 'UTC' AS DATE) AS day, lag(snap_ts) OVER w AS prev,
+           buffers_checkpoint - lag(buffers_checkpoint) OVER w AS a, buffers_clean - lag(buffers_clean) OVER w AS b,
+           buffers_backend - lag(buffers_backend) OVER w AS c
+    FROM (SELECT DISTINCT * FROM counter_snapshots) WINDOW w AS (PARTITION BY server, stats_reset ORDER BY snap_ts))
+SELECT server, day, sum(a + b + c), sum(a) / nullif(sum(a + b + c), 0), sum(b) / nullif(sum(a + b + c), 0),
+       sum(c) / nullif(sum(a + b + c), 0)
+FROM i WHERE prev IS NOT NULL GROUP BY server, day"""

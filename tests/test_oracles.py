@@ -44,6 +44,7 @@ CASES = [
     ("bench_run_compare", logs.bench_run_compare, logs.BENCH_RUN_COMPARE_SQL),
     ("checkpoint_rates", logs.checkpoint_rates, logs.CHECKPOINT_RATES_SQL),
     ("server_health_daily", logs.server_health_daily, logs.SERVER_HEALTH_DAILY_SQL),
+    ("buffer_writers", logs.buffer_writers, logs.BUFFER_WRITERS_SQL),
     ("table_census", catalog.table_census, catalog.TABLE_CENSUS_SQL),
     ("top_k_names", catalog.top_k_names, catalog.TOP_K_NAMES_SQL),
     ("goods_validate", quality.goods_validate_job, quality.GOODS_VALIDATE_SQL),
