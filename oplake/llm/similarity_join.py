@@ -169,9 +169,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     often = classes.join(held.where(F.col("holders") > FREQUENT).select(F.col("set").alias("h1")).distinct(), "h1", "left_semi")
     often = stored(often.select("node", F.col("h1").alias("set")), "frequent")
-    combined = stored(_texts(docs, often, words, lambda tokens: combinations(tokens, percent).tobytes())
-                      .join(often, "node").select("set", F.col("tokens").alias("keys")).mapInArrow(
-                          rows_to_rows(_unpacked), "set long, key long"), "combinations")
+    combined = _texts(docs, often, words, "array<long>", lambda tokens: combinations(tokens, percent).astype(np.int64))
+    combined = stored(combined.join(often, "node").select("set", F.explode("tokens").alias("key")), "combinations")
     combined = _repeated(combined)
     hubs = combined.join(combined.groupBy("key").agg(F.min("set").alias("hub")), "key").select(
         F.col("hub").alias("a"), F.col("set").alias("b")).where("a < b")
@@ -193,21 +192,15 @@ def _repeated(entries: DataFrame) -> DataFrame:
     return entries.where(meets(F.col("key")))
 
 
-def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
-    keys = [np.frombuffer(k, np.int64) for k in batch.column(1).to_pylist()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])), pa.array(np.concatenate(keys))],
-        ["set", "key"])
+def _texts(docs: DataFrame, nodes: DataFrame, words: int, kind: str, describe: Callable) -> DataFrame:
+    """What ``describe`` makes of the shingle sets of the documents in ``nodes`` and a few others."""
+    held = {"binary": pa.binary(), "array<long>": pa.list_(pa.int64())}[kind]
 
-
-def _texts(docs: DataFrame, nodes: DataFrame, words: int, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """The shingle sets of the documents in ``nodes`` and a few others, as bytes made by ``describe``."""
     def tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [describe(shingle_set(h, words)) for h, _ in texts_words(batch.column(1).to_pylist())]
-        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(found, pa.binary())],
-                                          ["node", "tokens"])
+        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(found, held)], ["node", "tokens"])
 
-    return key_filter(nodes, "node").map_texts(docs, "doc_id", utf8(), tokens, "node long, tokens binary")
+    return key_filter(nodes, "node").map_texts(docs, "doc_id", utf8(), tokens, f"node long, tokens {kind}")
 
 
 def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
@@ -259,6 +252,6 @@ def _compared(docs: DataFrame, placed: DataFrame, place: list[str], words: int,
                     a, b = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return (_texts(docs, placed, words, np.ndarray.tobytes).join(placed, "node").groupBy(place)
+    return (_texts(docs, placed, words, "binary", np.ndarray.tobytes).join(placed, "node").groupBy(place)
             .agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
             .select("members").mapInArrow(compare, "a long, b long"))
