@@ -81,11 +81,20 @@ def digests(turns: DataFrame, ranks: str) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed of every
     turn), ``loss_chars``, ``loss_sha256`` (of all text under the loss mask) and ``formatted_chars``.
-    Turns stream through in order, so a conversation of any length needs no more memory than one
-    turn. Rows with an equal turn number are read in order of their tokens.
+    Turns are read back where they are and then stream through in order, so a conversation of any
+    length needs no more memory than one turn. Equal turn numbers go by role and text.
     """
     vocabulary = turns.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())
 
+    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bpe = encoder(vocabulary.value)
+        turns = [read_turn(ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False), bpe)
+                 for ids, loss in zip(batch.column(2), batch.column(3), strict=True)]
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array([f"{role}\n{text}\n" for role, text, _, _ in turns], pa.string()),
+             pa.array([t[2] for t in turns], pa.string()), pa.array([t[3] for t in turns], pa.int64())],
+            ["conv_id", "turn", "said", "learned", "written"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, state = None, None
 
@@ -93,16 +102,14 @@ def digests(turns: DataFrame, ranks: str) -> DataFrame:
             return (now[0], state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4])
 
         for batch in batches:
-            bpe, done = encoder(vocabulary.value), []
-            for conv_id, ids, loss in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            done = []
+            for conv_id, said, learned, written in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if now != (conv_id,):
                     if state:
                         done.append(finished())
                     now, state = (conv_id,), [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text, learned, written = read_turn(
-                    ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False), bpe)
                 state[0] += 1
-                state[1].update(f"{role}\n{text}\n".encode())
+                state[1].update(said.encode())
                 state[2] += len(learned)
                 state[3].update(learned.encode())
                 state[4] += written
@@ -110,7 +117,10 @@ def digests(turns: DataFrame, ranks: str) -> DataFrame:
         if state:
             yield _rows([finished()])
 
-    return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "ids").select("conv_id", "ids", "loss")
+    said = turns.select("conv_id", "turn", "ids", "loss").mapInArrow(
+        rows_to_rows(read), "conv_id long, turn long, said string, learned string, written long")
+    return (said.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "said")
+            .select("conv_id", "said", "learned", "written")
             .mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                              "formatted_chars long"))
 
