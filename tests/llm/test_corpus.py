@@ -18,7 +18,7 @@ from oplake.llm.chat_format import digests, escape, format_turns, unescape
 from oplake.llm.exact_dedup import build_index, exact_copies, split_buckets
 from oplake.llm.mixing import capped_targets, mixture, route
 from oplake.llm.packing import best_fit, pack
-from oplake.llm.passages import shared_passages
+from oplake.llm.passages import common_words, shared_passages
 from oplake.llm.queries import ranks_path
 from oplake.llm.repeat_removal import without_repeats
 from oplake.llm.secret_scan import secrets
@@ -217,6 +217,28 @@ def test_shared_passages_are_found(docs, rows, empty):
     assert shared_passages(empty).count() == 0
 
 
+def test_passages_with_unrelated_words_between_them_are_all_found(spark):
+    word = map("w{}".format, range(10**6))
+    some = lambda n: [next(word) for _ in range(n)]
+    first, second = some(55), some(55)
+    rows = [(i, " ".join(some(40) + first + some(100) + second + some(40))) for i in (1, 2)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start, r.end, r.source_start, r.common) for r in found) == [(40, 95, 40, 55), (195, 250, 195, 55)]
+
+
+def test_common_words_are_a_longest_subsequence():
+    rng = random.Random(4)
+    for _ in range(200):
+        a, b = ([rng.randrange(5) for _ in range(rng.randrange(12))] for _ in range(2))
+        table = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, v in enumerate(a):
+            for j, w in enumerate(b):
+                table[i + 1, j + 1] = table[i, j] + 1 if v == w else max(table[i, j + 1], table[i + 1, j])
+        got = common_words(a, b)
+        assert len(got) == table[-1, -1] and all(a[i] == b[j] for i, j in got)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(got, got[1:], strict=False))
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(0, 0.2, 8)]) for i in range(900)] + [(900, [0.1]), (7, [0.3] * 8)]
