@@ -123,7 +123,7 @@ def hidden(text: str, plain: list[Span]) -> list[Span]:
         seen.add(layer.text)
         for start, kind, end in scan(layer.text):
             a, b = layer.span(start, end)
-            if not any(k == kind and s < b and a < e for s, k, e in plain):
+            if not any(k == kind and s <= a and b <= e for s, k, e in plain):
                 found.add((a, kind, b))
         todo += decoded(layer)
     return sorted(found)
@@ -140,7 +140,7 @@ def secrets(docs: DataFrame) -> DataFrame:
     Returns one row per input row: ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex`` and
     ``base_sha256`` of what stands plainly in the text, and ``spans``, which adds what was encoded.
     Spans are ``kind:start:end`` in characters, ordered and joined by commas. A find in a decoded layer
-    that overlaps a plain one of its kind is left out.
+    that lies within a plain one of its kind is left out; one that reaches further is added to it.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []

@@ -278,6 +278,12 @@ def test_encoded_secrets_are_found(spark):
     assert secret_scan.scan("secret=token: abcdef") == []
 
 
+def test_secrets_with_escaped_characters_are_covered_to_their_end(spark):
+    text = "see api_key=wJalrXUtnFEMI%2FK7MDENGbPxRfiCY end"  # made up
+    got = secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (got.n_assign, got.spans) == (1, f"assign:4:{text.index('%')},assign:4:{text.index(' end')}")
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     plain = [f"w{''.join(rng.choice('aeiknrst') for _ in range(5))}" for _ in range(300)]
