@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import hashlib
 import re
 import zlib
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-ROOM = 1 << 24
+PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor))
+BROKEN = (OSError, ValueError, EOFError, zlib.error)
+BREAKS = "\n\r\t,;()<>{}[]&|!?*#@$"  # no secret and no encoded run goes on beyond these
+ROOM = 1 << 20
 
 Span = tuple[int, int, int]
 
@@ -70,7 +76,19 @@ class Layer:
 
 
 def _url(m: re.Match) -> str | None:
-    return _readable(bytes.fromhex(m[0].replace("%", "")))
+    """The run's text. Of long unpacked data only both ends stand here, next to what surrounds the run."""
+    data = _url_bytes(m)
+    if text := _readable(data):
+        return text
+    pieces = unpacked(data)
+    first, last = next(pieces, ""), ""
+    for last in pieces:
+        pass
+    return first + last or None
+
+
+def _url_bytes(m: re.Match) -> bytes:
+    return bytes.fromhex(m[0].replace("%", ""))
 
 
 def _unicode(m: re.Match) -> str | None:
@@ -79,53 +97,108 @@ def _unicode(m: re.Match) -> str | None:
 
 
 def _readable(data: bytes) -> str | None:
-    """Data as text, unpacked if compressed; None for anything else.
-
-    Unpacking stops at 16 MB, so that a small text cannot fill an executor's memory; what came
-    until then is used.
-    """
-    for magic, unpack in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj),
-                          (b"BZh", bz2.BZ2Decompressor)):
-        if data.startswith(magic):
-            try:
-                return _readable(unpack().decompress(data, ROOM))
-            except (OSError, ValueError, EOFError, zlib.error):
-                continue
+    """Data as text; None for anything else."""
     text = data.decode("utf-8", "replace")
     bad = sum(c == "�" or (c < " " and c not in "\t\n\r") for c in text[:64])
     return text if text and not bad and "�" not in text else None
 
 
-def decoded(layer: Layer) -> list[Layer]:
+def _opens(data: bytes, new: Callable) -> bool:
+    try:
+        new().decompress(data, ROOM)
+    except BROKEN:
+        return False
+    return True
+
+
+def _members(pieces: Iterator[bytes], new: Callable) -> Iterator[bytes]:
+    """Content of all members of a compressed stream, or of those before a broken one."""
+    unpack = new()
+    for rest in pieces:
+        while True:
+            try:
+                out = unpack.decompress(rest, ROOM)
+            except BROKEN:
+                return
+            if out:
+                yield out
+            if unpack.eof:
+                rest, unpack = unpack.unused_data.lstrip(b"\0"), new()
+                if not rest:
+                    break
+            else:
+                rest = getattr(unpack, "unconsumed_tail", b"")
+                if not out and not rest:
+                    break
+
+
+def unpacked(data: bytes) -> Iterator[str]:
+    """All text in compressed data, also if compressed repeatedly; nothing for other data.
+
+    It comes in pieces, so that a small text that unpacks to a very long one needs little memory. A
+    piece ends only where no secret or encoded run can go on.
+    """
+    pieces, before = (data[at:at + (1 << 16)] for at in range(0, len(data), 1 << 16)), None
+    while True:
+        first = next(pieces, b"")
+        pieces = chain([first], pieces)
+        new = next((new for magic, new in PACKED if first.startswith(magic) and _opens(first, new)), None)
+        if new is None or first == before:  # some data unpacks to itself
+            break
+        pieces, before = _members(pieces, new), first
+    if before is None:
+        return
+    decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), []
+    for piece in pieces:
+        text = decoder.decode(piece)
+        end = max(map(text.rfind, BREAKS)) + 1
+        if end:
+            yield "".join([*held, text[:end]])
+            held = []
+        held.append(text[end:])
+    if last := "".join([*held, decoder.decode(b"", True)]):
+        yield last
+
+
+def decoded(layer: Layer) -> Iterator[Layer]:
     """The layers one step below a text."""
-    out = []
+    def inside(texts: Iterator[str], m: re.Match) -> Iterator[Layer]:
+        a, b = layer.span(*m.span())
+        for text in texts:
+            yield Layer(text, np.broadcast_to(a, len(text)), np.broadcast_to(b, len(text)))
+
     if "%" in layer.text:
-        out.append(layer.replaced(URL, _url))
-    if "\\" in layer.text:
-        out.append(layer.replaced(UNICODE, _unicode))
+        if (new := layer.replaced(URL, _url)) is not None:
+            yield new
+        for m in URL.finditer(layer.text):
+            yield from inside(unpacked(_url_bytes(m)), m)
+    if "\\" in layer.text and (new := layer.replaced(UNICODE, _unicode)) is not None:
+        yield new
     for m in BASE64.finditer(layer.text):
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        text = _readable(base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "==="))
-        if text:
-            a, b = layer.span(*m.span())
-            out.append(Layer(text, np.full(len(text), a), np.full(len(text), b)))
-    return [x for x in out if x is not None]
+        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "===")
+        text = _readable(data)
+        yield from inside(chain([text] if text else [], unpacked(data)), m)
 
 
 def hidden(text: str, plain: list[Span]) -> list[Span]:
     """Secrets found only in decoded layers, at the place of the encoded run that holds them."""
     place = np.arange(len(text) + 1)
-    todo, seen, found = decoded(Layer(text, place[:-1], place[1:])), {text}, set()
+    todo, seen, found = [decoded(Layer(text, place[:-1], place[1:]))], set(), set()
     while todo:
-        layer = todo.pop()
-        if layer.text in seen:
+        layer = next(todo[-1], None)
+        if layer is None:
+            todo.pop()
+            continue
+        known = (hashlib.sha256(layer.text.encode("utf-8", "replace")).digest(), *layer.span(0, len(layer.text)))
+        if known in seen:
             continue
-        seen.add(layer.text)
+        seen.add(known)
         for start, kind, end in scan(layer.text):
             a, b = layer.span(start, end)
             if not any(k == kind and s <= a and b <= e for s, k, e in plain):
                 found.add((a, kind, b))
-        todo += decoded(layer)
+        todo.append(decoded(layer))
     return sorted(found)
 
 

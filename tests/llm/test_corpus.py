@@ -3,11 +3,13 @@
 All texts, conversations and credentials here are made up for the tests.
 """
 import base64
+import bz2
 import gzip
 import hashlib
 import os
 import random
 import re
+import zlib
 from urllib.parse import quote
 
 import numpy as np
@@ -284,6 +286,19 @@ def test_secrets_with_escaped_characters_are_covered_to_their_end(spark):
     assert (got.n_assign, got.spans) == (1, f"assign:4:{text.index('%')},assign:4:{text.index(' end')}")
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, zlib.compress])
+def test_compressed_runs_are_read_to_their_end(pack):
+    secret = b"\npassword=hunter2hunter2\n"  # made up, as are the encoded texts
+    filler = "é, ".encode() * 6_000_000  # 24 MB
+    inner = base64.b64encode(pack(secret))
+    for data in (pack(b"x" + filler + secret), pack(b"one") + pack(secret), pack(pack(filler + b"\n" + inner))):
+        run = base64.b64encode(data).decode()
+        text = f"see {run} and {run} end"
+        assert secret_scan.hidden(text, []) == [(4, 0, 4 + len(run)), (9 + len(run), 0, 9 + 2 * len(run))]
+        url = "".join(f"%{b:02x}" for b in data[:100_000])
+        assert len(data) > 100_000 or secret_scan.hidden(url, []) == [(0, 0, len(url))]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     plain = [f"w{''.join(rng.choice('aeiknrst') for _ in range(5))}" for _ in range(300)]
