@@ -25,8 +25,10 @@ from oplake.llm.frames import key_filter, rows_to_rows, slices, stored
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SUBSTITUTED, SKIPPED, REPEATED = -1.0, -1.5, -0.5
+PUNCTUATION, ODD_PUNCTUATION = -1.0, -8.0
 REMEMBERED = 200_000
 EDGES = string.punctuation + string.digits + "«»“”„’…–—¿¡§"
+OUTSIDE = "".join(c for c in EDGES if c not in LOOKS_LIKE)
 _REPEATED = re.compile(r"(.)\1\1")
 _LETTERS = 27
 
@@ -62,9 +64,14 @@ def trigram_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised word."""
+    """The likeliest plain spelling of a disguised word.
+
+    Before its first and after its last letter, a symbol may also be no letter at all. That is likely for
+    a bracket or an exclamation mark, and otherwise the last resort.
+    """
     paths = {(0, 0): (0.0, "")}
-    for char in word:
+    inner = [i for i, char in enumerate(word) if char.isalpha()] or [len(word)]
+    for i, char in enumerate(word):
         new: dict[tuple[int, int], tuple[float, str]] = {}
         plain = char.isalpha()
         options = [(char, 0.0)] if plain else [(c, SUBSTITUTED) for c in LOOKS_LIKE.get(char, "")]
@@ -73,6 +80,8 @@ def restore(word: str, model: np.ndarray) -> str:
                      for letter, cost in options for c in (int(letters(letter)[0]),)]
             if not options or text[-1:] == char:
                 steps.append(((a, b), score + (REPEATED if plain else SKIPPED), text))
+            elif not plain and not inner[0] <= i <= inner[-1]:
+                steps.append(((a, b), score + (PUNCTUATION if char in "(!|" else ODD_PUNCTUATION), text))
             for state, total, spelt in steps:
                 if state not in new or total > new[state][0]:
                     new[state] = (total, spelt)
@@ -93,10 +102,13 @@ def tokens(text: str) -> set[str]:
     return {*found, *_joined(found)}
 
 
-def plain(token: str, model: np.ndarray) -> str:
-    """A token's word in plain spelling, without symbols around it."""
-    word = token.strip(EDGES)
-    return word if word.isalpha() and not _REPEATED.search(word) else restore(word, model)
+def readings(token: str, model: np.ndarray) -> list[str]:
+    """A token's word in plain spelling: without symbols around it, and with those that may be letters."""
+    word, whole = token.strip(EDGES), token.strip(OUTSIDE)
+    found = [word if word.isalpha() and not _REPEATED.search(word) else restore(word, model)]
+    if whole != word and (word or not any(map(str.isdigit, whole))):  # not for numbers
+        found.append(restore(whole, model))
+    return found
 
 
 class Remembered(dict):
@@ -137,9 +149,9 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray, most_rows: int =
     shared = spark.sparkContext.broadcast(model)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelt = Remembered(lambda token: plain(token, shared.value))
+        spelt = Remembered(lambda token: readings(token, shared.value))
         for batch in slices(batches):
-            found = [sorted({spelt[x] for x in tokens(t or "")} - {""}) for t in batch.column(1).to_pylist()]
+            found = [sorted({w for x in tokens(t or "") for w in spelt[x]} - {""}) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["toxic", "words"])
 
     wanted = key_filter(chosen, "doc_id")
@@ -205,7 +217,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, weights, cut = shared.value
-        strength = Remembered(lambda token: max(weights.get(f, 0.0) for f in features(plain(token, model))))
+        strength = Remembered(lambda token: max(weights.get(f, 0.0) for w in readings(token, model) for f in features(w)))
         for batch in slices(batches):
             found = [max(map(strength.__getitem__, tokens(t or "")), default=0.0) for t in batch.column(1).to_pylist()]
             scores = [1 / (1 + math.exp(2 * (cut - best))) for best in found]

@@ -304,8 +304,9 @@ def test_toxicity_on_held_out_texts(spark):
     plain = [f"w{''.join(rng.choice('aeiknrst') for _ in range(5))}" for _ in range(300)]
     bad = ["zorgal", "munfik"]  # made-up insults
     rows = [(i, " ".join(rng.choices(plain, k=30) + ([bad[i // 5 % 2]] if i % 5 == 0 else [])), int(i % 5 == 0)) for i in range(600)]
-    odd = [(900, "z0rg@l you", None), (901, None, 0), (902, "", None), (903, "m u n f i k", None)]
+    odd = [(900, "z0rg@l you", None), (901, None, 0), (902, "", None), (903, "m u n f i k", None),
+           (904, "you 2orgal", None), (905, "you (zorga1!", None), (906, "w20 (w1! 455", None)]
     frame = spark.createDataFrame(rows + odd, "doc_id long, text string, toxic int")
     scored = {r.doc_id: r for r in toxicity.toxicity(frame.select("doc_id", "text"), frame.where("doc_id < 400 OR doc_id = 901")).collect()}
     assert all(scored[i].predicted == label for i, _, label in rows if i >= 400)
-    assert [scored[i].predicted for i in (900, 901, 902, 903)] == [1, 0, 0, 1]
+    assert [scored[i].predicted for i in range(900, 907)] == [1, 0, 0, 1, 1, 1, 0]
