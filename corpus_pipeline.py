@@ -1,7 +1,8 @@
 """Corpus preparation: from raw documents to packed training sequences.
 
 Each stage takes the documents its predecessor kept. ``run`` writes every stage's result to the
-shared work folder and starts the next one from there.
+shared work folder and starts the next one from there. Stages decide for each row by its ``row_id``,
+since a doc_id may be missing or delivered twice.
 """
 from __future__ import annotations
 
@@ -15,36 +16,53 @@ from oplake.llm.packing import pack
 from oplake.llm.queries import documents, ranks_path
 from oplake.llm.similarity_join import similar_components
 from oplake.llm.toxicity import toxicity
+from oplake.operators.relational import with_positions
 from oplake.sources.tables import table_path
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``, with their own columns."""
-    chosen = ids.select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_id``, which rises with doc_id; rows without a doc_id come last."""
+    if "row_id" in docs.columns:
+        return docs
+    return with_positions(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")], "row_id")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents as operators take them, with the row_id for their doc_id."""
+    return docs.withColumn("doc_id", F.col("row_id")).drop("row_id")
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose row_id is a doc_id in ``rows``, with their own columns."""
+    return docs.join(rows.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that do not score as toxic."""
-    return _only(docs, toxicity(docs, spark.read.parquet(table_path(base, "labels"))).where("predicted = 0"))
+    docs = _numbered(docs)
+    labels = spark.read.parquet(table_path(base, "labels"))
+    return _only(docs, toxicity(docs, labels, key="row_id").where("predicted = 0"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each set of equal texts."""
-    return _only(docs, exact_copies(docs).where("kept"))
+    docs = _numbered(docs)
+    return _only(docs, exact_copies(_by_row(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near-duplicates: five-word shingles, similarity 0.8 or more."""
-    return _only(docs, similar_components(docs, words=5, percent=80).where("doc_id <=> component_id"))
+    docs = _numbered(docs)
+    return _only(docs, similar_components(_by_row(docs), words=5, percent=80).where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    taken = mixture(docs, weights=(5, 2, 1), share=1.5).groupBy(F.col("doc_id").alias("_taken")).agg(
-        F.max("copies").alias("_copies"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken"])).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(docs.columns))
+    docs = _numbered(docs)
+    taken = mixture(_by_row(docs), weights=(5, 2, 1), share=1.5).where("copies > 0").select(
+        F.col("doc_id").alias("row_id"), F.col("copies").cast("long").alias("_copies"))
+    return (docs.join(taken, "row_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+            .select([c for c in docs.columns if c != "row_id"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -203,13 +203,14 @@ def limit(found: np.ndarray, toxic: np.ndarray) -> float:
     return float((low + (found[best] if best < len(found) else low + 2)) / 2) or 1e-6
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, key: str = "doc_id") -> DataFrame:
     """Toxicity of every text, from 0 to 1, as ``labels`` (``doc_id``, ``toxic`` 0 or 1) mark it.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and only the text is scored.
     Null and empty texts get a low score. Labels that are null or without a text are ignored; without
     toxic examples all scores are low. Returns one row per input row: ``doc_id``, ``score`` and
-    ``predicted``, 1 from a score of 0.5 on. An empty table gives an empty one.
+    ``predicted``, 1 from a score of 0.5 on. Where doc_ids repeat or are missing, ``key`` can name another
+    column of numbers to return as ``doc_id``. An empty table gives an empty one.
     """
     model = trigram_model(docs)
     weights, cut = fit(docs, labels, model, most_rows)
@@ -225,7 +226,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Dat
                 [batch.column(0).cast(pa.int64()), pa.array(scores, pa.float64()),
                  pa.array([int(s >= 0.5) for s in scores], pa.int32())], ["doc_id", "score", "predicted"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
+    return docs.select(key, "text").mapInArrow(run, "doc_id long, score double, predicted int")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -15,9 +15,11 @@ from urllib.parse import quote
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from oplake.llm import hashing, secret_scan, similarity_join, toxicity
 from oplake.llm.chat_format import digests, escape, format_turns, unescape
 from oplake.llm.exact_dedup import build_index, exact_copies, split_buckets
+from oplake.llm.frames import stored
 from oplake.llm.mixing import capped_targets, mixture, route
 from oplake.llm.packing import best_fit, pack
 from oplake.llm.passages import common_words, shared_passages
@@ -310,3 +312,23 @@ def test_toxicity_on_held_out_texts(spark):
     scored = {r.doc_id: r for r in toxicity.toxicity(frame.select("doc_id", "text"), frame.where("doc_id < 400 OR doc_id = 901")).collect()}
     assert all(scored[i].predicted == label for i, _, label in rows if i >= 400)
     assert [scored[i].predicted for i in range(900, 907)] == [1, 0, 0, 1, 1, 1, 0]
+
+
+def test_stages_decide_for_each_row(spark, scratch):
+    rng = random.Random(6)
+    text = lambda n=30: " ".join(f"w{''.join(rng.choice('aeiknrst') for _ in range(3))}" for _ in range(n))
+    rows = [(i, text() + " zorgal" * (i % 4 == 0), "s", int(i % 4 == 0)) for i in range(200)]  # a made-up insult
+    spark.createDataFrame(rows, "doc_id long, text string, source string, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    one, two, three = text(), text(), text(100)
+    odd = [(300, one, "s"), (300, one, "s"), (None, one, "s"), (None, two, "s"), (None, two, "s"), (None, "zorgal " + text(), "s"),
+           (301, three, "s"), (301, three + " more", "s")]
+    docs = spark.createDataFrame([r[:3] for r in rows] + odd, "doc_id long, text string, source string").repartition(3)
+    seen = []
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        docs = stored(stage(spark, docs, scratch), "stage")
+        seen.append(sorted((r.doc_id or 0, r.text) for r in docs.where("doc_id IS NULL OR doc_id >= 300").collect()))
+    clean = [(i or 0, t) for i, t, _ in odd if "zorgal" not in t]
+    assert seen[0] == sorted(clean)
+    assert seen[1] == sorted([(300, one), (0, two), (301, three), (301, three + " more")])
+    assert len(seen[2]) == 3
+    assert corpus_pipeline.mix_sources(spark, docs, scratch).columns == ["doc_id", "text", "source"]
