@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from oplake.llm.chat_format import digests, format_turns
 from oplake.llm.exact_dedup import exact_copies
+from oplake.llm.main_text import fit, main_text
 from oplake.llm.mixing import mixture
 from oplake.llm.packing import pack
 from oplake.llm.passages import shared_passages
 from oplake.llm.repeat_removal import without_repeats
 from oplake.llm.secret_scan import secrets
 from oplake.llm.similarity_join import similar_components
+from oplake.llm.source_audit import source_divergence
 from oplake.llm.topk_search import nearest
 from oplake.llm.toxicity import held_out, toxicity
 from oplake.sources.tables import table_path
@@ -83,3 +85,13 @@ def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 words or more that documents share, small changes aside."""
     return shared_passages(documents(spark, base))
+
+
+def page_texts(spark: SparkSession, base: str, labelled: DataFrame) -> DataFrame:
+    """The main text of all web pages, by a model trained on labelled ones."""
+    return main_text(spark.read.parquet(table_path(base, "pages")), fit(labelled))
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far the words of each source differ from those of other sources and of its language."""
+    return source_divergence(documents(spark, base), least_docs=30, top=50)
