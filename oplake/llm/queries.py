@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oplake.llm.chat_format import digests, format_turns
+from oplake.llm.collocations import collocations
 from oplake.llm.exact_dedup import exact_copies
 from oplake.llm.main_text import fit, main_text
 from oplake.llm.mixing import mixture
@@ -95,3 +96,8 @@ def page_texts(spark: SparkSession, base: str, labelled: DataFrame) -> DataFrame
 def source_audit(spark: SparkSession, base: str) -> DataFrame:
     """How far the words of each source differ from those of other sources and of its language."""
     return source_divergence(documents(spark, base), least_docs=30, top=50)
+
+
+def phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(documents(spark, base), least=30, top=2000)
