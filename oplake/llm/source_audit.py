@@ -23,6 +23,7 @@ SMOOTHING = 5
 TILE = 512
 _CODES = np.arange(256)
 IS_TERM = (_CODES >= 0x80) | ((_CODES | 0x20) >= ord("a")) & ((_CODES | 0x20) <= ord("z"))
+FOLDED = np.where((_CODES >= 65) & (_CODES <= 90), _CODES | 0x20, _CODES).astype(np.uint8)
 COUNTED = "lang string, source string, term binary, n long, docs long"
 
 
@@ -41,23 +42,25 @@ def sort_pointers(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple
 
     first = key(np.arange(len(start)), 0)
     order = np.argsort(first, kind="stable")
+    first = first[order]
     new = np.ones(len(start), bool)
-    new[1:] = np.diff(first[order]) != 0
-    depth = 8
-    while True:
-        run = np.cumsum(new)
-        longer = end[order] - start[order] > depth
-        open_ = np.bincount(run, longer)[run] > 0  # runs in which some word goes on
-        open_ &= np.bincount(run)[run] > 1
-        at = np.flatnonzero(open_)
-        if not len(at):
-            return order, np.flatnonzero(new)
-        keys, runs = key(order[at], depth), run[at]
+    new[1:] = first[1:] != first[:-1]
+    depth, at = 8, np.arange(len(start))
+    while len(at):
+        # Go on with runs of two or more words of which some are longer.
+        begin = np.flatnonzero(new[at])
+        size = np.diff(np.append(begin, len(at)))
+        longer = np.logical_or.reduceat(end[order[at]] - start[order[at]] > depth, begin)
+        goes_on = longer & (size > 1)
+        at = at[np.repeat(goes_on, size)]
+        runs = np.repeat(np.arange(goes_on.sum()), size[goes_on])
+        keys = key(order[at], depth)
         within = np.lexsort((keys, runs))
         order[at] = order[at][within]
         keys = keys[within]
-        new[at[1:]] |= (np.diff(keys) != 0) & (np.diff(runs) == 0)
+        new[at[1:]] |= (keys[1:] != keys[:-1]) & (runs[1:] == runs[:-1])
         depth += 8
+    return order, np.flatnonzero(new)
 
 
 def count_terms(texts: pa.Table) -> pa.RecordBatch:
@@ -66,20 +69,17 @@ def count_terms(texts: pa.Table) -> pa.RecordBatch:
     lang, source = (texts[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
     pair = lang.indices.to_numpy().astype(np.int64) * max(1, len(source.dictionary)) + source.indices.to_numpy()
     data = np.frombuffer(b"\0".join([*texts["text"].to_pylist(), bytes(8)]), np.uint8)
-    data = data | np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
+    data = FOLDED[data]
     edges = np.flatnonzero(np.diff(IS_TERM[data].astype(np.int8), prepend=0, append=0))
     start, end = edges[::2], edges[1::2]
     order, first = sort_pointers(data, start, end)
-    run = np.zeros(len(order), np.int64)
-    run[first] = 1
-    run = np.cumsum(run)
-    lengths = np.array([len(t) + 1 for t in texts["text"].to_pylist()], np.int64)
-    text = np.searchsorted(np.cumsum(lengths), start[order], "right")
-    new_text = np.diff(text, prepend=-1) != 0
-    new_text[first] = True
-    owner = pair[text] if len(text) else text
-    new_group = np.diff(owner, prepend=-1) != 0
-    new_group[first] = True
+    begin = np.cumsum([0, *(len(t) + 1 for t in texts["text"].to_pylist())])
+    text = np.repeat(np.arange(len(pair)), np.diff(np.searchsorted(start, begin)))[order]
+    owner = pair[text]
+    new_text, new_group = np.zeros((2, len(order)), bool)
+    new_text[first] = new_group[first] = True
+    new_text[1:] |= text[1:] != text[:-1]
+    new_group[1:] |= owner[1:] != owner[:-1]
     at = np.flatnonzero(new_group)
     count = np.diff(np.append(at, len(order)))
     docs = np.add.reduceat(new_text.astype(np.int64), at) if len(at) else count
