@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oplake.llm.frames import stored, utf8
 
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 12 << 20
 SCALE = 1_000_000_000
 SMOOTHING = 5
 TILE = 512
@@ -40,8 +40,8 @@ def sort_pointers(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple
         held = windows[np.minimum(at, len(windows) - 1)].view(">u8").ravel().astype(np.uint64)
         return np.where(left > 0, held & (~np.uint64(0) << ((np.uint64(8) - np.maximum(left, 1)) * np.uint64(8))), 0)
 
-    first = key(np.arange(len(start)), 0)
-    order = np.argsort(first, kind="stable")
+    first = key(np.arange(len(start), dtype=np.int32), 0)
+    order = np.argsort(first, kind="stable").astype(np.int32)
     first = first[order]
     new = np.ones(len(start), bool)
     new[1:] = first[1:] != first[:-1]
@@ -70,11 +70,11 @@ def count_terms(texts: pa.Table) -> pa.RecordBatch:
     pair = lang.indices.to_numpy().astype(np.int64) * max(1, len(source.dictionary)) + source.indices.to_numpy()
     data = np.frombuffer(b"\0".join([*texts["text"].to_pylist(), bytes(8)]), np.uint8)
     data = FOLDED[data]
-    edges = np.flatnonzero(np.diff(IS_TERM[data].astype(np.int8), prepend=0, append=0))
+    edges = np.flatnonzero(np.diff(IS_TERM[data].view(np.int8), prepend=0, append=0)).astype(np.int32)
     start, end = edges[::2], edges[1::2]
     order, first = sort_pointers(data, start, end)
     begin = np.cumsum([0, *(len(t) + 1 for t in texts["text"].to_pylist())])
-    text = np.repeat(np.arange(len(pair)), np.diff(np.searchsorted(start, begin)))[order]
+    text = np.repeat(np.arange(len(pair), dtype=np.int32), np.diff(np.searchsorted(start, begin)))[order]
     owner = pair[text]
     new_text, new_group = np.zeros((2, len(order)), bool)
     new_text[first] = new_group[first] = True
