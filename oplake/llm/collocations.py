@@ -24,7 +24,7 @@ from oplake.operators.relational import with_positions
 
 LONGEST = 4
 BLOCK_BYTES = 8 << 20
-HELD_KEYS = 2_000_000
+HELD_KEYS = 1_000_000
 RANGE_KEYS = 1_000_000
 SCORE_SCALE = 2_000_000
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
