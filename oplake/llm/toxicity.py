@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oplake.llm.frames import key_filter, rows_to_rows, slices, stored
+from oplake.llm.frames import rows_to_rows, slices, stored
 
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
@@ -154,8 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray, most_rows: int =
             found = [sorted({w for x in tokens(t or "") for w in spelt[x]} - {""}) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["toxic", "words"])
 
-    wanted = key_filter(chosen, "doc_id")
-    texts = stored(docs.select("doc_id", "text").where(wanted(F.col("doc_id"))).join(chosen, "doc_id")
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # most_rows ids
                    .select(F.col("toxic").cast("int"), "text").mapInArrow(spell, "toxic int, words array<string>"), "words")
 
     def counted(only: set[str] | None) -> Callable:
