@@ -112,14 +112,13 @@ def throughput_windows(transfers: DataFrame, every: str = "60 seconds") -> DataF
 
 
 def window_stats(t: DataFrame, every: str = "60 seconds") -> DataFrame:
-    seconds = int(every.split()[0])
     return (t.groupBy("server", F.window("ts", every).alias("w"))
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.avg("latency_ms").alias("mean_lat_ms"),
                  F.stddev_pop("latency_ms").alias("lat_stddev_ms"),
                  F.count(F.when(F.col("status") == "rolled back", 1)).alias("failed"))
             .select("server", F.col("w.start").alias("window_start"), "transactions",
-                    (F.col("transactions") / F.lit(float(seconds))).alias("tps"),
+                    (F.col("transactions") / (F.col("w.end").cast("double") - F.col("w.start").cast("double"))).alias("tps"),
                     "mean_lat_ms", "lat_stddev_ms", "failed"))
 
 
@@ -178,7 +177,7 @@ def buffer_writers(snapshots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- server logs
 
 HEADER = (r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) ([+-]\d{2}) \[(\d+)\] ([^@]*)@(\S*) "
-          r"([A-Z]+):  (.*)$")
+          r"([A-Z]+):  ((?s:.*))$")
 
 
 def parse_server_log(lines: DataFrame, block_lines: int = 1 << 16) -> DataFrame:

@@ -22,7 +22,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     offsets = counts.select("_part", "_first",
                             (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (placed.join(offsets, "_part")
+    return (placed.join(F.broadcast(offsets), "_part")  # one row per partition
             .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long"))
             .drop("_part", "_local", "_first", "_offset"))
 

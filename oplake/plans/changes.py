@@ -9,6 +9,7 @@ from oplake.operators import mutations as mu
 from oplake.sources.catalog import save_version, write_parquet
 from oplake.sources.tables import read_table
 from oplake.session import new_work_dir
+from oplake.streaming.core import kept
 
 
 def ingest_changes(spark: SparkSession, changes: DataFrame, log_path: str, key: str) -> DataFrame:
@@ -37,20 +38,28 @@ def ingest_changes(spark: SparkSession, changes: DataFrame, log_path: str, key:
     return new
 
 
-def change_log_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest the sales change feed into a change-log table; the accepted rows."""
-    log_path = new_work_dir(spark, "sales_change_log")
+def change_log_ingest(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Ingest the sales change feed into the change-log table at ``log``, by default a new one; its rows.
+
+    Changes that the log has already are not added again.
+    """
+    log_path = log or new_work_dir(spark, "sales_change_log")
     ingest_changes(spark, read_table(spark, base, "sales_changes"), log_path, "sales_id")
     return spark.read.parquet(log_path)
 
 
-def cdc_publish(spark: SparkSession, base: str, tables=None, ops=ch.OPS) -> DataFrame:
-    """Publish the committed changes of both feeds into a feed folder; the feed read back."""
+def cdc_publish(spark: SparkSession, base: str, tables=None, ops=ch.OPS, path: str | None = None) -> DataFrame:
+    """Publish the committed changes of both feeds into the feed folder ``path``, by default a new one.
+
+    Changes that the feed has already are not published again. Returns the whole feed.
+    """
     feeds = {"sales": read_table(spark, base, "sales_changes"), "goods": read_table(spark, base, "goods_changes")}
     feed = ch.publish(feeds, tables, ops)
-    path = new_work_dir(spark, "feed")
-    feed.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    path = path or new_work_dir(spark, "feed")
+    key = ["table_name", "source", "seq"]
+    sent = kept(feed.limit(0), path).select(key)
+    feed.join(sent, key, "left_anti").select(feed.columns).write.mode("append").parquet(path)
+    return spark.read.schema(feed.schema).parquet(path)
 
 
 def mid_versions(changes: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ DataFrame. Jobs that maintain state write it under the session's work folder.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oplake.operators import changes as ch
 from oplake.operators import mart as mt
-from oplake.sources.catalog import save_version, write_parquet
+from oplake.operators.constraints import failed_rules, references
+from oplake.sources.catalog import create_table_as, replace_checked, save_version, write_parquet
 from oplake.sources.tables import read_table
 from oplake.session import new_work_dir
+from oplake.streaming.replica import merge_states, partial_state
 
 
 def _tables(spark, base, *names):
@@ -26,9 +28,8 @@ def sales_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Create the mart from the current report; the stored mart replaces any earlier one."""
-    report = sales_report(spark, base)
-    return save_version(spark, mt.mart_backfill(report), "good_sum_mart")
+    """Create the mart from the current report, as table ``good_sum_mart``; it replaces any earlier one."""
+    return create_table_as(spark, "good_sum_mart", mt.mart_backfill(sales_report(spark, base)))
 
 
 def _apply(spark, base, ops):
@@ -71,20 +72,30 @@ def mart_as_streamed(goods: DataFrame, goods_changes: DataFrame, sales_changes:
     return mt.merge_mart(mt.empty_mart(goods.sparkSession), deltas), rejects
 
 
-def current_goods(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
-    """Goods after the catalog feed: latest change per good by (ts, seq); deletes remove it."""
-    latest = (ch.committed(goods_changes, dedupe=False).filter(F.col("op").isin("I", "U", "D"))
-              .withColumn("goods_id", ch.row_key("goods_id")).filter(F.col("goods_id").isNotNull())
-              .groupBy("goods_id").agg(F.max_by(F.struct("op", "after"), F.struct("ts", "seq")).alias("_l")))
+def latest_goods(goods_changes: DataFrame) -> DataFrame:
+    """The last committed change of each good by (ts, seq), as ``goods_id`` and ``last``."""
+    rows = (ch.committed(goods_changes, dedupe=False).filter(F.col("op").isin("I", "U", "D"))
+            .withColumn("goods_id", ch.row_key("goods_id")).filter(F.col("goods_id").isNotNull()))
+    return rows.groupBy("goods_id").agg(
+        F.max_by(F.struct("ts", "seq", "op", "after"), F.struct("ts", "seq")).alias("last"))
+
+
+def goods_after(goods: DataFrame, latest: DataFrame) -> DataFrame:
+    """Goods with their last changes applied; deletes remove a good."""
     joined = goods.join(latest, "goods_id", "full")
-    op = F.col("_l.op")
+    op = F.col("last.op")
     return (joined.filter(op.isNull() | (op != "D"))
             .select("goods_id",
-                    F.when(op.isNull(), F.col("good_name")).otherwise(F.col("_l.after.good_name")).alias("good_name"),
-                    F.when(op.isNull(), F.col("good_price")).otherwise(F.col("_l.after.good_price"))
+                    F.when(op.isNull(), F.col("good_name")).otherwise(F.col("last.after.good_name")).alias("good_name"),
+                    F.when(op.isNull(), F.col("good_price")).otherwise(F.col("last.after.good_price"))
                     .alias("good_price")))
 
 
+def current_goods(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
+    """Goods after the catalog feed: latest change per good by (ts, seq); deletes remove it."""
+    return goods_after(goods, latest_goods(goods_changes))
+
+
 def mart_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Drift per goods name between the streamed mart and a fresh report at current prices."""
     goods, goods_changes, sales_changes = _tables(spark, base, "goods", "goods_changes", "sales_changes")
@@ -112,6 +123,39 @@ def snapshot_as_of(spark: SparkSession, base: str, versions="latest") -> DataFra
     return ch.sales_as_of(sales_changes, versions)
 
 
+def sales_strict_apply(spark: SparkSession, base: str) -> DataFrame:
+    """The sales table when a transaction with one bad row is refused whole.
+
+    Refused changes are written aside with the rules that their transaction broke. The table is published
+    only after a last count during its write finds no row that breaks a rule.
+    """
+    goods, sales_changes = _tables(spark, base, "goods", "sales_changes")
+    accepted, refused = split_transactions(ch.committed(sales_changes), goods)
+    write_parquet(refused, new_work_dir(spark, "sales_refused"))
+    rows = references(merge_states(partial_state(accepted)), ["good_id"], goods, "goods_id", "_unknown_good")
+    return replace_checked(spark, "sales_strict", rows, sales_rules(F.col), ["_unknown_good"])
+
+
+def sales_rules(field) -> list[tuple[str, Column]]:
+    """The rules of a sales row, each TRUE when broken. ``field`` gives a column of the row by name."""
+    return [("good_fk", F.col("_unknown_good")), ("qty_positive", field("sales_qty") <= 0),
+            ("not_null", field("sales_id").isNull())]
+
+
+def split_transactions(changes: DataFrame, goods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Changes of transactions that break no rule, and the others with the ``rules`` their transaction broke.
+
+    A transaction is a (source, txn_id). Inserts and updates are checked by their after image.
+    """
+    checked = references(changes.withColumn("_good", F.col("after.good_id")), ["_good"], goods, "goods_id", "_unknown_good")
+    rules = failed_rules(sales_rules(lambda name: F.col(f"after.{name}")))
+    broken = (checked.filter(F.col("op").isin("I", "U")).select("source", "txn_id", F.explode(rules).alias("rule"))
+              .groupBy("source", "txn_id").agg(F.sort_array(F.collect_set("rule")).alias("rules")))
+    broken = save_version(changes.sparkSession, broken, "refused_transactions")
+    return (changes.join(broken, ["source", "txn_id"], "left_anti"),
+            changes.join(broken, ["source", "txn_id"]).select(*changes.columns, "rules"))
+
+
 # Reference SQL (DuckDB dialect, tables registered under their names) stating what the jobs return.
 
 CURRENT_SALES_SQL = """

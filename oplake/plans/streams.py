@@ -1,11 +1,15 @@
 """Streaming jobs: each reads a table as a file stream, runs until caught up, returns the result.
 
-Outputs and state live under the session's work folder; every job keeps a
-checkpoint, so running it again resumes after the last finished batch.
+Every job takes a ``state`` folder for its outputs, state and checkpoint. Called again with the same
+folder, it resumes after the last finished batch and returns the result over all files so far.
+Without one it starts anew in a fresh folder under the session's work folder.
 Batch logic reuses the batch operators.
 """
 from __future__ import annotations
 
+from urllib.parse import quote
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +24,8 @@ from oplake.streaming import core
 from oplake.streaming import replica as rp
 
 
-def _dirs(spark, name):
-    root = new_work_dir(spark, name)
+def _dirs(spark, name, state):
+    root = state.rstrip("/") if state else new_work_dir(spark, name)
     return root, f"{root}/_checkpoint"
 
 
@@ -42,8 +46,8 @@ SAMPLE_SCHEMA = ("run string, line_no int, time_s double, tps double, lat_ms dou
                                    "stddev_ms double, failed bigint")
 
 
-def bench_progress_stream(spark: SparkSession, base: str) -> DataFrame:
-    root, cp = _dirs(spark, "bench_progress_stream")
+def bench_progress_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    root, cp = _dirs(spark, "bench_progress_stream", state)
     parse_progress_stream(stream_table(spark, base, "bench_lines"), root, cp)
     return core.read_all(spark, f"{root}/samples", SAMPLE_SCHEMA).dropDuplicates(["run", "line_no"])
 
@@ -64,8 +68,8 @@ def parse_server_log_stream(stream: DataFrame, out: str, checkpoint: str, on_rec
     core.run_until_caught_up(stream, process, checkpoint)
 
 
-def server_log_stream(spark: SparkSession, base: str) -> DataFrame:
-    root, cp = _dirs(spark, "server_log_stream")
+def server_log_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    root, cp = _dirs(spark, "server_log_stream", state)
     parse_server_log_stream(stream_table(spark, base, "server_log"), root, cp)
     return core.read_all(spark, f"{root}/records", RECORD_SCHEMA).dropDuplicates(["file_name", "line_no"])
 
@@ -89,8 +93,8 @@ def wait_alerts(records: DataFrame, threshold_ms: float) -> DataFrame:
     return alerts.filter(F.col("waited_ms") > threshold_ms)
 
 
-def lock_wait_alerts_stream(spark: SparkSession, base: str, threshold_ms: float = 10000.0) -> DataFrame:
-    root, cp = _dirs(spark, "lock_wait_alerts")
+def lock_wait_alerts_stream(spark: SparkSession, base: str, threshold_ms: float = 10000.0, state: str | None = None) -> DataFrame:
+    root, cp = _dirs(spark, "lock_wait_alerts", state)
 
     def alert(records, batch_id):
         core.append_batch(wait_alerts(records, threshold_ms), f"{root}/alerts", batch_id)
@@ -153,13 +157,13 @@ def follow_ledger(stream: DataFrame, out: str, checkpoint: str, tracker: core.Ba
     core.run_until_caught_up(stream, process, checkpoint)
 
 
-def transfers_ledger_stream(spark: SparkSession, base: str) -> DataFrame:
-    root, cp = _dirs(spark, "transfers_ledger")
-    tracker = core.BatchTracker()
-    follow_ledger(stream_table(spark, base, "transfers"), root, cp, tracker)
-    if tracker.last is None:
+def transfers_ledger_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    root, cp = _dirs(spark, "transfers_ledger", state)
+    follow_ledger(stream_table(spark, base, "transfers"), root, cp)
+    last = core.last_finished(spark, cp)
+    if last is None:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return core.read_batch(spark, f"{root}/ledger", tracker.last, LEDGER_SCHEMA).dropDuplicates(["acc_no"])
+    return core.read_batch(spark, f"{root}/ledger", last, LEDGER_SCHEMA).dropDuplicates(["acc_no"])
 
 
 WINDOW_SCHEMA = ("server string, window_start timestamp, transactions bigint, tps double, "
@@ -182,8 +186,8 @@ def windows_stream(stream: DataFrame, out: str, checkpoint: str, lateness: str,
     core.run_until_caught_up(stats, process, checkpoint, output_mode="update")
 
 
-def throughput_windows_stream(spark: SparkSession, base: str, lateness: str = "400 days") -> DataFrame:
-    root, cp = _dirs(spark, "throughput_windows")
+def throughput_windows_stream(spark: SparkSession, base: str, lateness: str = "400 days", state: str | None = None) -> DataFrame:
+    root, cp = _dirs(spark, "throughput_windows", state)
     windows_stream(stream_table(spark, base, "transfers"), f"{root}/windows", cp, lateness)
     rows = core.read_all(spark, f"{root}/windows", WINDOW_SCHEMA)
     return core.latest_by_batch(rows, ["server", "window_start"])
@@ -213,36 +217,46 @@ def follow_feed(stream: DataFrame, state_root: str, checkpoint: str, since=None,
     return query
 
 
-def cdc_subscribe(spark: SparkSession, base: str) -> DataFrame:
+def cdc_subscribe(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Replica following the sales feed from each source's middle version, without copying old rows."""
-    root, cp = _dirs(spark, "replica")
-    since = mid_versions(read_table(spark, base, "sales_changes"))
+    root, cp = _dirs(spark, "replica", state)
+    since = core.kept(mid_versions(read_table(spark, base, "sales_changes")), f"{root}/since")
     follow_feed(stream_table(spark, base, "sales_changes"), f"{root}/state", cp, since)
     return rp.merge_states(core.read_all(spark, f"{root}/state", STATE))
 
 
-def cdc_subscribe_snapshot(spark: SparkSession, base: str) -> DataFrame:
+def cdc_subscribe_snapshot(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Replica that copies the state at each source's middle version, then follows later changes."""
-    root, cp = _dirs(spark, "replica_snapshot")
+    root, cp = _dirs(spark, "replica_snapshot", state)
     changes = read_table(spark, base, "sales_changes")
-    v = mid_versions(changes)
+    v = core.kept(mid_versions(changes), f"{root}/since")
     at_v = ch.committed(changes).join(F.broadcast(v), "source").filter(F.col("version") <= F.col("as_of"))
-    core.append_batch(rp.snapshot_state(at_v.drop("as_of")), f"{root}/state")
+    core.kept(rp.snapshot_state(at_v.drop("as_of")), f"{root}/state/attempt=snapshot")
     follow_feed(stream_table(spark, base, "sales_changes"), f"{root}/state", cp, v, updates_insert=True)
     return rp.merge_states(core.read_all(spark, f"{root}/state", STATE))
 
 
-def cdc_fan_in(spark: SparkSession, base: str) -> DataFrame:
-    """One replica following each source as its own stream with its own checkpoint."""
-    root, _ = _dirs(spark, "replica_fan_in")
-    sources = [r["source"] for r in read_table(spark, base, "sales_changes").select("source").distinct().collect()]
-    running = []
-    for i, source in enumerate(sorted(sources)):
+def cdc_fan_in(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """One replica following each source as its own stream with its own checkpoint.
+
+    A stream that fails stops none of the others. The error that names it comes after they have caught up,
+    and a next call with the same ``state`` goes on from each stream's own checkpoint.
+    """
+    root, _ = _dirs(spark, "replica_fan_in", state)
+    running = {}
+    for row in read_table(spark, base, "sales_changes").select("source").distinct().collect():
+        source = row["source"]
         feed = stream_table(spark, base, "sales_changes").filter(F.col("source") == source)
-        running.append(follow_feed(feed, f"{root}/state", f"{root}/_checkpoint/feed={i}", updates_insert=True,
-                                   wait=False))
-    for query in running:
-        query.awaitTermination()
+        running[source] = follow_feed(feed, f"{root}/state", f"{root}/_checkpoint/source={quote(source, safe='')}",
+                                      updates_insert=True, wait=False)
+    failed = {}
+    for source, query in running.items():
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            failed[source] = error
+    if failed:
+        raise RuntimeError(f"streams of these sources failed: {sorted(failed)}") from next(iter(failed.values()))
     return rp.merge_states(core.read_all(spark, f"{root}/state", STATE))
 
 
@@ -254,7 +268,7 @@ MART_SCHEMA = f"good_name string, sum_sale {mt.MART_TYPE}, has_insert boolean"
 
 
 def maintain_mart(stream: DataFrame, goods: DataFrame, goods_changes: DataFrame, root: str, checkpoint: str,
-                  tracker: core.BatchTracker) -> None:
+                  tracker: core.BatchTracker | None = None) -> None:
     """Keep the revenue mart current from the sales change stream, one mart version per batch.
 
     A batch's committed changes not applied by an earlier batch (by source and
@@ -292,19 +306,20 @@ def maintain_mart(stream: DataFrame, goods: DataFrame, goods_changes: DataFrame,
         prev = (core.read_batch(spark, f"{root}/mart", batch_id - 1, MART_SCHEMA).dropDuplicates(["good_name"])
                 if batch_id > 0 else spark.createDataFrame([], MART_SCHEMA))
         core.append_batch(mt.merge_state(prev, deltas), f"{root}/mart", batch_id)
-        tracker.done(batch_id)
+        if tracker:
+            tracker.done(batch_id)
 
     core.run_until_caught_up(stream, process, checkpoint)
 
 
-def mart_stream(spark: SparkSession, base: str) -> DataFrame:
-    root, cp = _dirs(spark, "mart_stream")
-    tracker = core.BatchTracker()
+def mart_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    root, cp = _dirs(spark, "mart_stream", state)
     maintain_mart(stream_table(spark, base, "sales_changes"), read_table(spark, base, "goods"),
-                  read_table(spark, base, "goods_changes"), root, cp, tracker)
-    if tracker.last is None:
+                  read_table(spark, base, "goods_changes"), root, cp)
+    last = core.last_finished(spark, cp)
+    if last is None:
         return mt.empty_mart(spark)
-    return mt.visible(core.read_batch(spark, f"{root}/mart", tracker.last, MART_SCHEMA).dropDuplicates(["good_name"]))
+    return mt.visible(core.read_batch(spark, f"{root}/mart", last, MART_SCHEMA).dropDuplicates(["good_name"]))
 
 
 # ---------------------------------------------------------------- compaction

@@ -5,7 +5,9 @@ new folder and the catalog name is pointed at it. Old folders are left alone.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,16 +29,39 @@ def save_version(spark: SparkSession, df: DataFrame, name: str, partition_by=Non
     return spark.read.parquet(path)
 
 
+def _point(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make a catalog name stand for the written files of a folder; an older folder is left alone."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def create_table_as(spark: SparkSession, name: str, query: DataFrame, path: str | None = None) -> DataFrame:
     """``DROP TABLE IF EXISTS name; CREATE TABLE name AS query``, returning the table read back.
 
-    The table is external and lives in a fresh folder, so dropping the old one
-    removes only its catalog entry.
+    The table is external and lives in a fresh folder. The name moves to it only once the query has been
+    written, so a query that fails leaves the old table in place.
     """
-    path = path or new_work_dir(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    query.write.format("parquet").option("path", path).saveAsTable(name)
-    return spark.table(name)
+    return _point(spark, name, write_parquet(query, path or new_work_dir(spark, name)))
+
+
+class RuleViolation(ValueError):
+    """A write was refused because rows break declared rules."""
+
+
+def replace_checked(spark: SparkSession, name: str, rows: DataFrame, checks: Sequence[tuple[str, Column]],
+                    drop: Sequence[str] = ()) -> DataFrame:
+    """Replace a table only if no row breaks a rule; else raise ``RuleViolation``, which names the rules.
+
+    Each check is TRUE when its rule is broken. Broken rules are counted while the rows are written, in one
+    pass. Columns in ``drop`` serve the checks alone. After a refusal the name still stands for the old table.
+    """
+    counts = Observation()
+    watched = rows.observe(counts, *[F.count_if(F.coalesce(broken, F.lit(False))).alias(rule) for rule, broken in checks])
+    path = write_parquet(watched.drop(*drop), new_work_dir(spark, name))
+    found = {rule: n for rule, n in counts.get.items() if n}
+    if found:
+        raise RuleViolation(f"{name} not replaced, rows that break rules: {found}")
+    return _point(spark, name, path)
 
 
 def conform(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:

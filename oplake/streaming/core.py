@@ -49,6 +49,19 @@ class BatchTracker:
         self.last = batch_id if self.last is None else max(self.last, batch_id)
 
 
+def last_finished(spark: SparkSession, checkpoint: str) -> int | None:
+    """The latest batch that a checkpoint records as finished, by this run or an earlier one."""
+    commits = spark.read.text(f"{checkpoint}/commits").select(F.expr("try_cast(_metadata.file_name AS bigint)").alias("n"))
+    return commits.agg(F.max("n")).first()[0]
+
+
+def kept(frame: DataFrame, path: str) -> DataFrame:
+    """A table as the first run of a stream wrote it; later runs read what is there."""
+    spark = frame.sparkSession
+    frame.write.mode("ignore").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def start_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                           output_mode: str = "append"):
     """Start processing everything available now in micro-batches; the query stops when caught up."""
