@@ -147,10 +147,14 @@ def compact(changes: DataFrame, key: str, horizon) -> DataFrame:
                        "source", "left")
     old = log.filter(F.col("_h").isNotNull() & (F.col("version") <= F.col("_h")))
     new = log.filter(F.col("_h").isNull() | (F.col("version") > F.col("_h")))
-    old = after_last_truncate(old).filter(F.col("op") != "T").withColumn("_key", row_key(key))
-    keep = (old.groupBy("source", "_key").agg(F.max_by(F.struct(*changes.columns), "seq").alias("_r"))
+    return last_changes(old.drop("_h"), key).unionByName(new.drop("_h"))
+
+
+def last_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The change that each present row was left by, which is all that later reads need of a log."""
+    rows = after_last_truncate(changes).filter(F.col("op") != "T").withColumn("_key", row_key(key))
+    return (rows.groupBy("source", "_key").agg(F.max_by(F.struct(*changes.columns), "seq").alias("_r"))
             .select("_r.*").filter(F.col("op") != "D"))
-    return keep.unionByName(new.drop("_h"))
 
 
 def change_problems(changes: DataFrame, key: str) -> Column:

@@ -27,6 +27,22 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
             .drop("_part", "_local", "_first", "_offset"))
 
 
+def running_sum(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """Sum of ``amount`` over all rows up to each one, in a total order, without a single-partition window.
+
+    Works like ``with_positions``: one stored, sorted copy, a sum within each of its partitions, and the
+    totals of the partitions before.
+    """
+    path = new_work_dir(df.sparkSession, "running_sum")
+    df.orderBy(*order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path)
+    parts = placed.groupBy("_part").agg(F.sum(amount).alias("_total"))
+    before = parts.select("_part", (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (placed.withColumn("_within", F.sum(amount).over(within)).join(F.broadcast(before), "_part")  # one row per partition
+            .withColumn(name, F.col("_before") + F.col("_within")).drop("_part", "_before", "_within"))
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], name: str = "rank",
           partition_by: list[str] | None = None) -> DataFrame:
     """First k rows per group (or overall) in a total order, with rank 1..k.

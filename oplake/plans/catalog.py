@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from oplake.operators import profile as pf
 from oplake.plans.flights import flights_extended
-from oplake.sources.catalog import create_table_as, insert_select
+from oplake.sources.catalog import create_table_as, insert_select, save_version
 from oplake.sources.tables import TABLES, read_table, table_path
 
 
@@ -49,6 +49,11 @@ def column_profile(spark: SparkSession, base: str, table: str = "flights") -> Da
     return pf.column_profile(read_table(spark, base, table))
 
 
+def column_distribution(spark: SparkSession, base: str, table: str = "transfers") -> DataFrame:
+    """Common values and histogram bounds of a table's columns, stored as a table, to spot skew before joins."""
+    return save_version(spark, pf.column_distribution(read_table(spark, base, table)), f"{table}_distribution")
+
+
 def column_profile_approx(spark: SparkSession, base: str, table: str = "sales_changes") -> DataFrame:
     return pf.column_profile_approx(read_table(spark, base, table))
 

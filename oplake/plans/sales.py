@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oplake.operators import changes as ch
 from oplake.operators import mart as mt
 from oplake.operators.constraints import failed_rules, references
+from oplake.operators.snapshots import differences, store_snapshots, stored_state
 from oplake.sources.catalog import create_table_as, replace_checked, save_version, write_parquet
 from oplake.sources.tables import read_table
 from oplake.session import new_work_dir
@@ -123,6 +124,26 @@ def snapshot_as_of(spark: SparkSession, base: str, versions="latest") -> DataFra
     return ch.sales_as_of(sales_changes, versions)
 
 
+def sales_version_diff(spark: SparkSession, base: str, v1: dict[str, int] | None = None,
+                       v2: dict[str, int] | None = None, slices: int = 8) -> DataFrame:
+    """What changed in the sales table between two versions per source: rows added, removed and changed.
+
+    By default from half of each source's highest version to the highest. Both states are read from stored
+    snapshots, ``slices`` of them over the log.
+    """
+    (sales_changes,) = _tables(spark, base, "sales_changes")
+    # One row per publisher.
+    highest = {r["source"]: r["v"] for r in ch.committed(sales_changes, dedupe=False).groupBy("source")
+               .agg(F.max("version").alias("v")).collect()}
+    v2 = v2 or highest
+    v1 = v1 or {source: v // 2 for source, v in highest.items()}
+    every = max(highest.values(), default=0) // slices + 1
+    root = new_work_dir(spark, "sales_snapshots")
+    store_snapshots(sales_changes, "sales_id", root, every)
+    old, new = (stored_state(spark, root, sales_changes.schema, every, "sales_id", ch.SALES_FIELDS, v) for v in (v1, v2))
+    return differences(old, new, ["source", "sales_id"], ch.SALES_FIELDS)
+
+
 def sales_strict_apply(spark: SparkSession, base: str) -> DataFrame:
     """The sales table when a transaction with one bad row is refused whole.
 
