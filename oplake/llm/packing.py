@@ -29,7 +29,7 @@ def pieces(docs: DataFrame, ranks: str, length: int) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode, rows = encoder(vocabulary.value).encode, []
+        encode, rows = encoder(vocabulary.value).encode_marked, []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             ids = encode(text or "") + bytes(4)
             count = len(ids) // 4
@@ -70,7 +70,7 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, slack: int = 8) -> Dat
     """Place every document's tokens in sequences of at most ``length``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``ranks`` is the path of a
-    byte-level BPE vocabulary. Null texts count as empty; every document ends with id 0, so none
+    byte-level BPE vocabulary; ``<|endoftext|>`` in a text is one token. Null texts count as empty; every document ends with id 0, so none
     is lost. Only documents longer than a sequence are cut, and only their first piece is shorter
     than one. Sequences with at most ``slack`` free tokens are final at once.
 

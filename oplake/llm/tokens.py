@@ -9,6 +9,7 @@ import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 REMEMBERED = 200_000
 _SPACES = re.compile(r"\s | \s")
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
@@ -43,6 +44,10 @@ class Encoder:
             out.append(ids)
         return b"".join(out)
 
+    def encode_marked(self, text: str) -> bytes:
+        """Like ``encode``, but the end-of-text mark within a text becomes its own id, that after all ranks."""
+        return np.array(self.size, "<u4").tobytes().join(map(self.encode, text.split(END_OF_TEXT)))
+
     def decode(self, ids: np.ndarray) -> str:
         return self.bpe.decode_bytes(ids.tolist()).decode()
 

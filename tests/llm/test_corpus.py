@@ -152,8 +152,8 @@ def test_mixture_reaches_targets(docs, rows, empty):
 def test_flow_repeats_only_when_a_quota_needs_it():
     assert capped_targets([10, 100], [5, 1], 90, 2) == [20.0, 70.0]
     # The shared pattern helps the small source first, so that fewer words repeat.
-    assert route([((0,), 10), ((0, 1), 30), ((1,), 50)], [30, 50], 2) == [10, 20, 50] or sum(
-        route([((0,), 10), ((0, 1), 30), ((1,), 50)], [30, 50], 2)) == 80
+    given = route([((0,), 10), ((0, 1), 30), ((1,), 50)], [30, 50], 2)
+    assert sum(given) == 80 and all(g <= most for g, most in zip(given, (10, 30, 50), strict=True))  # no word twice
     assert route([((0,), 10)], [15], 2) == [15]
 
 
@@ -161,12 +161,15 @@ def test_packing_keeps_every_token(docs, rows, empty):
     from tokenizers import Tokenizer
 
     public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    public.encode_special_tokens = True
+    marked = [(10**6, "one<|endoftext|> two <|endoftext|><|endoftext|>"), (10**6 + 1, "<|endoftext|>")]
+    docs = docs.select("doc_id", "text").unionAll(docs.sparkSession.createDataFrame(marked, "doc_id long, text string"))
     got = pack(docs, ranks_path(), length=256).collect()
-    for i, text, *_ in rows:
+    for i, text, *_ in [*rows, *marked]:
         ids = [*public.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted({(r.piece, r.start, r.length) for r in got if r.doc_id == i})
         assert sum(r[2] for r in own) == len(ids) and all(r[2] == 256 for r in own[1:])
+        assert all(r.ids_crc32 == zlib.crc32(np.array(ids[r.start:r.start + r.length], "<u4").tobytes())
+                   for r in got if r.doc_id == i)
     used = {}
     for r in sorted(got, key=lambda r: r.offset):
         assert used.get(r.sequence_id, 0) == r.offset
