@@ -16,6 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oplake.operators.relational import as_of_join
+
 OPS = ("I", "U", "D", "T")
 
 
@@ -218,13 +220,11 @@ def feed_problems(changes: DataFrame, key: str) -> DataFrame:
 
     An insert of a row that is there has the problem ``exists``, a change of one that is not has
     ``absent``, and one whose before image is not the row's state has ``differs``. Takes accepted,
-    well-formed changes.
+    well-formed changes. A row's state ends at the next truncate of its source.
     """
     rows = committed(changes)
-    cuts = rows.filter(F.col("op") == "T").groupBy("source").agg(F.collect_list("seq").alias("_cuts"))
-    past_cuts = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col("seq"))), F.lit(0))
-    rows = (rows.filter(F.col("op") != "T").join(cuts, "source", "left").withColumn(key, row_key(key))
-            .withColumn("_epoch", F.when(F.col("_cuts").isNull(), 0).otherwise(past_cuts)))
+    cuts = rows.filter(F.col("op") == "T").select("source", "seq", F.col("seq").alias("_epoch"))
+    rows = as_of_join(rows.filter(F.col("op") != "T").withColumn(key, row_key(key)), cuts, ["source"], "seq", "_epoch")
     w = Window.partitionBy("source", key).orderBy("seq")
     there = F.lag("_epoch").over(w).eqNullSafe(F.col("_epoch")) & (F.lag("op").over(w) != "D")
     rows = rows.withColumn("_there", F.coalesce(there, F.lit(False))).withColumn("_state", F.lag("after").over(w))

@@ -285,8 +285,8 @@ def lock_waits_by_table(records: DataFrame) -> DataFrame:
         F.sum("waited_ms").alias("total_wait_ms"), F.max("waited_ms").alias("max_wait_ms"))
 
 
-def lock_waits_with_table(records: DataFrame) -> DataFrame:
-    """Lock wait episodes and the table that their closing record, else the opening one, names.
+def lock_wait_events(records: DataFrame) -> DataFrame:
+    """The records that open or close a lock wait, with what they say about it.
 
     One regular expression classifies the three kinds of wait records in a
     single pass; holder and statement come from the same pid's next DETAIL and
@@ -299,17 +299,27 @@ def lock_waits_with_table(records: DataFrame) -> DataFrame:
 
     kind = F.element_at(F.create_map(*[F.lit(v) for kv in WAIT_KINDS.items() for v in kv]), x(2))
     holder = F.regexp_extract("_next_detail", HOLDER, 1)
-    events = (_next_of_pid(records).filter((F.col("level") == "LOG") & msg.rlike(WAIT_EVENT))
-              .select("server", x(1).cast("int").alias("pid"), x(4).cast("long").alias("txn"),
-                      x(3).alias("lock_mode"), "log_ts", x(5).cast("double").alias("after_ms"), kind.alias("kind"),
-                      F.when(holder != "", holder.cast("int")).alias("holder_pid"),
-                      F.col("_next_statement").alias("statement"), F.col("_table").alias("table_name")))
+    return (_next_of_pid(records).filter((F.col("level") == "LOG") & msg.rlike(WAIT_EVENT))
+            .select("server", x(1).cast("int").alias("pid"), x(4).cast("long").alias("txn"),
+                    x(3).alias("lock_mode"), "log_ts", x(5).cast("double").alias("after_ms"), kind.alias("kind"),
+                    F.when(holder != "", holder.cast("int")).alias("holder_pid"),
+                    F.col("_next_statement").alias("statement"), F.col("_table").alias("table_name")))
+
+
+def lock_waits_with_table(records: DataFrame) -> DataFrame:
+    """Lock wait episodes and the table that their closing record, else the opening one, names."""
+    events = lock_wait_events(records)
     opening = F.col("kind") == "open"
     detail = F.struct("lock_mode", "log_ts", "after_ms", "kind", "holder_pid", "statement", "table_name")
     per_wait = events.groupBy("server", "pid", "txn").agg(
         F.min_by(F.when(opening, detail), F.when(opening, F.col("log_ts"))).alias("o"),
         F.max_by(F.when(~opening, detail), F.when(~opening, F.col("log_ts"))).alias("c"))
-    return per_wait.select(
+    return wait_episodes(per_wait)
+
+
+def wait_episodes(waits: DataFrame) -> DataFrame:
+    """One row per wait from its opening record ``o`` and its closing record ``c``, either of which may be NULL."""
+    return waits.select(
         "server", "pid", "txn", F.coalesce("o.lock_mode", "c.lock_mode").alias("lock_mode"),
         F.col("o.log_ts").alias("start_ts"), F.col("c.log_ts").alias("end_ts"),
         F.coalesce("c.kind", F.lit("open")).alias("outcome"), F.col("c.after_ms").alias("waited_ms"),
@@ -411,31 +421,37 @@ def lock_blocking_chains(blockers: DataFrame) -> DataFrame:
         def blockers_of(p):
             return graph.get(p, [])
 
-        def longest_to_root(p, roots):
-            best, stack = None, [(p, 0, frozenset([p]))]
-            while stack:
-                node, length, seen = stack.pop()
-                if node in roots and length > 0 and (best is None or length > best):
-                    best = length
-                for nxt in blockers_of(node):
-                    if nxt not in seen:
-                        stack.append((nxt, length + 1, seen | {nxt}))
-            return best
-
-        server, snap = pdf["server"].iloc[0], pdf["snap_ts"].iloc[0]
-        rows = []
-        for p, direct in graph.items():
-            if not direct:
-                continue
-            reach, todo = set(), list(direct)
+        def reached_from(p):
+            reach, todo = set(), list(blockers_of(p))
             while todo:
                 q = todo.pop()
                 if q not in reach:
                     reach.add(q)
                     todo.extend(blockers_of(q))
-            roots = sorted(q for q in reach if not blockers_of(q))
-            rows.append((server, snap, p, sorted(reach), roots,
-                         longest_to_root(p, set(roots)) if roots else None, p in reach))
+            return reach
+
+        reach = {p: reached_from(p) for p in {*graph, *(q for b in graph.values() for q in b)}}
+        depth = {}
+        # Whoever a session waits for, outside its own cycle, reaches fewer sessions and comes first. Paths are
+        # listed only within a cycle.
+        for p in sorted(reach, key=lambda p: len(reach[p] | {p})):
+            cycle = {q for q in reach[p] if p in reach[q]}
+            lengths, todo = [] if blockers_of(p) else [0], [(p, 1, frozenset([p]))]
+            while todo:
+                node, length, seen = todo.pop()
+                for q in blockers_of(node):
+                    if q not in cycle:
+                        lengths += [length + depth[q]] if depth[q] is not None else []
+                    elif q not in seen:
+                        todo.append((q, length + 1, seen | {q}))
+            depth[p] = max(lengths, default=None)
+
+        server, snap = pdf["server"].iloc[0], pdf["snap_ts"].iloc[0]
+        rows = []
+        for p in graph:
+            if blockers_of(p):
+                roots = sorted(q for q in reach[p] if not blockers_of(q))
+                rows.append((server, snap, p, sorted(reach[p]), roots, depth[p], p in reach[p]))
         return rows
 
     def chains(batches):

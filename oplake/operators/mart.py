@@ -17,10 +17,11 @@ good rejects the change.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oplake.operators.changes import committed, current_sales
+from oplake.operators.relational import as_of_join
 
 MART_TYPE = "decimal(16,2)"
 
@@ -125,68 +126,24 @@ def merge_mart(mart: DataFrame, deltas: DataFrame) -> DataFrame:
     return visible(merge_state(mart.withColumn("has_insert", F.lit(True)), deltas))
 
 
-def price_intervals(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
-    """Price validity intervals per good: (goods_id, price, valid_from, valid_to).
+def price_changes(goods: DataFrame, goods_changes: DataFrame) -> DataFrame:
+    """When each good took which price: (good_id, ts, price).
 
-    From committed I/U catalog changes with a non-NULL new price; the latest
-    change by (ts, seq) wins at equal ts. ``valid_to`` is NULL for the price
-    still in force. Before its first change a good has its goods-table price,
-    from ``valid_from`` NULL.
+    From committed I/U catalog changes with a non-NULL new price; the latest by seq wins at equal ts.
+    The price of the goods table has no ``ts``: it held before the first change.
     """
-    ch = (committed(goods_changes, dedupe=False)
-          .filter(F.col("op").isin("I", "U") & F.col("after.good_price").isNotNull())
-          .select(F.col("after.goods_id").alias("goods_id"), "ts", "seq",
-                  F.col("after.good_price").alias("price")))
-    per_ts = ch.groupBy("goods_id", "ts").agg(F.max_by("price", "seq").alias("price"))
-    w = Window.partitionBy("goods_id").orderBy("ts")
-    changed = per_ts.select("goods_id", "price", F.col("ts").alias("valid_from"),
-                            F.lead("ts").over(w).alias("valid_to"))
-    first = per_ts.groupBy("goods_id").agg(F.min("ts").alias("valid_to"))
-    base = (goods.select("goods_id", F.col("good_price").alias("price"))
-            .join(first, "goods_id", "left").withColumn("valid_from", F.lit(None).cast("timestamp")))
-    return changed.unionByName(base.select("goods_id", "price", "valid_from", "valid_to"))
-
-
-def price_at(rows: DataFrame, intervals: DataFrame, bucket_hours: int = 24 * 7) -> DataFrame:
-    """As-of lookup: each row (with good_id, ts) gets the price in force at its ts.
-
-    A range join made equi-joinable: closed intervals are exploded into the
-    time buckets they overlap and left-joined on (good, bucket) with the range
-    as a residual condition; intervals of a good do not overlap, so a row
-    meets at most one. The open-ended intervals (the price before the first
-    change and the price still in force) are one row per good, joined once.
-    """
-    secs = bucket_hours * 3600
-
-    def bucket(c):
-        return F.floor(F.unix_seconds(c) / secs)
-
-    closed = (intervals.filter(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
-              .select(F.col("goods_id").alias("_g"), F.col("price").alias("_p1"), "valid_from", "valid_to",
-                      F.explode(F.sequence(bucket(F.col("valid_from")), bucket(F.col("valid_to")))).alias("_b")))
-    keyed = rows.withColumn("_bucket", bucket(F.col("ts")))
-    cond = ((keyed.good_id == closed._g) & (keyed._bucket == closed._b) & (keyed.ts >= closed.valid_from)
-            & (keyed.ts < closed.valid_to))
-    with_closed = keyed.join(closed, cond, "left").drop("_g", "_b", "valid_from", "valid_to", "_bucket")
-    ends = (intervals.filter(F.col("valid_from").isNull() | F.col("valid_to").isNull())
-            .groupBy(F.col("goods_id").alias("good_id"))
-            .agg(F.max(F.when(F.col("valid_from").isNull(), F.col("price"))).alias("_p0"),
-                 F.max(F.when(F.col("valid_from").isNull(), F.col("valid_to"))).alias("_to0"),
-                 F.max(F.when(F.col("valid_from").isNull(), F.lit(True))).alias("_has0"),
-                 F.max(F.when(F.col("valid_to").isNull(), F.col("price"))).alias("_p2"),
-                 F.max(F.when(F.col("valid_to").isNull(), F.col("valid_from"))).alias("_from2")))
-    out = with_closed.join(ends, "good_id", "left")
-    price = F.coalesce(
-        F.col("_p1"),
-        F.when(F.col("_from2").isNotNull() & (F.col("ts") >= F.col("_from2")), F.col("_p2")),
-        F.when(F.col("_has0") & (F.col("_to0").isNull() | (F.col("ts") < F.col("_to0"))), F.col("_p0")))
-    return out.withColumn("price", price).drop("_p1", "_p0", "_to0", "_has0", "_p2", "_from2")
+    changed = (committed(goods_changes, dedupe=False)
+               .filter(F.col("op").isin("I", "U") & F.col("after.good_price").isNotNull())
+               .select(F.col("after.goods_id").alias("good_id"), "ts", "seq", F.col("after.good_price").alias("price")))
+    start = goods.select(F.col("goods_id").alias("good_id"), F.col("good_price").alias("price"))
+    return (changed.unionByName(start, allowMissingColumns=True).groupBy("good_id", "ts")
+            .agg(F.max_by("price", F.struct("seq", "price")).alias("price")))
 
 
 def price_history(goods: DataFrame, goods_changes: DataFrame, sales_changes: DataFrame) -> DataFrame:
     """Each committed sales change valued at the price in force at its commit time."""
     d = row_deltas(sales_changes)
-    valued = price_at(d, price_intervals(goods, goods_changes))
+    valued = as_of_join(d, price_changes(goods, goods_changes), ["good_id"], "ts", "price")
     return valued.select("source", "seq", "op", "sales_id", "good_id", "price",
                          (F.col("price") * F.col("qty_delta")).cast("decimal(24,2)").alias("delta"), "ts")
 

@@ -43,6 +43,40 @@ def running_sum(df: DataFrame, order: list[Column], amount: str, name: str) -> D
             .withColumn(name, F.col("_before") + F.col("_within")).drop("_part", "_before", "_within"))
 
 
+def as_of_join(rows: DataFrame, events: DataFrame, by: list[str], at: str, value: str) -> DataFrame:
+    """Each row with the ``value`` of the latest event of its key at or before it; NULL if there is none.
+
+    Both sides have the columns ``by`` and ``at``. A key has one event at a time at most, and an event
+    whose ``at`` is NULL holds from the beginning.
+
+    Rows and events are sorted together into ranges of (key, time) of even size and stored once. Within a
+    range the latest event is carried forward; into the next range goes the last one of those before, one
+    row per range. So a key with most of the rows is spread over all tasks like any other.
+    """
+    path = new_work_dir(rows.sparkSession, "as_of")
+    known = events.filter(" AND ".join(f"{c} IS NOT NULL" for c in by)).select(
+        *by, at, F.struct(*by, F.col(value).alias("_value")).alias("_event"))
+    tagged = rows.select(*by, at, F.struct(*rows.columns).alias("_row")).unionByName(known, allowMissingColumns=True)
+    order = [*(F.col(c) for c in by), F.col(at).asc_nulls_first(), F.col("_row").isNotNull(), F.xxhash64("_row")]
+    tagged.orderBy(*order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    placed = rows.sparkSession.read.parquet(path)
+
+    def latest(event: str, within: Window) -> Column:
+        return F.last(event, ignorenulls=True).over(within)
+
+    last = placed.groupBy("_part").agg(F.max_by("_event", F.when(F.col("_event").isNotNull(), F.struct(*by, at))).alias("_last"))
+    before = last.select("_part", latest("_last", Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+                         .alias("_before"))
+    here = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = (placed.withColumn("_here", latest("_event", here)).filter(F.col("_row").isNotNull())
+               .join(F.broadcast(before), "_part")  # one row per range
+               .withColumn("_found", F.coalesce("_here", "_before")))
+    same = F.lit(True)
+    for c in by:
+        same = same & (F.col(f"_found.{c}") == F.col(c))
+    return carried.select("_row.*", F.when(same, F.col("_found._value")).alias(value))
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], name: str = "rank",
           partition_by: list[str] | None = None) -> DataFrame:
     """First k rows per group (or overall) in a total order, with rank 1..k.

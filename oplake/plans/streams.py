@@ -17,11 +17,13 @@ from oplake.operators import changes as ch
 from oplake.operators import logs as lg
 from oplake.operators import mart as mt
 from oplake.operators.ledger import committed_transfers, legs
+from oplake.operators.relational import as_of_join
 from oplake.plans.changes import mid_versions
 from oplake.session import new_work_dir
 from oplake.sources.tables import read_table, stream_table
 from oplake.streaming import core
 from oplake.streaming import replica as rp
+from oplake.streaming import waits as wt
 
 
 def _dirs(spark, name, state):
@@ -103,6 +105,35 @@ def lock_wait_alerts_stream(spark: SparkSession, base: str, threshold_ms: float
     return core.read_all(spark, f"{root}/alerts", ALERT_SCHEMA).dropDuplicates(["server", "pid", "txn", "end_ts"])
 
 
+def follow_lock_waits(stream: DataFrame, root: str, limit_s: int, lateness: str, keep_s: int) -> None:
+    """Find the wait events of arriving log files, then follow each wait over all files so far."""
+    def keep(records, batch_id):
+        core.append_batch(wt.wait_log(lg.lock_wait_events(records)), f"{root}/events", batch_id)
+
+    parse_server_log_stream(stream, root, f"{root}/_checkpoint", on_records=keep)
+    core.read_all(stream.sparkSession, f"{root}/events", wt.EVENT_SCHEMA)
+    events = (stream.sparkSession.readStream.schema(wt.EVENT_SCHEMA).option("recursiveFileLookup", True)
+              .parquet(f"{root}/events"))
+
+    def process(batch, batch_id):
+        core.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/waits", batch_id)
+
+    core.run_until_caught_up(wt.follow_waits(events, limit_s, lateness, keep_s), process, f"{root}/_checkpoint_waits",
+                             output_mode="update")
+
+
+def lock_waits_stream(spark: SparkSession, base: str, limit_s: int = 3600, lateness: str = "1 day",
+                      keep_s: int = 30 * 86400, state: str | None = None) -> DataFrame:
+    """Lock waits as their log files arrive: closed ones, and those still open after ``limit_s`` seconds.
+
+    See ``oplake.streaming.waits.follow_waits`` for ``lateness`` and ``keep_s``.
+    """
+    root, _ = _dirs(spark, "lock_waits", state)
+    follow_lock_waits(stream_table(spark, base, "server_log"), root, limit_s, lateness, keep_s)
+    waits = core.read_all(spark, f"{root}/waits", f"{wt.WAIT_SCHEMA}, batch_id bigint")
+    return wt.episodes(core.latest_by_batch(waits, wt.KEY))
+
+
 # ---------------------------------------------------------------- ledger and windows
 
 LEG_SCHEMA = "txn_id bigint, acc_no bigint, amount decimal(18,2), leg int, batch_id bigint"
@@ -281,7 +312,7 @@ def maintain_mart(stream: DataFrame, goods: DataFrame, goods_changes: DataFrame,
     """
     spark = stream.sparkSession
     names = mt.goods_names(goods, goods_changes)
-    intervals = mt.price_intervals(goods, goods_changes)
+    prices = mt.price_changes(goods, goods_changes)
 
     def process(batch, batch_id):
         c = ch.committed(batch).persist()
@@ -293,7 +324,7 @@ def maintain_mart(stream: DataFrame, goods: DataFrame, goods_changes: DataFrame,
                    .filter((F.col("batch_id") < batch_id) & in_range).select("source", "seq"))
         fresh = c.join(applied, ["source", "seq"], "left_anti")
         d = mt.row_deltas(fresh)
-        valued = mt.price_at(d, intervals).select(
+        valued = as_of_join(d, prices, ["good_id"], "ts", "price").select(
             "source", "seq", "op", "sales_id", "good_id", "price",
             (F.col("price") * F.col("qty_delta")).cast("decimal(24,2)").alias("delta"), "ts",
             F.lit(batch_id).cast("long").alias("batch_id"))

@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from oplake.functions import text, time as tz
@@ -53,3 +54,11 @@ def test_log_header_instant(spark):
     got = [r[0] for r in df.select(tz.instant_from_local_text("t", "o")).collect()]
     assert [g.astimezone(UTC) for g in got] == [dt.datetime(2024, 3, 2, 6, 46, 44, 133000, tzinfo=UTC),
                                                  dt.datetime(2024, 3, 2, 4, 0, tzinfo=UTC)]
+
+
+def test_first_float_strict_refuses_a_text_without_number(spark):
+    df = spark.createDataFrame([("lat 1.5 ms",), (None,)], "s string")
+    assert [r[0] for r in df.select(text.first_float("s", strict=True)).collect()] == [1.5, None]
+    bad = spark.createDataFrame([("lat none",)], "s string")
+    with pytest.raises(Exception, match="no number in: lat none"):
+        bad.select(text.first_float("s", strict=True)).collect()

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from oplake.operators import logs as lg
 
@@ -164,6 +165,33 @@ def test_chains_equal_brute_force_closure_across_batch_boundaries(spark, data_di
     assert got == want and len(got) > 0
 
 
+BLOCKERS = "server string, snap_ts timestamp, pid int, blocked_by array<int>"
+
+
+def test_longest_paths_through_layers_of_sessions(spark):
+    layers = [("s", M, 10 * layer + i, [10 * (layer - 1) + j for j in range(10)] if layer else [])
+              for layer in range(10) for i in range(10)]
+    depth = {r["pid"]: r["depth"] for r in lg.lock_blocking_chains(spark.createDataFrame(layers, BLOCKERS)).collect()}
+    assert depth == {pid: pid // 10 for pid in range(10, 100)}
+
+
+def test_longest_paths_equal_listing_all_of_them(spark):
+    rng = random.Random(4)
+    graphs = [{p: rng.sample([q for q in range(7) if q != p], rng.choice([0, 1, 1, 2, 3])) for p in range(7)}
+              for _ in range(60)]
+
+    def longest(graph, node, seen):
+        if not graph[node]:
+            return 0
+        ways = [longest(graph, q, seen | {q}) for q in graph[node] if q not in seen]
+        return max((w + 1 for w in ways if w is not None), default=None)
+
+    rows = [(f"s{n}", M, p, b) for n, graph in enumerate(graphs) for p, b in graph.items()]
+    got = {(r["server"], r["pid"]): r["depth"] for r in lg.lock_blocking_chains(spark.createDataFrame(rows, BLOCKERS)).collect()}
+    assert got == {(f"s{n}", p): longest(graph, p, {p}) for n, graph in enumerate(graphs) for p in graph if graph[p]}
+    assert None in got.values()
+
+
 def test_statement_durations_and_checkpoint_records(spark):
     # Made-up log lines in the server's format.
     lines = [h(1, "LOG", "duration: 5.5 ms  statement: UPDATE flights SET status = 'Delayed' WHERE flight_id = 1;"),
