@@ -28,7 +28,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{40,}+[\t ]*+\r?\n[\t ]*+)++[A-Za-z0-9+/_-]++={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
+LEGIBLE = re.compile(rb"[\t\n\r -~]{12,}")  # as long as the shortest secret with its name
 PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor))
 BROKEN = (OSError, ValueError, EOFError, zlib.error)
 BREAKS = "\n\r\t,;()<>{}[]&|!?*#@$"  # no secret and no encoded run goes on beyond these
@@ -160,10 +161,41 @@ def unpacked(data: bytes) -> Iterator[str]:
         yield last
 
 
+def base64_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of base64 letters, with the lines that continue one.
+
+    From the second line on, one that is shorter than the line before ends the run.
+    """
+    at = 0
+    while m := BASE64.search(text, at):
+        width = 0
+        for n, line in enumerate(re.finditer(r"\S+", m[0])):
+            at = m.start() + line.end()
+            if len(line[0]) < width:
+                break
+            width = len(line[0]) if n else 0
+        yield m.start(), at
+
+
+def _base64(run: str) -> bytes:
+    return base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "===")
+
+
+def legible_parts(run: str) -> Iterator[tuple[str, int, int]]:
+    """Text within a base64 run that as a whole is none, with the letters of the run that hold it.
+
+    A path or name before the encoded part, or a word after it, belongs to the same run, so the part may
+    start at any of four offsets.
+    """
+    for offset in range(4):
+        for m in LEGIBLE.finditer(_base64(run[offset:])):
+            yield m[0].decode(), offset + m.start() * 4 // 3, min(len(run), offset - (-m.end() * 4 // 3))
+
+
 def decoded(layer: Layer) -> Iterator[Layer]:
     """The layers one step below a text."""
-    def inside(texts: Iterator[str], m: re.Match) -> Iterator[Layer]:
-        a, b = layer.span(*m.span())
+    def inside(texts: Iterator[str], start: int, end: int) -> Iterator[Layer]:
+        a, b = layer.span(start, end)
         for text in texts:
             yield Layer(text, np.broadcast_to(a, len(text)), np.broadcast_to(b, len(text)))
 
@@ -171,14 +203,19 @@ def decoded(layer: Layer) -> Iterator[Layer]:
         if (new := layer.replaced(URL, _url)) is not None:
             yield new
         for m in URL.finditer(layer.text):
-            yield from inside(unpacked(_url_bytes(m)), m)
+            yield from inside(unpacked(_url_bytes(m)), *m.span())
     if "\\" in layer.text and (new := layer.replaced(UNICODE, _unicode)) is not None:
         yield new
-    for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "===")
+    for start, end in base64_runs(layer.text):
+        written = layer.text[start:end]
+        run = "".join(written.split()).rstrip("=").replace("-", "+").replace("_", "/")
+        data = _base64(run)
         text = _readable(data)
-        yield from inside(chain([text] if text else [], unpacked(data)), m)
+        yield from inside(chain([text] if text else [], unpacked(data)), start, end)
+        if not text:
+            for part, first, last in legible_parts(run):
+                places = [i.start() for i in re.finditer(r"\S", written)]
+                yield from inside(iter([part]), start + places[first], start + places[last - 1] + 1)
 
 
 def hidden(text: str, plain: list[Span]) -> list[Span]:

@@ -291,6 +291,43 @@ def test_secrets_with_escaped_characters_are_covered_to_their_end(spark):
     assert (got.n_assign, got.spans) == (1, f"assign:4:{text.index('%')},assign:4:{text.index(' end')}")
 
 
+@pytest.mark.parametrize("before", ["", "id/", "a/", "ab12/", "user/x/"])
+def test_base64_behind_a_path_is_read(before):
+    secret = "login password=hunter2hunter2 end"  # made up
+    run = base64.b64encode(secret.encode()).decode()
+    (start, kind, end), = secret_scan.hidden(f"see {before}{run} x", [])
+    assert kind == 0 and 4 <= start <= 4 + len(before) + 12 and end >= 4 + len(before) + 4 * secret.index(" end") // 3
+
+
+@pytest.mark.parametrize("line", ["\n", "\r\n", "\n    "])
+def test_base64_over_several_lines_is_read(line):
+    secret = "x" * 50 + " token=" + "Ab9" * 40  # made up
+    run = base64.b64encode(secret.encode()).decode()
+    lines = line.join(run[i:i + 64] for i in range(0, len(run), 64))
+    assert secret_scan.hidden(f"see {lines}\nend", []) == [(4, 0, 4 + len(lines))]
+    (_, _, end), = secret_scan.hidden(f"see {lines.rstrip('=')[:-10]}\nThe end", [])
+    assert end >= len(lines) - 10
+
+
+def test_plain_secrets_equal_a_search_character_by_character():
+    """Made-up texts from pieces of secrets, against a search that tries every start and the longest end."""
+    rng = random.Random(8)
+    pieces = ["password", "PassWd", "api_key", "apikey", "token", "secret", '"', "'", " ", "  ", ":", "=", "AKIA", "ABCDEFGH12345678",
+              "0123456789abcdef", "deadbeef", "-", "x", "é", "\n", "hunter2", "+/_.", "A", "ſ", "K"]
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        want = []
+        for kind, whole in enumerate((r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?(?P<v>[A-Za-z0-9+/_.=-]+)",
+                                      r"(?P<v>AKIA[A-Z0-9]+)", r"(?P<v>[0-9a-f]+)")):
+            exact, at = re.compile(whole, re.ASCII | (re.IGNORECASE if kind == 0 else 0)), 0
+            while at < len(text):
+                end = next((e for e in range(len(text), at, -1) if exact.fullmatch(text, at, e)), None)
+                if end and len(exact.fullmatch(text, at, end)["v"]) >= (6, 20, 24)[kind]:
+                    want.append((at, kind, end))
+                at = end or at + 1
+        assert secret_scan.scan(text) == sorted(want)
+
+
 @pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, zlib.compress])
 def test_compressed_runs_are_read_to_their_end(pack):
     secret = b"\npassword=hunter2hunter2\n"  # made up, as are the encoded texts
