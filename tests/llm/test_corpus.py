@@ -22,7 +22,7 @@ from oplake.llm.exact_dedup import build_index, exact_copies, split_buckets
 from oplake.llm.frames import stored
 from oplake.llm.mixing import capped_targets, mixture, route
 from oplake.llm.packing import best_fit, pack
-from oplake.llm.passages import common_words, shared_passages
+from oplake.llm.passages import align, common_words, shared_passages
 from oplake.llm.queries import ranks_path
 from oplake.llm.repeat_removal import without_repeats
 from oplake.llm.secret_scan import secrets
@@ -272,6 +272,27 @@ def test_chat_round_trip(spark):
         assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_passages_with_changed_words_are_found(spark):
+    """Made-up passages of 80 words: every eighth word changed, or a tenth of them at random."""
+    rng = random.Random(2)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=4)) for _ in range(n)]
+    texts = []
+    for n in range(400):
+        passage = words(80)
+        new = [rng.random() < 0.1 if n % 2 else i % 8 == 7 for i in range(80)]
+        for copy in (passage, [words(1)[0] if c else w for c, w in zip(new, passage, strict=True)]):
+            texts.append(" ".join(words(60) + copy + words(60)))
+    found = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.source_id == r.doc_id - 1 and r.start <= 90 and r.end >= 110 for r in found)
+    pairs = {r.source_id // 2 for r in found}
+    assert min(sum(n % 2 == kind for n in pairs) for kind in (0, 1)) >= 180
+
+
+def test_far_apart_seeds_need_little_memory():
+    a, b = list(range(100_010)), [*range(5), *range(200_000, 300_000), *range(100_005, 100_010)]
+    assert align(a, b, [0, 100_005], [0, 100_005]) == [(0, 0, 5), (100_005, 100_005, 5)]
+
+
 def test_encoded_secrets_are_found(spark):
     secret = "password=hunter2hunter2"  # made up
     twice = base64.b64encode(gzip.compress(base64.b64encode(secret.encode()))).decode()
