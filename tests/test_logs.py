@@ -138,6 +138,15 @@ def test_blockers_and_chains(spark):
     assert {r["lockid"] for r in view} == {"accounts", "90155", "90161", "90170", "accounts:5"}
 
 
+def test_lock_tables_are_not_sent_through_the_driver(spark, data_dir):
+    from oplake.sources.tables import read_table
+
+    blockers = lg.lock_blockers(read_table(spark, data_dir, "lock_snapshots"))
+    blockers.collect()
+    plan = blockers._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_chains_equal_brute_force_closure_across_batch_boundaries(spark, data_dir):
     from oplake.sources.tables import read_table
 
