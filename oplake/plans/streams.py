@@ -116,9 +116,9 @@ def follow_lock_waits(stream: DataFrame, root: str, limit_s: int, lateness: str,
               .parquet(f"{root}/events"))
 
     def process(batch, batch_id):
-        core.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/waits", batch_id)
+        core.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/followed", batch_id)
 
-    core.run_until_caught_up(wt.follow_waits(events, limit_s, lateness, keep_s), process, f"{root}/_checkpoint_waits",
+    core.run_until_caught_up(wt.follow_waits(events, limit_s, lateness, keep_s), process, f"{root}/_checkpoint_followed",
                              output_mode="update")
 
 
@@ -130,7 +130,7 @@ def lock_waits_stream(spark: SparkSession, base: str, limit_s: int = 3600, laten
     """
     root, _ = _dirs(spark, "lock_waits", state)
     follow_lock_waits(stream_table(spark, base, "server_log"), root, limit_s, lateness, keep_s)
-    waits = core.read_all(spark, f"{root}/waits", f"{wt.WAIT_SCHEMA}, batch_id bigint")
+    waits = core.read_all(spark, f"{root}/followed", f"{wt.WAIT_SCHEMA}, batch_id bigint")
     return wt.episodes(core.latest_by_batch(waits, wt.KEY))
 
 

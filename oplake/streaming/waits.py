@@ -1,10 +1,12 @@
 """Lock waits followed across log files as they arrive, in Spark's keyed stream state.
 
 A session may start to wait in one file and get its lock in a later one. The state of a wait holds its
-first opening and its last closing record, so repeated records change nothing.
+first opening and its last closing record, so repeated records change nothing. The waits of a server are
+dealt into a fixed number of slots that share one state each, since every state costs a call in Python.
 """
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,8 @@ EVENT_SCHEMA = "server string, pid int, txn bigint, log_ts timestamp, opening bo
 DETAIL = "lock_mode string, after_ms double, kind string, holder_pid int, statement string, table_name string"
 WAIT_SCHEMA = ("server string, pid int, txn bigint, opened_at bigint, opened string, closed_at bigint, "
                "closed string")
-STATE_SCHEMA = "opened_at bigint, opened string, closed_at bigint, closed string, reported boolean"
+STATE_SCHEMA = "waits string"
+SLOTS = 64
 
 
 def wait_log(events: DataFrame) -> DataFrame:
@@ -38,29 +41,44 @@ def follow_waits(events: DataFrame, limit_s: int, lateness: str, keep_s: int) ->
     def follow(key: tuple, frames: Iterator, state: GroupState) -> Iterator:
         import pandas as pd
 
-        opened_at, opened, closed_at, closed, reported = state.get if state.exists else (None, None, None, None, False)
-        ended = state.hasTimedOut and (reported or closed is not None)
-        if ended:
-            state.remove()
-            return
-        reported = state.hasTimedOut
+        waits = json.loads(state.get[0]) if state.exists else {}
+        now, heard, found = state.getCurrentWatermarkMs(), set(), []
         for frame in frames:
-            for opening, at, detail in zip(frame["opening"], frame["at"].tolist(), frame["detail"], strict=True):
+            for name, opening, at, detail in zip(frame["wait"], frame["opening"], frame["at"].tolist(), frame["detail"], strict=True):
+                opened_at, opened, closed_at, closed, *_ = waits.get(name, [None] * 4)
                 if opening and (opened is None or (at, detail) < (opened_at, opened)):
                     opened_at, opened = at, detail
                 elif not opening and (closed is None or (at, detail) > (closed_at, closed)):
                     closed_at, closed = at, detail
-        waiting = closed is None and not reported
-        since = opened_at if closed is None else closed_at
-        due = since // 1000 + 1000 * (limit_s if waiting else keep_s)
-        state.update((opened_at, opened, closed_at, closed, reported))
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        if not waiting:
-            row = pd.DataFrame([(*key, opened_at, opened, closed_at, closed)],
-                               columns=[f.split()[0] for f in WAIT_SCHEMA.split(", ")])
-            yield row.astype({"opened_at": "Int64", "closed_at": "Int64"})
+                waits[name] = [opened_at, opened, closed_at, closed, False, 0]
+                heard.add(name)
+        due = [name for name, wait in waits.items() if name not in heard and wait[5] < now]
+        for name in [*heard, *due]:
+            opened_at, opened, closed_at, closed, reported, _ = waits[name]
+            if name not in heard and (reported or closed is not None):
+                del waits[name]
+                continue
+            reported = name not in heard
+            waiting = closed is None and not reported
+            since = opened_at if closed is None else closed_at
+            until = since // 1000 + 1000 * (limit_s if waiting else keep_s)
+            waits[name] = [opened_at, opened, closed_at, closed, reported, max(until, now + 1)]
+            if not waiting:
+                session = json.loads(name)
+                found.append((key[0], session.get("pid"), session.get("txn"), opened_at, opened, closed_at, closed))
+        if waits:
+            state.update((json.dumps(waits),))
+            state.setTimeoutTimestamp(max(now + 1, min(wait[5] for wait in waits.values())))
+        elif state.exists:
+            state.remove()
+        if found:
+            rows = pd.DataFrame(found, columns=[f.split()[0] for f in WAIT_SCHEMA.split(", ")])
+            yield rows.astype({"pid": "Int32", "txn": "Int64", "opened_at": "Int64", "closed_at": "Int64"})
 
-    return (events.withWatermark("log_ts", lateness).groupBy(*KEY)
+    slot = F.pmod(F.xxhash64("pid", "txn"), F.lit(SLOTS)).alias("slot")
+    return (events.withWatermark("log_ts", lateness)
+            .select("server", slot, F.to_json(F.struct("pid", "txn")).alias("wait"), "log_ts", "opening", "at", "detail")
+            .groupBy("server", "slot")
             .applyInPandasWithState(follow, WAIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
 
 

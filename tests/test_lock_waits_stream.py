@@ -3,6 +3,7 @@ import datetime as dt
 from oplake.operators import logs as lg
 from oplake.plans import logs, streams
 from oplake.sources.tables import SCHEMAS
+from oplake.streaming import waits
 
 
 def test_a_wait_may_close_in_a_later_file(spark, scratch):
@@ -45,3 +46,14 @@ def test_stream_equals_the_batch_job(spark, data_dir):
     due = newest - dt.timedelta(days=1, hours=1)
     want = [r for r in whole.collect() if r["outcome"] != "open" or r["start_ts"] < due]
     assert sorted(map(str, kept.drop("table_name").collect())) == sorted(map(str, want)) and want
+
+
+def test_waits_of_a_server_share_few_states(spark, scratch):
+    # Made-up log lines in the server's format.
+    rows = [("s1", "one.log", i + 1, f"2023-03-01 10:00:00.000 +00 [{i}] a@b LOG:  process {i} acquired ShareLock on transaction {i} after 9.5 ms")
+            for i in range(300)]
+    spark.createDataFrame(rows, SCHEMAS["server_log"]).coalesce(1).write.parquet(f"{scratch}/server_log.parquet")
+    found = streams.lock_waits_stream(spark, scratch, state=f"{scratch}/state")
+    assert sorted(r["pid"] for r in found.collect()) == list(range(300))
+    states = spark.read.format("statestore").load(f"{scratch}/state/_checkpoint_followed").count()
+    assert 0 < states <= waits.SLOTS
