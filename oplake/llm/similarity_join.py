@@ -15,7 +15,8 @@ Candidates are then compared in full.
 """
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ SHARED = 3
 FREQUENT = 16
 TILE_TOKENS = 1 << 18
 COMMON = 8
+MAP_TILE = 1 << 22
+MAP_CELLS = 1 << 22
 
 
 def _prefix_length(count: int, percent: int) -> int:
@@ -208,8 +211,9 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
 
     A large block is cut into tiles of bounded size. First every tile is compared within itself,
     along with a few sets that all tiles of the block get. That joins most similar sets, also over
-    tiles, and each set is sent once. Only sets that are not yet in one component are then compared
-    between tiles. Returns a spanning forest of the links of each comparison.
+    tiles, and each set is sent once. Sets that are not yet in one component are then compared by
+    small bit maps, and in full only where these allow a link: first along a spanning forest, which
+    joins most of what is left, then in all pairs still apart. Returns links that join each component.
     """
     tiles = candidates.groupBy("block").agg(F.ceil(F.sum(F.col("n") + 256) / TILE_TOKENS).cast("int").alias("tiles"))
     placed = candidates.join(tiles, "block").select(
@@ -221,24 +225,89 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
     links = stored(_compared(docs, own, ["block", "tile"], words, percent), "links")
 
     large = stored(placed.where("tiles > 1").select("node", "n", "block"), "large")
-    within = links.join(large.select(F.col("node").alias("a")), "a", "left_semi")
-    joined = large.join(connected_components(within), "node", "left").select(
-        "node", "n", "block", F.coalesce("component", "node").alias("component"))
-    joined = stored(joined, "joined")
-    parts = joined.groupBy("block", "component").agg(F.sum(F.col("n") + 256).alias("tokens"))
-    parts = parts.groupBy("block").agg(F.max_by("component", "tokens").alias("main"), F.max("tokens").alias("most"),
-                                       F.sum("tokens").alias("tokens"), F.count("*").alias("parts")).where("parts > 1")
-    main, others = F.ceil(F.col("most") / TILE_TOKENS), F.ceil((F.col("tokens") - F.col("most")) / TILE_TOKENS)
-    parts = parts.select("block", "main", main.cast("int").alias("mains"), others.cast("int").alias("others"))
-    spot = F.xxhash64("node")
-    rest = joined.join(parts, "block").select(
-        "node", "block", "mains", "others", (F.col("component") == F.col("main")).alias("in_main"),
-        F.when(F.col("component") == F.col("main"), F.col("others") + F.pmod(spot, F.col("mains")))
-        .otherwise(F.pmod(spot, F.col("others"))).cast("int").alias("tile"))
-    last = F.when(F.col("in_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
-    rest = rest.select("node", "block", "tile", F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
-        "node", "block", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    return links.unionAll(_compared(docs, stored(rest, "rest"), ["block", "low", "high"], words, percent))
+    if large.isEmpty():
+        return links
+    for every in (False, True):
+        within = links.join(large.select(F.col("node").alias("a")), "a", "left_semi")
+        joined = stored(large.join(connected_components(within), "node", "left").select(
+            "node", "n", "block", F.coalesce("component", "node").alias("component")), "joined")
+        pairs = stored(_possible(docs, joined, words, percent, every).distinct(), "possible")
+        both = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+        links = stored(links.unionAll(_compared(docs, both, ["a", "b"], words, percent)), "links")
+    return links
+
+
+def bit_map(tokens: np.ndarray) -> bytes:
+    """The size of a set, then its tokens as bits in a table of four to eight times as many places."""
+    table = np.zeros(1 << max(3, (4 * len(tokens)).bit_length()), bool)
+    table[tokens % np.uint64(len(table))] = True
+    return np.int64(len(tokens)).tobytes() + np.packbits(table).tobytes()
+
+
+def possible_links(members: list[dict], percent: int, every: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of sets from the lower and the upper tile of a place that their bit maps allow to be similar.
+
+    Two sets have at most as many tokens in common as their maps have bits, and one for each token that found
+    its place taken. Sets of one component are left out. Unless ``every`` pair is asked for, those found
+    count as joined, which leaves a spanning forest.
+    """
+    width = 8 * (min(len(m["map"]) for m in members) - 8)
+    n = np.array([int.from_bytes(m["map"][:8], "little") for m in members])
+    maps = np.array([np.unpackbits(np.frombuffer(m["map"], np.uint8, offset=8)).reshape(-1, width).any(0) for m in members])
+    node, component, tile = (np.array([m[k] for m in members], np.int64) for k in ("node", "component", "tile"))
+    taken = n - maps.sum(1)
+    low, high = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
+    step = max(1, min(2048, MAP_CELLS // width))
+    for i in range(0, len(low), step):
+        for j in range(0, len(high), step):
+            a, b = low[i:i + step], high[j:j + step]
+            common = (maps[a].astype(np.float32) @ maps[b].T.astype(np.float32)).astype(np.int64)
+            common += np.minimum(taken[a, None], taken[b])
+            similar = 100 * common >= percent * (n[a, None] + n[b] - common)
+            similar &= component[a, None] != component[b]
+            if not every:
+                for k in np.flatnonzero(similar.any(1)):
+                    near = np.flatnonzero(similar[k])
+                    similar[k] = False
+                    while len(near := near[component[b[near]] != component[a[k]]]):
+                        similar[k, near[0]] = True
+                        component[component == component[b[near[0]]]] = component[a[k]]
+            one, other = np.nonzero(similar)
+            if len(one):
+                yield np.minimum(node[a[one]], node[b[other]]), np.maximum(node[a[one]], node[b[other]])
+
+
+def _possible(docs: DataFrame, joined: DataFrame, words: int, percent: int, every: bool) -> DataFrame:
+    """Pairs of sets in one block, but not yet in one component, that can be similar by their bit maps.
+
+    The maps are a small part of the sets' size. Only sets of like size meet: each goes to its own level of
+    sizes and the next. A level is cut into tiles, and every two tiles meet but those of its main component.
+    """
+    level = F.floor(F.log("n") / math.log(100.1 / percent))
+    sized = joined.select("*", F.explode(F.array(level, level + 1)).alias("level"))
+    parts = sized.groupBy("block", "level", "component").agg(F.sum(F.col("n") + 256).alias("tokens"))
+    parts = parts.groupBy("block", "level").agg(
+        F.max_by("component", "tokens").alias("main"), F.max("tokens").alias("most"),
+        F.sum("tokens").alias("tokens"), F.count("*").alias("parts")).where("parts > 1")
+    main, others = F.ceil(F.col("most") / MAP_TILE), F.ceil((F.col("tokens") - F.col("most")) / MAP_TILE)
+    parts = parts.select("block", "level", "main", main.cast("int").alias("mains"), others.cast("int").alias("others"))
+    spot, in_main = F.xxhash64("node"), F.col("component") == F.col("main")
+    tile = F.when(in_main, F.col("others") + F.pmod(spot, F.col("mains"))).otherwise(F.pmod(spot, F.col("others")))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    rest = sized.join(parts, ["block", "level"]).select(
+        "node", "component", "block", "level", tile.cast("int").alias("tile"),
+        F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    rest = stored(rest.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}), "rest")
+
+    def pairs(batches):
+        for batch in batches:
+            for members in batch.column(0):
+                for a, b in possible_links(members.as_py(), percent, every):
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return (_texts(docs, rest, words, "binary", bit_map).join(rest, "node").groupBy("block", "level", "low", "high")
+            .agg(F.collect_list(F.struct("node", "component", "tile", F.col("tokens").alias("map"))).alias("members"))
+            .select("members").mapInArrow(pairs, "a long, b long"))
 
 
 def _compared(docs: DataFrame, placed: DataFrame, place: list[str], words: int, percent: int) -> DataFrame:
