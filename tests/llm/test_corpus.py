@@ -99,6 +99,36 @@ def test_large_blocks_are_compared_over_all_tiles(spark, monkeypatch):
     assert got == linked(rows, 4, 85)
 
 
+def test_sets_apart_in_a_large_block_are_compared_by_small_maps(spark, monkeypatch):
+    """Made-up texts on one template fall into one block, though few are alike; whole sets are sent for few pairs."""
+    monkeypatch.setattr(similarity_join, "TILE_TOKENS", 4000)
+    monkeypatch.setattr(similarity_join, "MAP_TILE", 8000)
+    rng, sent, compared = random.Random(3), [], similarity_join._compared
+    monkeypatch.setattr(similarity_join, "_compared", lambda docs, placed, *rest: (
+        sent.append(placed.count()), compared(docs, placed, *rest))[1])
+    template, rows = [f"w{i}" for i in range(120)], []
+    for i in range(120):
+        text = template[:60 + i % 5] + [f"x{i // 2}-{j}" for j in range(40)] + template[80:]
+        rows.append((i, " ".join(changed(rng, text, 0.005))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_components(docs, 4, 85).collect()}
+    assert got == linked(rows, 4, 85)
+    assert len({component for _, component in got.values()}) > 20
+    assert sum(sent[1:]) <= 4 * len(rows)
+
+
+def test_bit_maps_leave_out_no_similar_sets():
+    rng = np.random.default_rng(2)
+    for n in (1, 5, 40, 700):
+        start = rng.integers(0, 2**63, n, np.uint64)
+        sets = [np.unique(np.where(rng.random(n) < share, rng.integers(0, 2**63, n, np.uint64), start))
+                for share in np.linspace(0, 0.4, 40)]
+        members = [{"node": i, "component": i, "tile": i % 2, "map": similarity_join.bit_map(s)} for i, s in enumerate(sets)]
+        found = {p for a, b in similarity_join.possible_links(members, 80, True) for p in zip(a.tolist(), b.tolist(), strict=True)}
+        common = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a in range(40) for b in range(a + 1, 40) if (a + b) % 2}
+        assert {p for p, c in common.items() if 100 * c >= 80 * (len(sets[p[0]]) + len(sets[p[1]]) - c)} <= found
+
+
 def test_similar_sets_share_a_combination():
     rng = np.random.default_rng(1)
     for n in (1, 2, 6, 7, 30, 64, 65, 300, 2000):
