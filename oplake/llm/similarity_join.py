@@ -249,7 +249,7 @@ def possible_links(members: list[dict], percent: int, every: bool) -> Iterator[t
 
     Two sets have at most as many tokens in common as their maps have bits, and one for each token that found
     its place taken. Sets of one component are left out. Unless ``every`` pair is asked for, those found
-    count as joined, which leaves a spanning forest.
+    count as joined, the most similar first, which leaves a spanning forest.
     """
     width = 8 * (min(len(m["map"]) for m in members) - 8)
     n = np.array([int.from_bytes(m["map"][:8], "little") for m in members])
@@ -265,14 +265,16 @@ def possible_links(members: list[dict], percent: int, every: bool) -> Iterator[t
             common += np.minimum(taken[a, None], taken[b])
             similar = 100 * common >= percent * (n[a, None] + n[b] - common)
             similar &= component[a, None] != component[b]
-            if not every:
-                for k in np.flatnonzero(similar.any(1)):
-                    near = np.flatnonzero(similar[k])
-                    similar[k] = False
-                    while len(near := near[component[b[near]] != component[a[k]]]):
-                        similar[k, near[0]] = True
-                        component[component == component[b[near[0]]]] = component[a[k]]
             one, other = np.nonzero(similar)
+            if not every:
+                best = np.argsort(-common[one, other] / (n[a[one]] + n[b[other]]), kind="stable")
+                one, other, kept = one[best], other[best], []
+                while len(one):
+                    kept.append((one[0], other[0]))
+                    component[component == component[b[other[0]]]] = component[a[one[0]]]
+                    apart = component[a[one]] != component[b[other]]
+                    one, other = one[apart], other[apart]
+                one, other = np.array(kept, np.int64).reshape(-1, 2).T
             if len(one):
                 yield np.minimum(node[a[one]], node[b[other]]), np.maximum(node[a[one]], node[b[other]])
 
