@@ -11,10 +11,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oplake.llm.hashing import mix
 from oplake.session import new_work_dir
 
 FILTER_BITS = 1 << 25
 FILTER_PARTS = 16
+EDGES_AT_ONCE = 1 << 20
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -107,36 +109,63 @@ def place_filter(places: DataFrame) -> KeyFilter:
     return KeyFilter(places.sparkSession.sparkContext.broadcast(table.ravel()))
 
 
+def forest(a: np.ndarray, b: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes of the edges (a, b), the first node each one reaches, and that node's place in the order.
+
+    The order is random and differs from seed to seed.
+    """
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    order = mix(nodes.astype(np.uint64) + np.uint64(seed)).astype(np.int64)
+    sort = np.argsort(order)
+    rank = np.empty_like(sort)
+    rank[sort] = np.arange(len(sort))
+    one, other = rank[ends].reshape(2, -1)
+    root = np.arange(len(nodes))
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != (further := root[root])).any():
+            root = further
+        one, other = root[one], root[other]
+        one, other = one[one != other], other[one != other]
+    first = sort[root[rank]]
+    return nodes, nodes[first], order[first]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest id reachable from every node of an edge list (a, b).
 
-    Alternates two steps until nothing changes: larger neighbours are hooked to a
-    node's smallest one, then smaller neighbours are. Each step sums up per node
-    before it joins, so a node with very many edges is no single task's work.
-    Returns (node, component) for every node that has an edge to another.
+    Tasks join the edges they hold, some at a time, and name each node's root. A node that got several
+    roots links them; those links are the next, smaller edge list. Roots are the first in an order that is
+    random in each round, so long paths shrink by a constant factor, and a node with very many edges is sent
+    but once by each task. Returns (node, component) for every node that has an edge to another.
     """
-    def ordered(frame: DataFrame) -> DataFrame:
-        return (frame.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                .where("a != b").distinct())
-
-    def state(frame: DataFrame) -> tuple:
-        return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    def smallest(frame: DataFrame) -> DataFrame:
-        return frame.groupBy("a").agg(F.min("b").alias("m"))
-
-    now = stored(ordered(edges), "edges")
-    before = state(now)
-    while before[0]:
-        both = now.unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = ordered(both.join(smallest(both), "a").where("b > a")
-                        .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
-        least = smallest(large)
-        small = large.join(least, "a").select("b", "m").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        now = stored(ordered(small.unionAll(least.select("a", F.col("m").alias("b")))), "edges")
-        after = state(now)
-        if after == before:
-            break
-        before = after
-    nodes = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.unionAll(now.select("b", "b").distinct())
+    def roots(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, count = [], 0
+            for batch in batches:
+                held.append([batch.column(i).to_numpy() for i in (0, 1)])
+                count += batch.num_rows
+                if count >= EDGES_AT_ONCE:
+                    yield joined(held)
+                    held, count = [], 0
+            if count:
+                yield joined(held)
+
+        def joined(held: list) -> pa.RecordBatch:
+            node, root, order = forest(*(np.concatenate(ends) for ends in zip(*held, strict=True)), seed)
+            return pa.record_batch({"node": node, "root": root, "order": order})
+        return run
+
+    rounds = []
+    while not rounds or not edges.isEmpty():
+        found = (edges.where("a != b").select("a", "b").mapInArrow(roots(len(rounds)), "node long, root long, order long")
+                 .groupBy("node").agg(F.collect_set(F.struct("order", "root")).alias("roots")))
+        rounds.append(stored(found.select("node", F.array_min("roots")["root"].alias("component"), "roots.root"), "roots"))
+        edges = rounds[-1].where(F.size("root") > 1).select(F.col("component").alias("a"), F.explode("root").alias("b"))
+    nodes = rounds[0].select("node", "component")
+    for later in rounds[1:]:
+        nodes = nodes.join(later.select(F.col("node").alias("component"), F.col("component").alias("further")), "component", "left")
+        nodes = nodes.select("node", F.coalesce("further", "component").alias("component"))
+    nodes = stored(nodes, "components")
+    least = nodes.groupBy("component").agg(F.min("node").alias("least"))
+    return nodes.join(least, "component").select("node", F.col("least").alias("component"))

@@ -177,7 +177,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     combined = _repeated(combined)
     hubs = combined.join(combined.groupBy("key").agg(F.min("set").alias("hub")), "key").select(
         F.col("hub").alias("a"), F.col("set").alias("b")).where("a < b")
-    grouped = connected_components(pairs.unionAll(hubs))
+    grouped = connected_components(stored(pairs.unionAll(hubs), "edges"))
     candidates = stored(classes.join(grouped.withColumnRenamed("node", "h1"), "h1")
                         .select("node", "n", F.col("component").alias("block")), "candidates")
     links = _verified(docs, candidates, words, percent)

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from oplake.llm import hashing, secret_scan, similarity_join, toxicity
+from oplake.llm import frames, hashing, secret_scan, similarity_join, toxicity
 from oplake.llm.chat_format import digests, escape, format_turns, unescape
 from oplake.llm.exact_dedup import build_index, exact_copies, split_buckets
 from oplake.llm.frames import stored
@@ -129,6 +129,20 @@ def test_bit_maps_leave_out_no_similar_sets():
         assert {p for p, c in common.items() if 100 * c >= 80 * (len(sets[p[0]]) + len(sets[p[1]]) - c)} <= found
 
 
+def test_components_of_long_paths_and_large_stars_take_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(frames, "stored", lambda frame, name: (written.append(name), stored(frame, name))[1])
+    path = [(i, i + 1) for i in range(-500, 1500)]
+    star = [(5000 + i, 5000) for i in range(1, 2000)]
+    edges = spark.createDataFrame([*path, *star, (7, 7), (9999, 9999)], "a long, b long").repartition(3)
+    got = {r.node: r.component for r in frames.connected_components(edges).collect()}
+    assert got == {i: -500 for i in range(-500, 1501)} | {i: 5000 for i in range(5000, 7000)}
+    assert len(written) <= 4
+    monkeypatch.setattr(frames, "EDGES_AT_ONCE", 1)
+    assert {r.node: r.component for r in frames.connected_components(edges.where("a < 5000")).collect()} == {
+        i: -500 for i in range(-500, 1501)}
+
+
 def test_similar_sets_share_a_combination():
     rng = np.random.default_rng(1)
     for n in (1, 2, 6, 7, 30, 64, 65, 300, 2000):
