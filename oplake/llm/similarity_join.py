@@ -32,7 +32,7 @@ FREQUENT = 16
 TILE_TOKENS = 1 << 18
 COMMON = 8
 MAP_TILE = 1 << 22
-MAP_CELLS = 1 << 22
+MAP_CELLS = 1 << 20
 
 
 def _prefix_length(count: int, percent: int) -> int:
@@ -253,15 +253,17 @@ def possible_links(members: list[dict], percent: int, every: bool) -> Iterator[t
     """
     width = 8 * (min(len(m["map"]) for m in members) - 8)
     n = np.array([int.from_bytes(m["map"][:8], "little") for m in members])
-    maps = np.array([np.unpackbits(np.frombuffer(m["map"], np.uint8, offset=8)).reshape(-1, width).any(0) for m in members])
+    maps = np.array([np.bitwise_or.reduce(np.frombuffer(m["map"], np.uint8, offset=8).reshape(-1, width // 8)) for m in members])
     node, component, tile = (np.array([m[k] for m in members], np.int64) for k in ("node", "component", "tile"))
-    taken = n - maps.sum(1)
+    taken = n - np.bitwise_count(maps).sum(1, dtype=np.int64)
     low, high = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
-    step = max(1, min(2048, MAP_CELLS // width))
+    step = max(1, min(1024, MAP_CELLS // width))
     for i in range(0, len(low), step):
+        a = low[i:i + step]
+        bits = np.unpackbits(maps[a], axis=1).astype(np.float32)
         for j in range(0, len(high), step):
-            a, b = low[i:i + step], high[j:j + step]
-            common = (maps[a].astype(np.float32) @ maps[b].T.astype(np.float32)).astype(np.int64)
+            b = high[j:j + step]
+            common = (bits @ np.unpackbits(maps[b], axis=1).astype(np.float32).T).astype(np.int64)
             common += np.minimum(taken[a, None], taken[b])
             similar = 100 * common >= percent * (n[a, None] + n[b] - common)
             similar &= component[a, None] != component[b]
@@ -316,7 +318,8 @@ def _compared(docs: DataFrame, placed: DataFrame, place: list[str], words: int,
     """A spanning forest of the links among the documents of each place."""
     def compare(batches):
         for batch in batches:
-            for row in batch.column(0).to_pylist():
+            for members in batch.column(0):  # one place at a time, since each may be large
+                row = members.as_py()
                 found = _links(np.array([r["node"] for r in row]),
                                [np.frombuffer(r["tokens"], np.uint64) for r in row], percent)
                 if found:

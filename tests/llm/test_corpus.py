@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from urllib.parse import quote
 
@@ -129,6 +130,17 @@ def test_bit_maps_leave_out_no_similar_sets():
         assert {p for p, c in common.items() if 100 * c >= 80 * (len(sets[p[0]]) + len(sets[p[1]]) - c)} <= found
 
 
+def test_bit_maps_are_compared_in_little_memory():
+    rng = np.random.default_rng(4)
+    members = [{"node": i, "component": i, "tile": i % 2, "map": similarity_join.bit_map(np.unique(s))}
+               for i, s in enumerate(rng.integers(0, 2**63, (4000, 600), np.uint64))]
+    tracemalloc.start()
+    assert not list(similarity_join.possible_links(members, 80, True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 << 20
+
+
 def test_components_of_long_paths_and_large_stars_take_few_rounds(spark, monkeypatch):
     written = []
     monkeypatch.setattr(frames, "stored", lambda frame, name: (written.append(name), stored(frame, name))[1])
