@@ -9,6 +9,7 @@ form a chain in their bucket.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +58,8 @@ def build_index(docs: DataFrame, capacity: int = 1_000_000, key_bits: int = 64)
     counts = np.zeros(1 << MOST_BITS, np.int64)
     for row in entries.groupBy(leading.alias("range")).count().toLocalIterator():
         counts[row["range"]] = row["count"]
-    directory = docs.sparkSession.createDataFrame(
-        list(enumerate(split_buckets(counts, capacity).tolist())), "range int, bucket long")
+    directory = docs.sparkSession.createDataFrame(pa.table({
+        "range": np.arange(len(counts), dtype=np.int32), "bucket": split_buckets(counts, capacity)}))
     chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
     index = (entries.withColumn("range", leading).join(F.broadcast(directory), "range")  # 65,536 rows at any size
              .repartition("bucket").withColumn("place", F.row_number().over(chain)))

@@ -3,12 +3,12 @@ pre-filter for joins, and connected components."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oplake.llm.hashing import mix
@@ -17,6 +17,23 @@ from oplake.session import new_work_dir
 FILTER_BITS = 1 << 25
 FILTER_PARTS = 16
 EDGES_AT_ONCE = 1 << 20
+BATCH_BYTES = 1 << 22
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python a few megabytes at a time.
+
+    Every task holds a batch several times over, in Spark and in Python. By default that is up to
+    10,000 whole texts.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -25,7 +42,8 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     Later steps start from the files, so a lost executor costs no recomputation.
     """
     path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    with small_batches(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -60,7 +78,7 @@ class KeyFilter:
         self.bits = bits
 
     def __call__(self, key: Column) -> Column:
-        found = F.pandas_udf(lambda places: pd.Series(self.hits(places.to_numpy())), "boolean")
+        found = F.arrow_udf(lambda places: pa.array(self.hits(places.to_numpy())), "boolean")
         return found(self.place(key))
 
     @staticmethod
@@ -102,7 +120,9 @@ def place_filter(places: DataFrame) -> KeyFilter:
     parts = (places.groupBy(F.shiftright("p", 6).cast("int").alias("cell"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 AS int)))").alias("bits"))
              .repartition(FILTER_PARTS, F.floor(F.col("cell") / (words // FILTER_PARTS)))
-             .mapInArrow(fill, "part int, bits binary").collect())
+             .mapInArrow(fill, "part int, bits binary"))
+    with small_batches(places.sparkSession):
+        parts = parts.collect()
     table = np.zeros((FILTER_PARTS, words // FILTER_PARTS), np.int64)
     for row in parts:
         table[row["part"]] = np.frombuffer(row["bits"], np.int64)

@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from heapq import heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oplake.llm.frames import stored
 
 BINS = 4096
+PLAN = pa.schema([("pattern", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()),
+                  ("whole", pa.int64()), ("rest", pa.int64())])
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, repeats: int) -> list[float]:
@@ -115,10 +118,10 @@ def mixture(docs: DataFrame, weights: Sequence[float], share: float, repeats: in
                              share * sum(row["size"] for row in found), repeats)
     places = [[names.index(m) for m in row["members"] or ()] for row in found]
     given = route([(p, row["size"]) for p, row in zip(places, found, strict=True)], [round(t) for t in targets], repeats)
-    plan = spark.createDataFrame(
-        [(row["pattern"], sum(sizes[i] for i in p), sum(targets[i] for i in p), *divmod(g, max(1, row["size"])))
-         for row, p, g in zip(found, places, given, strict=True)],
-        "pattern string, source_size long, target double, whole long, rest long")
+    rows = [(row["pattern"], sum(sizes[i] for i in p), sum(targets[i] for i in p), *divmod(g, max(1, row["size"])))
+            for row, p, g in zip(found, places, given, strict=True)]
+    # As an Arrow table it needs no Python processes on the executors; a list of rows starts one for each core.
+    plan = spark.createDataFrame(pa.Table.from_pylist([dict(zip(PLAN.names, row, strict=True)) for row in rows], PLAN))
 
     order = F.xxhash64("doc_id", F.lit(seed))
     binned = sized.withColumn("order", order).withColumn("bin", F.pmod("order", F.lit(BINS)))

@@ -14,7 +14,9 @@ import zlib
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from oplake.llm import frames, hashing, secret_scan, similarity_join, toxicity
@@ -63,6 +65,25 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_texts_go_to_python_in_small_batches(spark):
+    """The user's own setting stays as it was."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("made up "), 500).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "rows long, bytes long"), "batches").agg(F.sum("rows"), F.max("bytes")).first()
+    assert found[0] == 4000 and found[1] < 1.1 * frames.BATCH_BYTES
+    assert spark.conf.get(name) == before
+
+
+def test_mixture_starts_no_python_processes(docs):
+    plan = mixture(docs, (5, 2, 1), 1.5)._jdf.queryExecution().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan and "Python" not in plan
+
+
 def shingles(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
