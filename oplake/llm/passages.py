@@ -1,9 +1,13 @@
 """Find fuzzy passages that documents share, by chaining common word sequences.
 
-Sampled sequences of words (seeds) are joined on their hash. Each seed is matched with the first
-document that has it, so very common passages give as many matches as they have copies, not pairs
-of copies. The matches of two documents are chained in order, with a cost for gaps, and the words
-between the seeds of a chain are aligned.
+Sampled sequences of words (seeds) are joined on their hash. The matches of two documents are chained
+in order, with a cost for gaps, and the words around and between the seeds of a chain are aligned.
+
+- A seed that few places hold is matched between all of them.
+- A frequent seed is matched with the first document that has it, so very common passages give as many
+  matches as they have copies, not pairs of copies. That document may hold a part of a passage only.
+  Where seeds are frequent, two in a row and all runs of the least length are therefore matched as well:
+  the first document with such a run holds the whole of it.
 """
 from __future__ import annotations
 
@@ -14,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oplake.llm.frames import key_filter, rows_to_rows, stored, utf8
+from oplake.llm.frames import FILTER_BITS, KeyFilter, key_filter, place_filter, rows_to_rows, stored, utf8
 from oplake.llm.hashing import mix, sequence_hashes, texts_words, window_minima
 
 SEED = 5
 WINDOW = 23
 SHARE = 5  # every fifth sequence is a seed
 GAP_COST = 0.05
-EDGE = 32
+FEW = 8  # places that are all matched with each other
+REACH = 45  # matches further apart do not form a chain by themselves
+STRIDE = 32
 FIRM = 4
 APART = 2000  # so many words without a common seed are not alike, and are not aligned
 
@@ -43,6 +49,26 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, mix(found + nth.astype(np.uint64))
 
 
+def frequent_runs(hashes: np.ndarray, frequent: KeyFilter, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of longer units where a text's seeds are frequent, with the places of their first and last words.
+
+    These are two frequent seeds in a row, and every run of ``least`` words that starts with at most one other seed.
+    Two texts that share a run with more of them meet under those seeds. Of a run, the last place is the furthest
+    that is still chained with the first.
+    """
+    places, found = seeds(hashes)
+    often = frequent.hits((found % np.uint64(FILTER_BITS)).astype(np.int64))
+    at, seed = places[often], found[often]
+    near = np.flatnonzero(np.diff(at) <= REACH)
+    others = np.cumsum(np.bincount(places[~often] + 1, minlength=len(hashes) + 1))
+    count = max(0, len(hashes) - least + 1) if len(at) else 0
+    last = min(least - SEED, REACH)
+    start = np.flatnonzero(others[last + 1:last + 1 + count] - others[:count] <= 1)
+    runs = sequence_hashes(hashes, least)[start] if len(start) else np.empty(0, np.uint64)
+    return (np.concatenate([mix(seed[near] + mix(seed[near + 1])), runs]),
+            np.concatenate([at[near], start]), np.concatenate([at[near + 1], start + last]))
+
+
 def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
     """Chains of matches (x, y) that rise in both texts, best first; each match is in one at most.
 
@@ -170,9 +196,10 @@ def shared_passages(docs: DataFrame, least: int = 50, percent: int = 80) -> Data
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows without a doc_id or text take no
     part; a doc_id that occurs again counts as the same document. A passage counts when ``percent`` of its
     words are common to both sides, in order. Every passage that several documents share is reported for each
-    of them but the one with the smallest doc_id, against which it is matched. Returns ``doc_id``, ``start`` and
-    ``end`` (in words), the same for the other document as ``source_id``, ``source_start`` and ``source_end``,
-    and the number of ``common`` words. An empty table gives an empty one.
+    of them but the one with the smallest doc_id, against an earlier one that holds the whole of it; where few do,
+    against each. Passages with changed words are found by the sequences that stayed the same, so some are missed.
+    Returns ``doc_id``, ``start`` and ``end`` (in words), the same for the other document as ``source_id``,
+    ``source_start`` and ``source_end``, and the number of ``common`` words. An empty table gives an empty one.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", utf8().alias("text"))
 
@@ -194,17 +221,46 @@ def shared_passages(docs: DataFrame, least: int = 50, percent: int = 80) -> Data
 
     found = stored(docs.mapInArrow(rows_to_rows(sample), "doc_id long, place int, seed long"), "seeds")
     again = key_filter(found.groupBy("seed").count().where("count > 1"), "seed")
-    found = stored(found.where(again(F.col("seed"))), "repeated")
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    matches = found.join(first, "seed").where("doc_id != first.doc_id").groupBy(
-        "doc_id", F.col("first.doc_id").alias("source_id")).agg(
-        F.collect_list(F.struct("place", F.col("first.place").alias("at"))).alias("matches")).where("size(matches) > 1")
+    found = stored(found.where(again(F.col("seed"))).selectExpr("seed AS key", "doc_id", "place", "place AS last"), "repeated")
+    often = _often(found)
+    frequent = place_filter(often.select(F.pmod("key", F.lit(FILTER_BITS)).alias("p")))
+
+    def longer(batch: pa.RecordBatch) -> pa.RecordBatch:
+        runs = [frequent_runs(hashes, frequent, least) for hashes, _ in texts_words(batch.column(1).to_pylist())]
+        key, place, last = (np.concatenate(c) for c in zip(*runs, strict=True))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key.astype(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), [len(r[0]) for r in runs]), pa.int64()),
+             pa.array(place.astype(np.int32)), pa.array(last.astype(np.int32))], ["key", "doc_id", "place", "last"])
+
+    runs = stored(docs.mapInArrow(rows_to_rows(longer), "key long, doc_id long, place int, last int"), "runs")
+    ends = _partners(runs, _often(runs)).groupBy(
+        "doc_id", "source_id", F.expr("place - at"), F.floor(F.col("place") / STRIDE)).agg(
+        F.min(F.struct("place", "at", "last", "last_at")).alias("run")).selectExpr(
+        "doc_id", "source_id", "explode(array(struct(run.place, run.at), struct(run.last AS place, run.last_at AS at))) AS match")
+    matches = _partners(found, often).select("doc_id", "source_id", F.struct("place", "at").alias("match")).unionAll(ends)
+    matches = matches.groupBy("doc_id", "source_id").agg(F.collect_set("match").alias("matches")).where("size(matches) > 1")
     pairs = stored(matches.mapInArrow(
         rows_to_rows(chained), "doc_id long, source_id long, x array<int>, y array<int>")
         .withColumn("id", F.monotonically_increasing_id()), "chains")
     return _aligned(docs, pairs, least, percent)
 
 
+def _often(entries: DataFrame) -> DataFrame:
+    """Keys that more than a few places hold, with the first of these."""
+    return stored(entries.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "last")).alias("first"))
+                  .where(F.col("n") > FEW).select("key", "first"), "often")
+
+
+def _partners(entries: DataFrame, often: DataFrame) -> DataFrame:
+    """Places with a common key in a document and an earlier one: the first for frequent keys, else every one."""
+    held = entries.join(often, "key", "left")
+    many = held.where("first IS NOT NULL AND doc_id > first.doc_id").selectExpr(
+        "doc_id", "first.doc_id AS source_id", "place", "first.place AS at", "last", "first.last AS last_at")
+    few = held.where("first IS NULL").drop("first")
+    earlier = few.selectExpr("key", "doc_id AS source_id", "place AS at", "last AS last_at")
+    return many.unionAll(few.join(earlier, "key").where("doc_id > source_id").select(many.columns))
+
+
 def _aligned(docs: DataFrame, pairs: DataFrame, least: int, percent: int) -> DataFrame:
     """Passages of chained pairs, from the words of both documents around each chain."""
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -222,9 +278,9 @@ def _aligned(docs: DataFrame, pairs: DataFrame, least: int, percent: int) -> Dat
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], list(names))
 
     def side(doc: str, places: str) -> DataFrame:
-        start = F.greatest(F.lit(0), F.element_at(places, 1) - EDGE)
+        start = F.greatest(F.lit(0), F.element_at(places, 1) - least)
         return pairs.select("id", F.col(doc).alias("doc"), start.alias("from"),
-                            (F.element_at(places, -1) + SEED + EDGE - start).alias("size"))
+                            (F.element_at(places, -1) + SEED + least - start).alias("size"))
 
     wanted = key_filter(pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc")), "doc")
     words = stored(wanted.map_texts(docs, "doc_id", "text", hashed, "doc long, words binary").dropDuplicates(["doc"]), "words")

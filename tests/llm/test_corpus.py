@@ -310,6 +310,21 @@ def test_passages_with_unrelated_words_between_them_are_all_found(spark):
     assert sorted((r.start, r.end, r.source_start, r.common) for r in found) == [(40, 95, 40, 55), (195, 250, 195, 55)]
 
 
+@pytest.mark.parametrize("copies", [1, 12])
+def test_passages_are_found_whose_parts_are_in_earlier_documents(spark, copies):
+    """Two documents share 60 words; earlier ones hold the first and the last 40 of these, or each half."""
+    word = map("w{}".format, range(10**6))
+    some = lambda n: [next(word) for _ in range(n)]
+    texts, want = [], []
+    for cuts in ([slice(0, 40), slice(20, 60)], [slice(0, 30), slice(30, 60)]):
+        passage = some(60)
+        texts += [some(30) + passage[cut] + some(30) for cut in cuts for _ in range(copies)]
+        want.append((len(texts) + 1, 30, 90, len(texts), 30, 90, 60))
+        texts += [some(30) + passage + some(30) for _ in range(2)]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_common_words_are_a_longest_subsequence():
     rng = random.Random(4)
     for _ in range(200):
